@@ -1,0 +1,60 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coldtrail.storage.scratch import materialize
+
+# A hot key is cut into pieces no larger than this fraction of an average shuffle partition.
+_PIECES_PER_PARTITION = 4
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: str,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Inner- or left-join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
+
+    The lookup is broadcast if all that it is computed from fits the session's broadcast threshold.
+    Otherwise the keys are counted, and the rows of each hot key are salted by a hash of ``spread_by``,
+    a column that varies among them; only the lookup rows of hot keys are replicated. ``key_source`` can
+    stand in for the counting when it has about the same keys as ``rows`` and is cheaper to compute.
+
+    Adaptive skew handling doesn't cover this case: it cannot split a join whose lookup side was just
+    aggregated by the join key.
+    """
+    if _fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+
+    hot = F.broadcast(materialize(_hot_keys(rows if key_source is None else key_source, keys)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), pieces))
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return size <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are larger than one piece. There are fewer of them than pieces, whatever the data."""
+    all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    piece_size = counts.select(F.ceil(F.sum("count") / all_pieces)).scalar()
+    sized = counts.select("_key_hash", F.ceil(F.col("count") / piece_size).alias("_pieces"))
+    return sized.where("_pieces > 1")
