@@ -1,4 +1,8 @@
-"""Submit independent Spark jobs side by side, so that a small one doesn't leave the cluster idle."""
+"""Submit independent Spark jobs side by side, so that a small one doesn't leave the cluster idle.
+
+The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too. If one fails,
+those already under way are awaited before its error is raised.
+"""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -7,18 +11,21 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
-
 T = TypeVar("T")
 R = TypeVar("R")
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Apply ``action`` to every item and return the results in order.
+def map_concurrently(
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], at_once: int = 8
+) -> list[R]:
+    """Apply ``action`` to every item in background threads, and return the results in order.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them too.
-    If one fails, the others are awaited before its error is raised.
+    Each item is handed over as soon as it is produced, so a generator's own work overlaps with the actions.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    futures = []
+    with ThreadPoolExecutor(at_once) as pool:
+        for item in items:
+            futures.append(pool.submit(inheritable_thread_target(spark)(action), item))
+            if any(future.done() and future.exception() for future in futures):
+                break
     return [future.result() for future in futures]

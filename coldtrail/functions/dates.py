@@ -25,7 +25,7 @@ def iso_year(day: ColumnOrName) -> Column:
 
 def iso_week_label(day: ColumnOrName) -> Column:
     """A date's ISO week, written like ``2027-W05``."""
-    return F.format_string("%d-W%02d", iso_year(day), F.weekofyear(day))
+    return F.concat(iso_year(day).cast("string"), F.format_string("-W%02d", F.weekofyear(day)))
 
 
 def day_name(day: ColumnOrName) -> Column:

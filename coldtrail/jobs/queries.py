@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.functions.columns import union_all
-from coldtrail.jobs.build import landing_of, run_table
+from coldtrail.jobs.build import landing_of
 from coldtrail.jobs.export import EXPORTS, read_back, write_exports
+from coldtrail.jobs.findings import recorded_outcomes
 from coldtrail.jobs.replay import Replay, replay_lead_history, replay_reply_fact
 from coldtrail.jobs.rerun import check_rerun
-from coldtrail.jobs.steps import BuildOptions, Run
+from coldtrail.jobs.steps import BuildOptions
 from coldtrail.plans.dimensions import VERSION_COLUMNS
 from coldtrail.plans.facts import LOOKBACK_DAYS
 from coldtrail.plans.star import Star
@@ -30,7 +31,10 @@ _HASHED_KEYS = {"dim_lead": "lead_key", "fact_sends": "send_id", "fact_replies":
 
 
 def _replay(spark: SparkSession, archive_dir: str, warehouse_dir: str | None) -> Replay:
-    return Replay(Archive(spark, archive_dir), Warehouse.open(spark, warehouse_dir))
+    archive = Archive(spark, archive_dir)
+    if not archive.runs:
+        raise LookupError(f"{archive_dir} holds no listings, so there is no run to build")
+    return Replay(archive, Warehouse.open(spark, warehouse_dir))
 
 
 def daily_warehouse_build(
@@ -39,7 +43,7 @@ def daily_warehouse_build(
     """Build once per archived run, and give each relation's final size and number of failed checks."""
     replay = _replay(spark, archive_dir, warehouse_dir)
     replay.build(replay.archive.runs, options)
-    outcomes = replay.warehouse.read(run_table(replay.archive.runs[-1], "outcomes"))
+    outcomes = recorded_outcomes(replay.warehouse, replay.archive.runs[-1:])
     return outcomes.select("relation", "row_count", "failed_checks")
 
 
@@ -50,8 +54,7 @@ def gated_build(spark: SparkSession, archive_dir: str, warehouse_dir: str | None
     for run, result in zip(runs, replay.build(runs, BuildOptions(gated=True)), strict=True):
         if not result.succeeded:
             logger.warning("the run of %s was unsuccessful: %s failed", run, ", ".join(result.failed))
-    outcomes = union_all(replay.warehouse.read(run_table(run, "outcomes")) for run in runs)
-    return outcomes.select("loaded_at", "relation", "outcome", "row_count")
+    return recorded_outcomes(replay.warehouse, runs).select("loaded_at", "relation", "outcome", "row_count")
 
 
 def land_raw_files(spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None) -> DataFrame:

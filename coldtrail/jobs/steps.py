@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from coldtrail.plans import dimensions, facts, marts, staging
 from coldtrail.sources.delivery import Delivery
 from coldtrail.sources.lookups import read_lookup
-from coldtrail.storage.location import Location
+from coldtrail.storage.location import Location, folder_stamp
 from coldtrail.storage.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
@@ -20,8 +20,8 @@ class BuildOptions:
     """How to build.
 
     ``full_refresh`` reloads the reply fact from the whole log; it never resets the lead history. With
-    ``gated``, a relation that fails blocks everything built from it. ``stop_after`` names a relation
-    after whose layer the build ends.
+    ``gated``, a relation that fails blocks everything built from it. ``stop_after`` ends the build early,
+    after the layer that holds the named relation; it can't be a mart.
     """
 
     lookback_days: int = facts.LOOKBACK_DAYS
@@ -34,18 +34,29 @@ class BuildOptions:
 
 @dataclass
 class Run:
-    """One build's inputs, and the tables that it has stored so far: ``run["dim_lead"]``."""
+    """One build's inputs, the tables that it has ``built`` so far, and the stored rows of those it skipped."""
 
     files: Delivery
     lookups: Location
     warehouse: Warehouse
     time: datetime
     options: BuildOptions = BuildOptions()
-    built: dict[str, DataFrame] = field(default_factory=dict)
+    built: dict[str, DataFrame] = field(default_factory=dict, init=False)
+    skipped: dict[str, DataFrame | None] = field(default_factory=dict, init=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.built[name]
 
+    @property
+    def tables(self) -> dict[str, DataFrame | None]:
+        """Every table as this run leaves it."""
+        return self.built | self.skipped
+
+
+def run_table(run_time: datetime, name: str) -> str:
+    """The warehouse's name for one of the tables that belong to a single run."""
+    return f"runs/{folder_stamp(run_time)}/{name}"
+
 
 def _quarantine(run: Run) -> DataFrame:
     return staging.rejected_rows({name: run.files.load(name) for name in staging.STRICT_INPUTS})
@@ -82,9 +93,11 @@ def _training_set(run: Run) -> DataFrame:
     return marts.ml_training_set(run["fact_sends"], run["fact_replies"], run["dim_lead"])
 
 
-# The tables of one layer don't read each other, and are built side by side. Staging is stored too, so that
-# the text files are parsed once and not again by every table and check that reads them.
-LAYERS: tuple[dict[str, Callable[[Run], DataFrame]], ...] = (
+# The tables of one layer don't read each other, and are built side by side.
+Layer = dict[str, Callable[[Run], DataFrame]]
+
+# Staging is stored too, so that the text isn't parsed again by every table and check that reads it.
+CORE_LAYERS: tuple[Layer, ...] = (
     {
         "stg_leads": lambda run: staging.stage_leads(run.files.load("listings")),
         "stg_lead_status": lambda run: staging.stage_lead_status(run.files.load("address_status")),
@@ -98,12 +111,12 @@ LAYERS: tuple[dict[str, Callable[[Run], DataFrame]], ...] = (
     {"dim_lead": lambda run: dimensions.dim_lead(run["snap_leads"])},
     {"fact_sends": _fact_sends},
     {"fact_replies": _fact_replies},
-    {
-        "mart_weekly_funnel": _weekly_funnel,
-        "mart_reply_rate_by_message_type": _reply_rates,
-        "mart_ml_training_set": _training_set,
-    },
 )
+MARTS: Layer = {
+    "mart_weekly_funnel": _weekly_funnel,
+    "mart_reply_rate_by_message_type": _reply_rates,
+    "mart_ml_training_set": _training_set,
+}
 
 # In a gated build, a relation is skipped unless all of these have passed.
 GATES = {

@@ -5,22 +5,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtrail.functions.columns import union_all
 from coldtrail.operators.ranking import first_per_key
 
 
-def cutoff_behind(newest: date | None, lookback_days: int) -> date | None:
-    """The earliest date that is still in time; None, meaning no limit, while nothing is stored."""
+def lookback_cutoff(stored: DataFrame | None, day: str, lookback_days: int) -> date | None:
+    """The earliest date that is still in time; None, meaning no limit, while nothing is stored.
+
+    It follows the table's newest ``day``, not the clock.
+    """
     if lookback_days < 0:
         raise ValueError(f"the lookback cannot be negative, got {lookback_days}")
+    newest = None if stored is None else stored.agg(F.max(day)).first()[0]
     if newest is None:
         return None
-    return newest - timedelta(days=min(lookback_days, (newest - date.min).days))
-
-
-def lookback_cutoff(stored: DataFrame | None, day: str, lookback_days: int) -> date | None:
-    """The cutoff of a stored table. It follows the table's newest ``day``, not the clock."""
-    newest = None if stored is None else stored.agg(F.max(day)).first()[0]
-    return cutoff_behind(newest, lookback_days)
+    return newest - min(timedelta(days=lookback_days), newest - date.min)
 
 
 def in_time(rows: DataFrame, day: str, cutoff: date | None) -> DataFrame:
@@ -28,16 +27,19 @@ def in_time(rows: DataFrame, day: str, cutoff: date | None) -> DataFrame:
     return rows if cutoff is None else rows.where(f"`{day}` >= DATE '{cutoff}'")
 
 
-def upsert_recent(stored: DataFrame, batch: DataFrame, key: str, day: str, cutoff: date) -> DataFrame:
-    """``stored`` with the rows of ``batch`` added, or put in place of those with the same key.
+def upsert_recent(
+    stored: DataFrame | None, batch: DataFrame, key: str, day: str, cutoff: date | None
+) -> DataFrame:
+    """``stored`` with the rows of ``batch`` that are in time: added, or in place of those with their key.
 
-    The batch holds only rows that are in time, and a key never changes its date. So rows before the
-    cutoff can't be replaced and pass through without a shuffle.
+    A key never changes its date, so rows before the cutoff can't be replaced and pass through without a
+    shuffle.
     """
-    contenders = (
-        in_time(stored, day, cutoff)
-        .selectExpr("*", "true AS _is_stored")
-        .unionByName(batch.selectExpr("*", "false AS _is_stored"))
-    )
-    recent = first_per_key(contenders, [key], ["_is_stored"]).drop("_is_stored")
-    return stored.where(f"`{day}` IS NULL OR `{day}` < DATE '{cutoff}'").unionByName(recent)
+    offered = in_time(batch, day, cutoff)
+    if stored is None:
+        return offered
+    recent = in_time(stored, day, cutoff).selectExpr("*", "true AS _is_stored")
+    upserted = first_per_key(union_all([offered, recent]), [key], ["_is_stored NULLS FIRST"]).drop("_is_stored")
+    if cutoff is None:
+        return upserted
+    return upserted.unionByName(stored.where(f"(`{day}` >= DATE '{cutoff}') IS NOT TRUE"))

@@ -5,46 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coldtrail.functions.columns import ColumnOrName
+from coldtrail.functions.columns import ColumnOrName, named
 from coldtrail.storage.scratch import materialize
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Keep the first row of each key.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key. ``order`` holds SQL sort items, such as ``"priority NULLS LAST"``.
 
     Spark applies a limit on the row number before the shuffle too, so each task sends at most one row
     per key, however many copies there are.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+
+
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[ColumnOrName], groups: Sequence[str] = (), start: int = 0
+) -> DataFrame:
+    """Add a column ``name`` that numbers each group's rows in ``order``, without gaps.
+
+    The rows are cut into ranges that are numbered in parallel, and each range is then shifted by the size
+    of those before it. Only one size per range and group is brought together and broadcast, so ``groups``
+    is meant for a fixed set without nulls, such as classes or feature names.
+    """
+    in_order = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    ranges = _pin_ranges(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    sizes = ranges.groupBy(*groups, "_range").agg(*named(_size="count(*)", _first="min(_serial)"))
+    shifted = ranges.join(_offsets(sizes, groups), [*groups, "_range"])
+    return shifted.selectExpr(*rows.columns, f"{start} + _offset + _serial - _first AS {name}")
 
 
 def total_before(
-    rows: DataFrame, name: str, amount: ColumnOrName, order: Sequence[ColumnOrName], groups: Sequence[str] = ()
+    rows: DataFrame, name: str, amount: str, order: Sequence[ColumnOrName], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add a column ``name``: the sum of ``amount`` over the earlier rows of the same group.
 
-    ``order`` must tell the rows of a group apart, and the group columns must not be null. The rows are cut
-    into ranges that are summed in parallel. Only one subtotal per range and group is brought together and
-    broadcast, so ``groups`` is meant for a fixed set such as classes or feature names.
+    ``order`` must tell the rows of a group apart. This works by ranges, as ``number_rows`` does.
     """
-    # Range bounds come from a sample, so they are pinned before the ranges are read twice.
-    ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = _pin_ranges(rows.repartitionByRange(*groups, *order))
+    sizes = ranges.groupBy(*groups, "_range").agg(F.sum(amount).alias("_size"))
+    shifted = ranges.join(_offsets(sizes, groups), [*groups, "_range"])
+    within_range = _sum_of_earlier(amount, Window.partitionBy(*groups, "_range").orderBy(*order))
+    return shifted.select(*rows.columns, (F.col("_offset") + within_range).alias(name))
 
-    def sum_of_earlier(column: ColumnOrName, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    subtotals = ranges.groupBy(*groups, "_range").agg(F.sum(amount).alias("_subtotal"))
-    offsets = subtotals.withColumn(
-        "_offset", sum_of_earlier("_subtotal", Window.partitionBy(*groups).orderBy("_range"))
-    )
-    within_range = sum_of_earlier(amount, Window.partitionBy(*groups, "_range").orderBy(*order))
-    placed = ranges.join(F.broadcast(offsets), [*groups, "_range"])
-    return placed.select(*rows.columns, (within_range + F.col("_offset")).alias(name))
+def _pin_ranges(ranged: DataFrame) -> DataFrame:
+    """Range bounds come from a sample, so they are fixed by a write before the rows are read twice."""
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
-def number_rows(
-    rows: DataFrame, name: str, order: Sequence[ColumnOrName], groups: Sequence[str] = (), start: int = 0
-) -> DataFrame:
-    """Add a column ``name`` that numbers each group's rows without gaps; see ``total_before``."""
-    return total_before(rows, name, F.lit(1), order, groups).withColumn(name, F.col(name) + start)
+def _offsets(sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    offset = _sum_of_earlier("_size", Window.partitionBy(*groups).orderBy("_range"))
+    return F.broadcast(sizes.withColumn("_offset", offset))
+
+
+def _sum_of_earlier(column: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -25,7 +25,7 @@ def status_per_address(stg_lead_status: DataFrame) -> DataFrame:
     return first_per_key(
         stg_lead_status.where("contact_email IS NOT NULL"),
         ["contact_email", "loaded_at"],
-        [F.asc_nulls_last(column) for column in ("priority", "slug", "status")],
+        ["priority NULLS LAST", "slug NULLS LAST", "status NULLS LAST"],
     )
 
 
@@ -33,7 +33,7 @@ def distinct_leads(stg_leads: DataFrame) -> DataFrame:
     """One row per load and slug. Of several, the greatest counts, so the choice never depends on row order."""
     attributes = [column for column in stg_leads.columns if column not in ("slug", "loaded_at")]
     leads = stg_leads.where("slug IS NOT NULL")
-    return first_per_key(leads, ["slug", "loaded_at"], [F.desc(column) for column in attributes])
+    return first_per_key(leads, ["slug", "loaded_at"], [f"{column} DESC" for column in attributes])
 
 
 def leads_with_status(stg_leads: DataFrame, stg_lead_status: DataFrame) -> DataFrame:

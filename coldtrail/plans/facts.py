@@ -8,7 +8,6 @@ all lines has only a few rows per day, which is what makes the per-address timel
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldtrail.functions.columns import named
 from coldtrail.operators.asof import asof_join, reigns_at, with_reign
@@ -55,7 +54,7 @@ def fact_sends(
     emails = first_per_key(
         stg_sends.where("message_type IS NOT NULL AND address IS NOT NULL"),
         ["send_id"],
-        [F.desc("bounced"), F.asc_nulls_last("message_id")],
+        ["bounced DESC", "message_id NULLS LAST"],
     )
     typed = lookup_join(emails, message_types, ["message_type"], "inner", spread_by="send_id")
     versions = with_reign(dim_lead.select("slug", "valid_from", "lead_key"), "slug", "valid_from")
@@ -138,4 +137,4 @@ def refresh_replies(
     """
     cutoff = lookback_cutoff(stored, "received_on", lookback_days)
     batch = fact_replies(in_time(stg_replies, "received_on", cutoff), fact_sends)
-    return batch if cutoff is None else upsert_recent(stored, batch, "reply_id", "received_on", cutoff)
+    return upsert_recent(stored, batch, "reply_id", "received_on", cutoff)

@@ -43,6 +43,11 @@ def daily_counts(fact_sends: DataFrame, replies: DataFrame) -> DataFrame:
     return union_all(events).groupBy("date_day").agg(*sums(*FUNNEL_MEASURES))
 
 
+def daily_activity(fact_sends: DataFrame, replies: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every day of the calendar with its attributes and its funnel measures, zeros where nothing happened."""
+    return dim_date.join(daily_counts(fact_sends, replies), "date_day", "left").fillna(0, FUNNEL_MEASURES)
+
+
 def weekly_funnel(fact_sends: DataFrame, replies: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The funnel per ISO week from the first send to the last activity, with zeros for silent weeks.
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.concurrency import map_concurrently
-from coldtrail.plans import staging
+from coldtrail.plans import marts, staging
 from coldtrail.plans.star import Star
 from coldtrail.quality.checks import send_count_mismatch
 from coldtrail.sources.archive import Archive
@@ -111,6 +111,12 @@ def mart_weekly_funnel(spark: SparkSession, archive_dir: str, warehouse_dir: str
     return Warehouse.open(spark, warehouse_dir).replace("mart_weekly_funnel", star.mart_weekly_funnel)
 
 
+def daily_activity(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The funnel per calendar day, so that a dashboard can roll it up by weekday or month as well."""
+    star = Star.read(spark, archive_dir, reused=["fact_sends"])
+    return marts.daily_activity(star.fact_sends, star.replies, star.dim_date)
+
+
 def mart_reply_rate_by_message_type(
     spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

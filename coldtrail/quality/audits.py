@@ -220,3 +220,22 @@ def reply_lookback_audit(
         .agg(*named(cutoff="max(cutoff)"), *sums("candidates", "inserted", "replaced", "missed"))
     )
     return per_run.selectExpr("*", "sum(inserted) OVER (ORDER BY loaded_at) AS stored_rows")
+
+
+def reply_lateness(stg_replies: DataFrame) -> DataFrame:
+    """Per length of lookback: the replies that needed just that, and those that it would still have missed.
+
+    A reply needs the days from its date to the newest date in the copies before the first that held it.
+    """
+    replies = stg_replies.where("kind IS NOT NULL AND address IS NOT NULL")
+    entries = replies.groupBy("reply_id", "received_on").agg(*named(entered_at="min(loaded_at)"))
+    # From here on there is one row per load and date.
+    per_day = entries.groupBy("entered_at", "received_on").agg(*named(replies="count(*)"))
+    earlier_loads = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    lateness = f"datediff(max(received_on) OVER (ORDER BY entered_at {earlier_loads}), received_on)"
+    return (
+        per_day.selectExpr("replies", f"bigint(greatest({lateness}, 0)) AS lookback_days")
+        .groupBy("lookback_days")
+        .agg(*sums("replies"))
+        .selectExpr("*", "sum(replies) OVER (ORDER BY lookback_days DESC) - replies AS still_missed")
+    )

@@ -103,6 +103,11 @@ def reply_lookback_audit(spark: SparkSession, archive_dir: str, lookback_days: i
     return audits.reply_lookback_audit(replies, log_of_run, lookback_days)
 
 
+def reply_lateness(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How late replies are entered in the log, to choose the lookback by what each length would miss."""
+    return audits.reply_lateness(staging.stage_replies(Archive(spark, archive_dir).table("reply_log")))
+
+
 def dropped_sends(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every logged send that the send fact lacks, with the reason."""
     star = Star.read(spark, archive_dir)

@@ -98,6 +98,7 @@ def _tally(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
         relations[name]
         .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (rule, applies, value, in_parent)")
         .where("applies")
+        .drop("applies")
         for name, rows in probes.items()
         if relations[name] is not None
     ]
@@ -114,8 +115,9 @@ def _tally(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
         tolerated="int",
         per_value="boolean",
     )
+    placeholders = catalog.selectExpr("rule", "string(NULL) AS value", "boolean(NULL) AS in_parent")
     return (
-        union_all([*sightings, catalog.select("rule")])
+        union_all([placeholders, *sightings])
         .groupBy("rule", "value")
         .agg(*named(occurrences="count_if(NOT in_parent)", vouched="count_if(in_parent) > 0"))
         .join(F.broadcast(catalog), "rule")

@@ -45,13 +45,13 @@ def busiest_domains(stg_sends: DataFrame) -> DataFrame:
     batches = domains.groupBy("batch").agg(
         *named(sends="count(*)", sketch=f"approx_top_k_accumulate(domain, {_TRACKED_DOMAINS})")
     )
-    merged = batches.agg(*named(total_sends="sum(sends)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_DOMAINS})"))
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {ceil(1 / _BUSY_SHARE)})"))
-    return (
-        merged.where("total_sends > 0")
-        .select(top.alias("domain", "logged_sends"), "total_sends")
-        .where(f"logged_sends >= {_BUSY_SHARE} * total_sends")
+    # Spark's combine fails on an empty partition unless the aggregate has a grouping key.
+    merged = batches.groupBy(F.lit("all")).agg(
+        *named(total_sends="sum(sends)", sketch=f"approx_top_k_combine(sketch, {_TRACKED_DOMAINS})")
     )
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {ceil(1 / _BUSY_SHARE)})"))
+    counted = merged.select(top.alias("domain", "logged_sends"), "total_sends")
+    return counted.where(f"logged_sends >= {_BUSY_SHARE} * total_sends")
 
 
 def review_quantiles(stg_leads: DataFrame) -> DataFrame:

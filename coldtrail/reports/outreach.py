@@ -148,6 +148,13 @@ def follow_up_threads(fact_sends: DataFrame, fact_replies: DataFrame) -> DataFra
     )
 
 
+def sends_after_bounce(fact_sends: DataFrame) -> DataFrame:
+    """Per campaign, the emails to an address that had bounced on an earlier day, and how many bounced again."""
+    dead = fact_sends.where("bounced").groupBy("address").agg(*named(first_bounce_on="min(sent_on)"))
+    counts = named(sends="count(*)", addresses="count(DISTINCT address)", bounced_again="count_if(bounced)")
+    return fact_sends.join(dead, "address").where("sent_on > first_bounce_on").groupBy("campaign_id").agg(*counts)
+
+
 def _first_touch_outcomes(fact_sends: DataFrame, fact_replies: DataFrame, dim_lead: DataFrame) -> DataFrame:
     """Each lead version that had a first touch, with what came of those. Replies to a bounce don't count."""
     answers = fact_replies.where("is_human_reply").groupBy("send_id").agg(*named(answers="count(*)"))

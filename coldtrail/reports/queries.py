@@ -75,6 +75,11 @@ def follow_up_threads(spark: SparkSession, archive_dir: str) -> DataFrame:
     return outreach.follow_up_threads(star.fact_sends, star.human_replies)
 
 
+def sends_after_bounce(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Which campaigns keep mailing addresses that have bounced, which harms the sender's reputation."""
+    return outreach.sends_after_bounce(Star.read(spark, archive_dir, reused=["fact_sends"]).fact_sends)
+
+
 def outcomes_by_lead_attribute(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Whether tiering and address verification work: bounce and answer rates by lead attribute."""
     star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"])

@@ -17,6 +17,7 @@ OBJECTS_PER_JSON_ARRAY = 10_000
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

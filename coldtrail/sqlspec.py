@@ -5,6 +5,7 @@ take the most direct route however slow it is. The tests hold the Spark plans to
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -17,13 +18,13 @@ def definitions() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def standalone(sql: str) -> str:
-    """``sql`` behind the definitions that it reads, so that it needs only the archive's tables."""
+def standalone(sql: str, given: Collection[str] = ()) -> str:
+    """``sql`` behind the definitions that it reads, except those that are ``given`` as tables."""
     needed: dict[str, str] = {}
 
     def gather(text: str) -> None:
         for name in _RELATION_READ.findall(text):
-            if name in definitions() and name not in needed:
+            if name in definitions() and name not in needed and name not in given:
                 gather(definitions()[name])
                 needed[name] = f"{name} AS (\n{definitions()[name]})"
 
