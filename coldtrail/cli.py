@@ -85,9 +85,9 @@ def _manifest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the marts and the campaigns as ordered CSV."""
+    """Export the marts and the campaigns as ordered CSV, and print their folder."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    write_exports({name: warehouse.read(name) for name in EXPORTS}, Location(spark, args.output))
+    print(write_exports({name: warehouse.read(name) for name in EXPORTS}, Location(spark, args.output)).path)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +121,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse.open(spark, args.warehouse)
     landing = landing_of(warehouse)
     tables = [warehouse.root / name for name in warehouse.root.child_names()]
-    for parent in tables + [landing.root / str(day) for day in landing.days()]:
+    for parent in tables + [landing.root / str(day) for day in landing.versions()]:
         for folder in superseded_versions(parent):
             print(folder.path)
 

@@ -1,10 +1,12 @@
 """CSV exports for a dashboard.
 
 An export is a folder of part files. Each has a header, and in the order of their names they hold the rows
-in the export's order, so a large export is sorted and written in parallel.
+in the export's order, so a large export is sorted and written in parallel. The four exports are replaced
+together, so that a dashboard never mixes two builds: ``LATEST`` names the subfolder with the current set.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from coldtrail.operators.ranking import number_rows
 from coldtrail.sources.formats import read_csv, write_csv
 from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import materialize
+from coldtrail.storage.versions import add_version
 
 # The exported relations and their order.
 EXPORTS = {
@@ -28,16 +31,21 @@ EXPORTS = {
 _NOT_EXPORTED = "description"
 
 
-def write_exports(relations: Mapping[str, DataFrame], folder: Location) -> None:
-    """Write the four exports into ``folder``, in place of earlier ones."""
+def write_exports(relations: Mapping[str, DataFrame], folder: Location) -> Location:
+    """Write the four exports in place of earlier ones, and return the subfolder that holds them."""
 
-    def export(name: str) -> None:
+    def export(version: Location, name: str) -> None:
         rows = relations[name].drop(_NOT_EXPORTED)
         numbers = {column: plain_number(column) for column, data_type in rows.dtypes if data_type == "double"}
         ordered = rows.withColumns(numbers).orderBy(*map(F.asc_nulls_last, EXPORTS[name]))
-        write_csv(ordered, (folder / f"{name}.csv").path, mode="overwrite")
+        write_csv(ordered, (version / f"{name}.csv").path)
 
-    map_concurrently(folder.spark, export, EXPORTS)
+    def export_all(version: Location) -> None:
+        map_concurrently(folder.spark, partial(export, version), EXPORTS)
+
+    current = add_version(folder, export_all, details={}).folder
+    (folder / "LATEST").write_text(current.name)
+    return current
 
 
 def read_back(relations: Mapping[str, DataFrame], folder: Location) -> DataFrame:

@@ -51,7 +51,7 @@ def gated_build(spark: SparkSession, archive_dir: str, warehouse_dir: str | None
     """Build once per archived run with the checks as a gate, and give each relation's outcome in each run."""
     replay = _replay(spark, archive_dir, warehouse_dir)
     runs = replay.archive.runs
-    for run, result in zip(runs, replay.build(runs, BuildOptions(gated=True)), strict=True):
+    for run, result in replay.build(runs, BuildOptions(gated=True)).items():
         if not result.succeeded:
             logger.warning("the run of %s was unsuccessful: %s failed", run, ", ".join(result.failed))
     return recorded_outcomes(replay.warehouse, runs).select("loaded_at", "relation", "outcome", "row_count")
@@ -147,6 +147,4 @@ def full_refresh_replies(
 def export_marts_csv(spark: SparkSession, archive_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export the marts and the campaigns as ordered CSV, and list the records that can be read back."""
     relations = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"]).relations(EXPORTS)
-    folder = folder_or_scratch(spark, export_dir, "exports")
-    write_exports(relations, folder)
-    return read_back(relations, folder)
+    return read_back(relations, write_exports(relations, folder_or_scratch(spark, export_dir, "exports")))

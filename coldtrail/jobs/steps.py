@@ -67,7 +67,7 @@ def _dim_date(run: Run) -> DataFrame:
 
 
 def _snap_leads(run: Run) -> DataFrame:
-    leads = dimensions.leads_with_status(run["stg_leads"], run["stg_lead_status"])
+    leads = dimensions.leads_with_status(run["stg_leads"], run["stg_lead_status"], one_load=True)
     return dimensions.advance_lead_history(run.warehouse.find("snap_leads"), leads, run.time)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from coldtrail.concurrency import map_concurrently
 from coldtrail.functions.columns import named
-from coldtrail.operators.lookup import lookup_join
 from coldtrail.operators.ranking import number_rows
+from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
 # The model's features, in order. Bounces and replies are outcomes, so they are not among them.

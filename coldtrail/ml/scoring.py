@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from coldtrail.ml.features import encode
 from coldtrail.ml.training import TrainingData
 from coldtrail.ml.trees import TREES, fit_trees, with_score
-from coldtrail.operators.lookup import lookup_join
 from coldtrail.operators.ranking import number_rows
+from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.marts import lead_features
 from coldtrail.storage.scratch import materialize
 

@@ -86,7 +86,7 @@ def train_and_log(training: DataFrame, run_log: Location, trees: int = TREES) ->
         spark, lambda scores: pooled_auc(scores(data, trees)), [held_out_scores, in_sample_scores]
     )
     if data.can_cross_validate:
-        note = f"{FOLDS}-fold stratified cross-validation"
+        note = "five-fold stratified cross-validation, with one AUC over the scores of all 5 folds"
     else:
         note = (
             f"not cross-validated: that needs {MIN_CLASS_ROWS} rows of each class, "

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrail.functions.columns import union_all
+from coldtrail.functions.columns import named, union_all
+from coldtrail.operators.skew import SALT, is_small, salt_hot_keys
 
 
 def asof_join(
@@ -13,34 +14,36 @@ def asof_join(
     events: DataFrame,
     keys: Sequence[str],
     *,
+    row_id: str,
     row_time: str,
+    event_id: str,
     event_time: str,
-    tie_break: str,
     into: str,
 ) -> DataFrame:
     """Give each row, as the struct ``into``, the latest event of its key at or before its time.
 
-    Of several events at that time, the smallest ``tie_break`` wins; with no such event the struct is null.
-    Both sides are merged into one timeline per key and the last event is carried forward, so the work is
-    linear and no pairs are formed. A timeline is sorted by one task: reduce both sides to their own grain
-    first, so that its length depends on the span of time and not on the number of copies.
+    Of several events at that time, the smallest id wins; with no such event the struct is null. Both sides
+    are merged into one timeline per key and the last event is carried forward, so the work is linear and no
+    pairs are formed. A key with very many rows gets several timelines. Each holds all of the key's events,
+    so those must be bounded, say by a few per day.
     """
-    payload = [column for column in events.columns if column not in keys]
-    timeline = union_all(
-        [
-            rows.selectExpr("*", f"`{row_time}` AS _time", "true AS _is_row"),
-            events.dropna(subset=[*keys, event_time])
-            .withColumn(into, F.struct(*payload))
-            .selectExpr(*keys, into, f"`{event_time}` AS _time", "false AS _is_row", f"`{tie_break}` AS _tie"),
-        ]
+    columns = rows.columns
+    payload = F.struct(*(column for column in events.columns if column not in keys))
+    events = events.dropna(subset=[*keys, event_time]).select(
+        *keys, payload.alias(into), *named(_time=event_time, _is_row="false", _event_id=event_id)
     )
+    if not is_small(rows):
+        rows, events = salt_hot_keys(rows, events, keys, spread_by=row_id)
+        keys = [*keys, SALT]
+
+    timeline = union_all([rows.select("*", *named(_time=row_time, _is_row="true")), events])
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy("_time", "_is_row", F.desc_nulls_first("_tie"))
+        .orderBy("_time", "_is_row", F.desc("_event_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = timeline.withColumn(into, F.last(into, ignorenulls=True).over(so_far))
-    return matched.where("_is_row").select(*rows.columns, into)
+    return matched.where("_is_row").select(*columns, into)
 
 
 def with_reign(versions: DataFrame, key: str, start: str) -> DataFrame:

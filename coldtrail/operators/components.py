@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail.functions.columns import named
-from coldtrail.operators.lookup import lookup_join
+from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
 

@@ -23,6 +23,11 @@ class OutOfOrderChange(ValueError):
     """A load would change a history at or before a time that the history has already recorded."""
 
 
+def last_change(history: DataFrame | None) -> datetime | None:
+    """When a version was last opened or closed; None if there is none."""
+    return None if history is None else history.selectExpr("max(greatest(valid_from, valid_to))").first()[0]
+
+
 def merge_load(
     history: DataFrame | None, load: DataFrame, key: str, tracked: Sequence[str], as_of: datetime
 ) -> DataFrame:
@@ -41,7 +46,7 @@ def merge_load(
     differs = F.expr(f"old IS NULL OR new IS NULL OR NOT ({same})")
     pairs = stored.join(offered, key, "full")
 
-    newest = history.selectExpr("max(greatest(valid_from, valid_to))").first()[0]
+    newest = last_change(history)
     if newest is not None and as_of <= newest:
         if not pairs.where(differs).isEmpty():
             raise OutOfOrderChange(f"a change at {as_of} is not later than the history, which reaches {newest}")

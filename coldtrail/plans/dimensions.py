@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from coldtrail.functions.dates import day_name, iso_week_label, iso_year, week_start
 from coldtrail.functions.hashing import hash_key
 from coldtrail.operators.history import history_from_loads, merge_load
-from coldtrail.operators.lookup import lookup_join
 from coldtrail.operators.ranking import first_per_key
+from coldtrail.operators.skew import lookup_join
 
 # The columns that outreach rewrites. Only a change in one of them opens a new version of a lead.
 TRACKED_COLUMNS = ("tier", "contact_email", "email_confidence", "verify_result", "status")
@@ -29,18 +29,21 @@ def status_per_address(stg_lead_status: DataFrame) -> DataFrame:
     )
 
 
-def distinct_leads(stg_leads: DataFrame) -> DataFrame:
-    """One row per load and slug. Of several, the greatest counts, so the choice never depends on row order."""
-    attributes = [column for column in stg_leads.columns if column not in ("slug", "loaded_at")]
-    leads = stg_leads.where("slug IS NOT NULL")
-    return first_per_key(leads, ["slug", "loaded_at"], [f"{column} DESC" for column in attributes])
+def distinct_leads(stg_leads: DataFrame, one_load: bool = False) -> DataFrame:
+    """One row per load and slug. Of several, the greatest counts, so the choice never depends on row order.
 
+    With ``one_load`` the rows are shuffled by slug alone, which a following join on the slug can reuse.
+    """
+    order = [f"{column} DESC" for column in stg_leads.columns if column not in ("slug", "loaded_at")]
+    keys = ["slug"] if one_load else ["slug", "loaded_at"]
+    return first_per_key(stg_leads.where("slug IS NOT NULL"), keys, order)
 
-def leads_with_status(stg_leads: DataFrame, stg_lead_status: DataFrame) -> DataFrame:
-    """Each load's leads with the status of their mailbox in the same load, or ``none``."""
+
+def leads_with_status(stg_leads: DataFrame, stg_lead_status: DataFrame, one_load: bool = False) -> DataFrame:
+    """The ``distinct_leads`` with the status that their mailbox has in the same load, or ``none``."""
     statuses = status_per_address(stg_lead_status).select("loaded_at", "contact_email", "status")
     leads = lookup_join(
-        distinct_leads(stg_leads),
+        distinct_leads(stg_leads, one_load),
         statuses,
         ["contact_email", "loaded_at"],
         "left",

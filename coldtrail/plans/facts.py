@@ -1,8 +1,8 @@
 """The send and reply facts.
 
-A send's id is a hash of its day, type and address, and a reply's of its day, kind and address. Both logs
-are reduced to one row per id, starting before the first shuffle. After that even a mailbox with a third of
-all lines has only a few rows per day, which is what makes the per-address timelines below safe.
+A send's id is a hash of its day, type and address, and the log is reduced to one row per id, starting before
+the first shuffle. From then on even a mailbox with a third of all lines has at most one row per day and
+known type, so sends can be joined by address as they are.
 """
 
 from collections.abc import Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from coldtrail.functions.columns import named
 from coldtrail.operators.asof import asof_join, reigns_at, with_reign
 from coldtrail.operators.incremental import in_time, lookback_cutoff, upsert_recent
-from coldtrail.operators.lookup import lookup_join
 from coldtrail.operators.ranking import first_per_key
+from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.dimensions import status_per_address
 
 LOOKBACK_DAYS = 14
@@ -81,13 +81,22 @@ def fact_sends(
     )
 
 
-def with_first_touch(rows: DataFrame, fact_sends: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def with_first_touch(
+    rows: DataFrame, fact_sends: DataFrame, keys: Sequence[str], *, row_id: str, day: str
+) -> DataFrame:
     """Add the struct ``first_touch``: the latest first email with the same ``keys`` on or before ``day``."""
     first_touches = fact_sends.where("touch_number = 1").select(
         "address", "campaign_id", "send_id", "lead_key", "slug", "message_type", "sent_on"
     )
     return asof_join(
-        rows, first_touches, keys, row_time=day, event_time="sent_on", tie_break="send_id", into="first_touch"
+        rows,
+        first_touches,
+        keys,
+        row_id=row_id,
+        row_time=day,
+        event_id="send_id",
+        event_time="sent_on",
+        into="first_touch",
     )
 
 
@@ -105,7 +114,7 @@ def distinct_replies(stg_replies: DataFrame) -> DataFrame:
 
 def attribute_replies(replies: DataFrame, fact_sends: DataFrame) -> DataFrame:
     """Credit each row of ``distinct_replies`` to a first touch, bounced or not, or leave its keys null."""
-    return with_first_touch(replies, fact_sends, ["address"], "received_on").selectExpr(
+    return with_first_touch(replies, fact_sends, ["address"], row_id="reply_id", day="received_on").selectExpr(
         "reply_id",
         "first_touch.send_id",
         "first_touch.lead_key",

@@ -53,18 +53,16 @@ def weekly_funnel(fact_sends: DataFrame, replies: DataFrame, dim_date: DataFrame
 
     Days outside the calendar still set those bounds, but count in no week.
     """
-    days = daily_counts(fact_sends, replies).join(dim_date, "date_day", "full")
-    # One row per day is left by now, so a window over all of them is small.
-    bounded = days.selectExpr(
-        "*",
-        """date_day BETWEEN min(if(emails_sent > 0, date_day, NULL)) OVER ()
-                        AND max(if(emails_sent IS NULL, NULL, date_day)) OVER () AS in_span""",
+    first_day = fact_sends.select(F.min("sent_on")).scalar()
+    last_day = F.greatest(
+        fact_sends.select(F.max("sent_on")).scalar(), replies.select(F.max("received_on")).scalar()
     )
     return (
-        bounded.groupBy("week_start", "iso_week_label")
-        .agg(*sums(*FUNNEL_MEASURES), F.expr("any(in_span) AS in_span"))
-        .where("in_span AND week_start IS NOT NULL")
-        .drop("in_span")
+        daily_activity(fact_sends, replies, dim_date)
+        .groupBy("week_start", "iso_week_label")
+        .agg(*sums(*FUNNEL_MEASURES), *named(begins="min(date_day)", ends="max(date_day)"))
+        .where((F.col("ends") >= first_day) & (F.col("begins") <= last_day))
+        .drop("begins", "ends")
     )
 
 

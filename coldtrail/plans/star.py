@@ -160,9 +160,16 @@ class Star:
         """The reply fact, from the whole newest log."""
         return facts.attribute_replies(self.replies, self.fact_sends)
 
+    def fact_replies_at(self, run: datetime) -> DataFrame:
+        """The reply fact as a full refresh in an earlier run would have built it."""
+        stg_replies = staging.stage_replies(self.archive.file_at("reply_log", run))
+        return facts.fact_replies(stg_replies, self.fact_sends_at(run))
+
     @_relation
     def human_replies(self) -> DataFrame:
         """The human rows of the reply fact. Spark can't move this filter below the attribution itself."""
+        if "fact_replies" in self.reused:
+            return self.fact_replies.where("is_human_reply")
         return facts.attribute_replies(self.replies.where("is_human_reply"), self.fact_sends)
 
     @_relation

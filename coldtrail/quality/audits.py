@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coldtrail.functions.columns import literal_rows, named, sums, union_all
 from coldtrail.functions.dates import instant
 from coldtrail.operators.history import compare_loads
-from coldtrail.operators.lookup import lookup_join
+from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.dimensions import status_per_address
 from coldtrail.plans.staging import LENIENT_PARSERS
 
@@ -84,8 +84,8 @@ def unattributed_replies(replies: DataFrame, stg_sends: DataFrame, fact_sends: D
         .groupBy("address")
         .agg(*named(loaded_sends="count(sent_on)", first_touch_on="min(if(touch_number = 1, sent_on, NULL))"))
     )
-    unmatched = replies.join(mailed, "address", "left").where("(first_touch_on <= received_on) IS NOT TRUE")
-    return unmatched.selectExpr(
+    traced = lookup_join(replies, mailed, ["address"], "left", spread_by="reply_id")
+    return traced.where("(first_touch_on <= received_on) IS NOT TRUE").selectExpr(
         "reply_id",
         "received_on",
         "kind",
@@ -200,6 +200,7 @@ def reply_lookback_audit(
     cutoffs = runs.join(newest, "loaded_at", "left").selectExpr(
         "run", "loaded_at", f"date_sub(max(newest) {earlier_runs}, {lookback_days}) AS cutoff"
     )
+    # The cutoffs, like the result, have one row per run.
     candidates = (
         replies.select("loaded_at", "reply_id", "received_on")
         .distinct()

@@ -1,6 +1,8 @@
 """The warehouse's 76 data checks: 74 rules, and two totals that must balance."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -85,6 +87,12 @@ RULES = (
 )
 
 
+def rules_on(today: date) -> list[Rule]:
+    """The declared rules, with the future beginning after ``today`` instead of after each row's own load."""
+    dated = replace(NO_FUTURE_REPLIES, suspects=f"received_on > DATE '{today}'")
+    return [dated if rule is NO_FUTURE_REPLIES else rule for rule in RULES]
+
+
 def rules_named(name: str) -> list[Rule]:
     """The declared rules of one kind, such as ``unique``."""
     return [rule for rule in RULES if rule.name == name]

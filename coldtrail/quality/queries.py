@@ -13,7 +13,7 @@ from coldtrail.storage.warehouse import Warehouse
 
 
 def _whole_star(spark: SparkSession, archive_dir: str) -> Star:
-    return Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"])
+    return Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends", "fact_replies"])
 
 
 def _offending_values(spark: SparkSession, archive_dir: str, check_name: str) -> DataFrame:

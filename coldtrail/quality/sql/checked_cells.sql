@@ -27,7 +27,8 @@ WITH stacked AS (
     UNION ALL BY NAME
     SELECT 'mart_weekly_funnel' AS relation, CAST(COLUMNS(*) AS VARCHAR) FROM mart_weekly_funnel
     UNION ALL BY NAME
-    SELECT 'mart_reply_rate_by_message_type' AS relation, CAST(COLUMNS(*) AS VARCHAR) FROM mart_reply_rate_by_message_type
+    SELECT 'mart_reply_rate_by_message_type' AS relation, CAST(COLUMNS(*) AS VARCHAR)
+    FROM mart_reply_rate_by_message_type
     UNION ALL BY NAME
     SELECT 'mart_ml_training_set' AS relation, CAST(COLUMNS(*) AS VARCHAR) FROM mart_ml_training_set
 )

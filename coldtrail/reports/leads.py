@@ -10,7 +10,7 @@ from coldtrail.functions.columns import differing_columns, literal_rows, named,
 from coldtrail.functions.dates import instant
 from coldtrail.operators.components import connected_components
 from coldtrail.operators.history import compare_loads
-from coldtrail.operators.lookup import lookup_join
+from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.dimensions import TRACKED_COLUMNS
 from coldtrail.storage.scratch import materialize
 

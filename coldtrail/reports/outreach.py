@@ -127,7 +127,7 @@ def lead_summary(fact_sends: DataFrame, fact_replies: DataFrame, dim_lead: DataF
 def follow_up_threads(fact_sends: DataFrame, fact_replies: DataFrame) -> DataFrame:
     """Each follow-up with the first touch that it continues, and whether a person had answered that already."""
     follow_ups = fact_sends.where("touch_number > 1")
-    threads = with_first_touch(follow_ups, fact_sends, ["address", "campaign_id"], "sent_on")
+    threads = with_first_touch(follow_ups, fact_sends, ["address", "campaign_id"], row_id="send_id", day="sent_on")
     answers = (
         fact_replies.where("is_human_reply")
         .groupBy("address", F.col("send_id").alias("first_send_id"))

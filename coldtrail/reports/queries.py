@@ -35,7 +35,7 @@ def lead_stock_by_week(spark: SparkSession, archive_dir: str) -> DataFrame:
 def frozen_lead_attributes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The current lead versions that have gone stale, because descriptive changes open no version."""
     star = Star.read(spark, archive_dir)
-    return leads.frozen_attributes(star.dim_lead, distinct_leads(star.stg_leads))
+    return leads.frozen_attributes(star.dim_lead, distinct_leads(star.stg_leads, one_load=True))
 
 
 def lead_mailbox_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:

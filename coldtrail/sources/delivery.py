@@ -48,4 +48,6 @@ def read_inputs(folder: Location, file_names: Mapping[str, str]) -> dict[str, Da
 
 def read_loads(files: Location, name: str) -> DataFrame:
     """Read many loads of one input from subfolders named ``loaded_at=<time>``."""
+    if not any(child.startswith("loaded_at=") for child in files.child_names()):
+        return files.spark.createDataFrame([], schemas.archived(name))
     return read_file(files.spark, files.path, schemas.archived(name))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A JSON array is parsed as a whole by one task, so arrays are kept to this many objects.
+# A JSON array is parsed in one task's memory, and a CSV file that may quote line breaks can't be split among
+# tasks either. So files of both kinds are written no larger than this.
 OBJECTS_PER_JSON_ARRAY = 10_000
+RECORDS_PER_CSV_FILE = 1_000_000
 
 # RFC 4180: a header, inner quotes doubled, spaces significant.
 _CSV_DIALECT = {
@@ -61,9 +63,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "error") -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write CSV with a header in every part file; nulls are empty fields."""
-    rows.write.partitionBy(*partition_by).options(**_CSV_DIALECT).csv(path, mode=mode)
+    rows.write.partitionBy(*partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_CSV_FILE).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -44,7 +44,11 @@ def for_each_load(stream: DataFrame, folder: Location, handle: Callable[[DataFra
     """Call ``handle(rows, loaded_at)`` for each new load, oldest first, even if several have piled up."""
 
     def split(rows: DataFrame, _batch_name: str) -> None:
-        for loaded_at in sorted(row.loaded_at for row in rows.select("loaded_at").distinct().collect()):
-            handle(rows.where(F.col("loaded_at") == instant(loaded_at)), loaded_at)
+        rows.persist()
+        try:
+            for loaded_at in sorted(row.loaded_at for row in rows.select("loaded_at").distinct().collect()):
+                handle(rows.where(F.col("loaded_at") == instant(loaded_at)), loaded_at)
+        finally:
+            rows.unpersist()
 
     for_each_batch(stream, folder, split)

@@ -33,7 +33,8 @@ def feed_lead_changes(inbox: Inbox, folder: Location) -> DataFrame:
         part = folder_stamp(loaded_at)
         previous = states.read([earlier for earlier in states.parts() if earlier < part][-1:])
         statuses = stage_lead_status(inbox.load("address_status", loaded_at))
-        states.append_once(part, _next_state(previous, leads_with_status(stage_leads(listings), statuses)))
+        leads = leads_with_status(stage_leads(listings), statuses, one_load=True)
+        states.append_once(part, _next_state(previous, leads))
         changes = states.read([part]).where("change IS NOT NULL").withColumn("changed_at", instant(loaded_at))
         feed.append_once(part, changes.select("slug", "changed_at", "change", "changed_columns"))
 

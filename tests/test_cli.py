@@ -52,9 +52,9 @@ def test_commands_on_a_stored_warehouse(home, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
-def test_export_writes_four_folders(home, tmp_path):
+def test_export_writes_four_folders(home, tmp_path, capsys):
     assert run(f"export --warehouse {home}/wh --output {tmp_path}") == 0
-    assert len(list(tmp_path.glob("*.csv/part-*"))) == 4
+    assert len(list(Path(capsys.readouterr().out.strip()).glob("*.csv/part-*"))) == 4
 
 
 def test_a_rerun_supersedes_the_first_tables(home, capsys):

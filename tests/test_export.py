@@ -28,17 +28,18 @@ def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(spark, folder, t
             "string(id) AS slug", "DATE '2026-09-01' - int(id) AS sent_on", "id = 0 AS replied"
         ),
     }
-    write_exports(relations, folder)
-    write_exports(relations, folder)
+    write_exports({name: rows.union(rows) for name, rows in relations.items()}, folder)
+    written = write_exports(relations, folder)
+    latest = tmp_path / (tmp_path / "LATEST").read_text()
 
-    assert [list(record.values()) for record in exported(tmp_path / "dim_campaign.csv")] == [
+    assert [list(record.values()) for record in exported(latest / "dim_campaign.csv")] == [
         ["first", awkward, "", "", "2", "2026-09-01"],
         ["later", "", "", "", "", ""],
     ]
-    assert exported(tmp_path / "mart_reply_rate_by_message_type.csv")[0]["reply_rate"] == "0.0005"
-    training = exported(tmp_path / "mart_ml_training_set.csv")
+    assert exported(latest / "mart_reply_rate_by_message_type.csv")[0]["reply_rate"] == "0.0005"
+    training = exported(latest / "mart_ml_training_set.csv")
     assert [record["slug"] for record in training] == [str(number) for number in reversed(range(500))]
     assert training[-1] == {"slug": "0", "sent_on": "2026-09-01", "replied": "true"}
 
-    records = read_back(relations, folder).where("export_name = 'mart_ml_training_set'")
+    records = read_back(relations, written).where("export_name = 'mart_ml_training_set'")
     assert mapping(records, "position", "row_key") == {n: record["slug"] for n, record in enumerate(training, 1)}

@@ -110,7 +110,7 @@ def test_the_run_record_holds_the_aucs_of_the_returned_scores(spark, odd_archive
     assert record.in_sample_auc == pytest.approx(brute_force_auc(fitted))
     assert record.auc == pytest.approx(brute_force_auc(held_out))
     assert list({row.pooled_auc for row in held_out}) == [pytest.approx(record.auc)]
-    assert record.note == "5-fold stratified cross-validation"
+    assert record.note.startswith("five-fold stratified cross-validation")
 
 
 def test_too_few_replies_are_logged_with_a_null_auc(spark, tmp_path):

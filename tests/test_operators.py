@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from coldtrail.operators.asof import asof_join, reigns_at, with_reign
 from coldtrail.operators.components import connected_components
 from coldtrail.operators.incremental import lookback_cutoff, upsert_recent
-from coldtrail.operators.lookup import lookup_join
 from coldtrail.operators.ranking import first_per_key, number_rows, total_before
+from coldtrail.operators.skew import lookup_join
 from tests.support import bag, frame, mapping, physical_plan
 
 
@@ -71,6 +71,17 @@ def test_rows_are_numbered_in_parallel(spark, no_coalescing):
     assert largest_partition_share(numbered) < 0.25
 
 
+def latest_events(rows, events):
+    return asof_join(rows, events, ["key"], row_id="id", row_time="at", event_id="id", event_time="at", into="event")
+
+
+def test_asof_join_splits_a_hot_key(spark, no_broadcast, no_coalescing):
+    rows = spark.range(12_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS at", "id")
+    joined = latest_events(rows, spark.range(0, 12_000, 1000).selectExpr("0L AS key", "id AS at", "id"))
+    assert mapping(joined, "id", "event.id") == {n: None if n % 2 else n - n % 1000 for n in range(12_000)}
+    assert largest_partition_share(joined) < 0.25
+
+
 def test_asof_join_takes_the_latest_event_and_the_smallest_tie(spark):
     rng = random.Random(3)
 
@@ -83,15 +94,7 @@ def test_asof_join_takes_the_latest_event_and_the_smallest_tie(spark):
         earlier = [e for e in events if None not in (key, time, e[1]) and e[0] == key and e[1] <= time]
         return min(earlier, key=lambda e: (-e[1], e[2]))[2] if earlier else None
 
-    joined = asof_join(
-        frame(spark, "key string, at int, id int", rows),
-        frame(spark, "key string, at int, id int", events),
-        ["key"],
-        row_time="at",
-        event_time="at",
-        tie_break="id",
-        into="event",
-    )
+    joined = latest_events(*(frame(spark, "key string, at int, id int", side) for side in (rows, events)))
     assert mapping(joined, "id", "event.id") == {number: match(key, time) for key, time, number in rows}
 
 

@@ -6,6 +6,7 @@ from hashlib import md5
 import pytest
 
 from coldtrail.plans import dimensions, staging
+from coldtrail.plans.queries import stg_sends
 from coldtrail.plans.star import RELATIONS, Star
 from coldtrail.quality.queries import rejected_raw_rows
 from coldtrail.reports.queries import funnel_stage_totals
@@ -113,6 +114,7 @@ def test_silent_weeks_are_zeros_and_an_undelivered_type_has_no_rate(star_of):
 def test_an_empty_archive_gives_empty_relations(spark, tmp_path):
     relations = Star.read(spark, write_archive(tmp_path), reused=["dim_lead", "fact_sends"]).relations()
     assert [name for name in RELATIONS if not relations[name].isEmpty()] == ["dim_date"]
+    assert stg_sends(spark, str(tmp_path)).isEmpty() and spark.catalog.tableExists("stg_sends")
 
 
 def test_the_calendar(spark):
