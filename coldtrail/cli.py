@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
@@ -10,15 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.catalog import QUERIES
+from coldtrail.errors import JobError, NotFound
 from coldtrail.jobs.build import BuildResult, build, landing_of, run_daily_build
 from coldtrail.jobs.export import EXPORTS, write_exports
-from coldtrail.jobs.rerun import RerunChangedData, check_rerun
+from coldtrail.jobs.rerun import check_rerun
 from coldtrail.jobs.steps import CORE_LAYERS, BuildOptions, Run
 from coldtrail.ml.scoring import rank_leads, uncontacted_leads
 from coldtrail.ml.training import train_and_log
 from coldtrail.ml.trees import TREES
 from coldtrail.plans.star import RELATIONS
 from coldtrail.quality.manifest import store_manifest, stored_relations
+from coldtrail.reports.stored import STORED_REPORTS, stored_report
 from coldtrail.session import get_session
 from coldtrail.sources.delivery import INPUT_FILES
 from coldtrail.storage.location import Location
@@ -43,7 +46,11 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    return args.command(get_session(), args) or 0
+    try:
+        return args.command(get_session(), args) or 0
+    except JobError as error:
+        print(f"coldtrail: {error}", file=sys.stderr)
+        return 1
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -57,48 +64,42 @@ def _build(spark: SparkSession, args: Namespace) -> int:
         lookup_dir=args.lookups,
         file_names={name: getattr(args, name) for name in INPUT_FILES},
     )
-    return _report(result, args)
+    return _summarize(result, args)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Build a warehouse from a day that has already landed, in it or in another."""
     landed = landing_of(Warehouse.open(spark, args.landed_in or args.warehouse)).read(args.day)
     warehouse, lookups = Warehouse.open(spark, args.warehouse), Location(spark, args.lookups)
-    return _report(build(Run(landed.files, lookups, warehouse, landed.run_time, _build_options(args))), args)
+    return _summarize(build(Run(landed.files, lookups, warehouse, landed.run_time, _build_options(args))), args)
 
 
-def _check_rerun(spark: SparkSession, args: Namespace) -> int:
+def _check_rerun(spark: SparkSession, args: Namespace) -> None:
     """Build again from the latest landed files, and fail if any relation changes."""
-    warehouse, lookups = Warehouse.open(spark, args.warehouse), Location(spark, args.lookups)
-    try:
-        _show(check_rerun(warehouse, lookups, _build_options(args)))
-    except RerunChangedData as error:
-        print(error)
-        return 1
-    return 0
+    _show(check_rerun(_existing_warehouse(spark, args), Location(spark, args.lookups), _build_options(args)))
 
 
 def _manifest(spark: SparkSession, args: Namespace) -> None:
     """Store and show the row count and the content hash of every relation."""
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     _show(store_manifest(warehouse, stored_relations(warehouse)))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the marts and the campaigns as ordered CSV, and print their folder."""
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     print(write_exports({name: warehouse.read(name) for name in EXPORTS}, Location(spark, args.output)).path)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Retrain and evaluate the reply model, and append the result to the warehouse's model_runs."""
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     _show(train_and_log(warehouse.read("mart_ml_training_set"), warehouse.root / "model_runs", args.trees))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Store the leads not yet mailed as ranked_leads, most promising first."""
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     leads = uncontacted_leads(warehouse.read("dim_lead"), warehouse.read("fact_sends"))
     ranked = rank_leads(leads, warehouse.read("mart_ml_training_set"), args.campaign, args.trees)
     _show(warehouse.replace("ranked_leads", ranked).orderBy("position"))
@@ -118,7 +119,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced tables and landings, which are safe to expire."""
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = _existing_warehouse(spark, args)
     landing = landing_of(warehouse)
     tables = [warehouse.root / name for name in warehouse.root.child_names()]
     for parent in tables + [landing.root / str(day) for day in landing.versions()]:
@@ -126,22 +127,35 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
             print(folder.path)
 
 
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report over the stored tables."""
+    _show(stored_report(_existing_warehouse(spark, args), args.name), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query over an archive, and show its first rows or write them all as Parquet."""
-    rows = QUERIES[args.name](spark, args.archive)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    """Run a query over an archive."""
+    _show(QUERIES[args.name](spark, args.archive), args.output)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = Warehouse.open(spark, args.warehouse)
+    if not warehouse.root.exists():
+        raise NotFound(f"there is no warehouse at {args.warehouse}")
+    return warehouse
 
 
-def _report(result: BuildResult, args: Namespace) -> int:
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _summarize(result: BuildResult, args: Namespace) -> int:
     for relation, outcome in result.outcomes.items():
         print(f"{outcome:8}{relation}")
+    for problem in result.problems:
+        print(problem)
     return int(args.gated and not result.succeeded)
 
 
@@ -207,9 +221,14 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream).add_argument("name", choices=_STREAMS)
     add("superseded", _superseded)
 
+    output_help = "a new folder for all rows as Parquet, instead of showing the first"
+    command = add("report", _report)
+    command.add_argument("name", choices=STORED_REPORTS, metavar="NAME", help=", ".join(STORED_REPORTS))
+    command.add_argument("--output", help=output_help)
+
     listing = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     command = add("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
     command.add_argument("--archive", required=True, help="the folder with the archive's tables")
-    command.add_argument("--output", help="a new folder to write the rows to")
+    command.add_argument("--output", help=output_help)
     return parser

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldtrail.errors import NotFound, OutOfOrder
 from coldtrail.functions.columns import union_all
 from coldtrail.jobs.build import landing_of
 from coldtrail.jobs.export import EXPORTS, read_back, write_exports
@@ -33,7 +34,7 @@ _HASHED_KEYS = {"dim_lead": "lead_key", "fact_sends": "send_id", "fact_replies":
 def _replay(spark: SparkSession, archive_dir: str, warehouse_dir: str | None) -> Replay:
     archive = Archive(spark, archive_dir)
     if not archive.runs:
-        raise LookupError(f"{archive_dir} holds no listings, so there is no run to build")
+        raise NotFound(f"{archive_dir} holds no listings, so there is no run to build")
     return Replay(archive, Warehouse.open(spark, warehouse_dir))
 
 
@@ -77,8 +78,9 @@ def build_from_landed_day(
     last_run_of = {run.date(): run for run in replay.archive.runs}
     day = day or sorted(last_run_of)[-2:][0]
     if day not in last_run_of:
-        raise LookupError(f"there was no run on {day}")
-    replay.build([last_run_of[day]])
+        raise NotFound(f"there was no run on {day}")
+    if not replay.build([last_run_of[day]]):
+        raise OutOfOrder(f"{warehouse_dir} has already been built from a day after {day}")
     return replay.warehouse.read("mart_reply_rate_by_message_type").select(F.lit(day).alias("load_date"), "*")
 
 

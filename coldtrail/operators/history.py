@@ -15,14 +15,11 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldtrail.errors import OutOfOrder
 from coldtrail.functions.columns import literal_rows
 from coldtrail.functions.dates import instant
 
 
-class OutOfOrderChange(ValueError):
-    """A load would change a history at or before a time that the history has already recorded."""
-
-
 def last_change(history: DataFrame | None) -> datetime | None:
     """When a version was last opened or closed; None if there is none."""
     return None if history is None else history.selectExpr("max(greatest(valid_from, valid_to))").first()[0]
@@ -33,7 +30,7 @@ def merge_load(
 ) -> DataFrame:
     """The history after ``load`` is applied at ``as_of``; applying a load again changes nothing.
 
-    Only open versions are shuffled. Raises ``OutOfOrderChange`` if something changes although ``as_of``
+    Only open versions are shuffled. Raises ``OutOfOrder`` if something changes although ``as_of``
     isn't later than the history, because versions would then overlap or share a start.
     """
     incoming = load.withColumns({"valid_from": instant(as_of), "valid_to": instant(None)})
@@ -49,7 +46,7 @@ def merge_load(
     newest = last_change(history)
     if newest is not None and as_of <= newest:
         if not pairs.where(differs).isEmpty():
-            raise OutOfOrderChange(f"a change at {as_of} is not later than the history, which reaches {newest}")
+            raise OutOfOrder(f"a change at {as_of} is not later than the history, which reaches {newest}")
         return history
 
     closed = F.col("old").withField("valid_to", instant(as_of))

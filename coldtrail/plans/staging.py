@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldtrail.errors import RejectedRows
 from coldtrail.functions.columns import union_all
 from coldtrail.functions.hashing import hash_key
 from coldtrail.functions.text import (
@@ -33,10 +34,6 @@ LENIENT_PARSERS = {
 STRICT_INPUTS = {"address_status": "stg_lead_status", "send_log": "stg_sends", "reply_log": "stg_replies"}
 
 
-class RejectedRows(ValueError):
-    """Staging rejected rows although the caller asked for none."""
-
-
 def stage_leads(listings: DataFrame) -> DataFrame:
     """One typed, cleaned lead row per scraped listing."""
     converted = listings.withColumns(

@@ -42,12 +42,12 @@ def absences(history: DataFrame, fact_sends: DataFrame) -> DataFrame:
         "valid_to AS removed_at",
         "lead(valid_from) OVER (PARTITION BY slug ORDER BY valid_from) AS returned_at",
     ).where("removed_at IS DISTINCT FROM returned_at")
-    per_day = fact_sends.groupBy("slug", F.expr("CAST(sent_on AS timestamp_ntz) AS midnight")).count()
-    absent = "midnight >= removed_at AND (returned_at IS NULL OR midnight < returned_at)"
+    per_day = fact_sends.groupBy(*named(mailed_slug="slug", midnight="CAST(sent_on AS timestamp_ntz)")).count()
+    absent = "mailed_slug = slug AND midnight >= removed_at AND (returned_at IS NULL OR midnight < returned_at)"
     return (
-        spells.join(per_day, "slug", "left")
+        spells.join(per_day, F.expr(absent), "left")
         .groupBy("slug", "removed_at", "returned_at")
-        .agg(*named(sends_while_absent=f"sum(if({absent}, count, 0))"))
+        .agg(*named(sends_while_absent="coalesce(sum(count), 0)"))
     )
 
 

@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from coldtrail.errors import NotFound
 from coldtrail.functions.dates import instant
 from coldtrail.sources import schemas
 from coldtrail.sources.formats import read_file
@@ -31,6 +32,9 @@ class Delivery:
     @classmethod
     def read(cls, folder: Location, loaded_at: datetime, file_names: Mapping[str, str] = INPUT_FILES) -> Self:
         """The files in an input folder, as one load."""
+        missing = [name for name in file_names.values() if not (folder / name).exists()]
+        if missing:
+            raise NotFound(f"{folder.path} lacks {', '.join(missing)}")
         return cls(read_inputs(folder, file_names), dict.fromkeys(schemas.LANDED, loaded_at))
 
     def load(self, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coldtrail.errors import NotFound
 from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import folder_or_scratch
 from coldtrail.storage.versions import Version, add_version, current_version
@@ -36,7 +37,7 @@ class Warehouse:
         """The current rows of a table that must exist."""
         rows = self.find(name)
         if rows is None:
-            raise LookupError(f"{self.root.path} has no table {name}")
+            raise NotFound(f"{self.root.path} has no table {name}")
         return rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from coldtrail.errors import OutOfOrder
 from coldtrail.sources import schemas
 from coldtrail.storage.appendonly import AppendOnlyTable
 from coldtrail.storage.location import Location, folder_stamp
@@ -26,7 +27,7 @@ class Inbox:
         if part in delivered:
             return
         if delivered and part < delivered[-1]:
-            raise ValueError(f"{name} already has a load later than {loaded_at}")
+            raise OutOfOrder(f"{name} already has a load later than {loaded_at}")
         table.append_once(part, rows)
 
     def stream(self, name: str) -> DataFrame:

@@ -87,7 +87,8 @@ class SqlTwin:
 
     def pin(self, name: str, sql: str) -> None:
         """Let ``name`` stand for the rows of ``sql`` from now on, in the other definitions too."""
-        self.query(sql).create(name)
+        self.query(sql).create(f"pinned_{name}")
+        self._connection.table(f"pinned_{name}").create_view(name)
         self._pinned.add(name)
 
     def row_counts(self) -> dict[str, int]:

@@ -25,7 +25,15 @@ def run(command_line):
 def test_a_gated_build_with_a_failure_exits_with_an_error(spark, tmp_path, capsys):
     Inputs(sends=SENDS * 2, listings=[listing("alpha")] * 2).write(tmp_path / "in")
     assert run(f"build --input {tmp_path}/in --warehouse {tmp_path}/wh --gated") == 1
-    assert "failed  stg_sends" in capsys.readouterr().out
+    assert {"failed  stg_sends", "stg_sends: unique send_id (6)"} <= set(capsys.readouterr().out.splitlines())
+
+
+@pytest.mark.parametrize(
+    ("command", "message"), [("manifest", "there is no warehouse"), ("build --input nowhere", "lacks listings.json")]
+)
+def test_a_mistyped_folder_is_reported_and_nothing_is_created(spark, tmp_path, capsys, command, message):
+    assert run(f"{command} --warehouse {tmp_path}/wh") == 1
+    assert message in capsys.readouterr().err and not (tmp_path / "wh").exists()
 
 
 def test_rebuild_fills_a_new_warehouse_from_a_landed_day(spark, home, tmp_path):

@@ -3,7 +3,8 @@ from datetime import datetime
 
 import pytest
 
-from coldtrail.operators.history import OutOfOrderChange, history_from_loads, merge_load
+from coldtrail.errors import OutOfOrder
+from coldtrail.operators.history import history_from_loads, merge_load
 from coldtrail.storage.scratch import materialize
 from tests.support import bag, frame, physical_plan
 
@@ -60,5 +61,5 @@ def test_an_untracked_change_does_nothing_at_any_time(spark, time):
 @pytest.mark.parametrize("time", TIMES[:2])
 def test_a_change_that_is_not_later_than_the_history_is_refused(spark, rows, time):
     history = merged(spark, None, [(1, "A", "")], TIMES[1])
-    with pytest.raises(OutOfOrderChange):
+    with pytest.raises(OutOfOrder):
         merged(spark, history, rows, time)

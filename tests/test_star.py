@@ -5,7 +5,8 @@ from hashlib import md5
 
 import pytest
 
-from coldtrail.plans import dimensions, staging
+from coldtrail.errors import RejectedRows
+from coldtrail.plans import dimensions
 from coldtrail.plans.queries import stg_sends
 from coldtrail.plans.star import RELATIONS, Star
 from coldtrail.quality.queries import rejected_raw_rows
@@ -66,7 +67,7 @@ def test_log_lines_are_parsed_literally(spark, star_of, tmp_path):
             (None, "pitch", None, False, None),
         ]
     )
-    with pytest.raises(staging.RejectedRows, match="1 rejected, such as ' # indented'"):
+    with pytest.raises(RejectedRows, match="1 rejected, such as ' # indented'"):
         rejected_raw_rows(spark, str(tmp_path), strict=True)
 
 
