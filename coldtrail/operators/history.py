@@ -61,7 +61,7 @@ def compare_loads(
     """Compare each row of ``loads`` with the same key in the neighbouring loads.
 
     ``loads`` has one row per ``loaded_at`` and key, so a key's window is no longer than ``load_times``, the
-    ascending list of all loads. Adds these columns:
+    ascending list of all loads. Only that list is broadcast. Adds these columns:
 
     - ``change``: ``new``, ``returned``, ``changed`` or ``unchanged``, relative to the load before
     - ``next_load_at``: the time of the following load, null in the newest

@@ -51,11 +51,7 @@ def fact_sends(
     An email older than the lead's history takes the first version, and one after a removal the last.
     An email of an unknown type, or to an address without a lead, is dropped.
     """
-    emails = first_per_key(
-        stg_sends.where("message_type IS NOT NULL AND address IS NOT NULL"),
-        ["send_id"],
-        ["bounced DESC", "message_id NULLS LAST"],
-    )
+    emails = first_per_key(stg_sends, ["send_id"], ["bounced DESC", "message_id NULLS LAST"])
     typed = lookup_join(emails, message_types, ["message_type"], "inner", spread_by="send_id")
     versions = with_reign(dim_lead.select("slug", "valid_from", "lead_key"), "slug", "valid_from")
     mailboxes = lookup_join(
@@ -102,7 +98,7 @@ def with_first_touch(
 
 def identified_replies(stg_replies: DataFrame) -> DataFrame:
     """The inbound messages that are complete enough to have an id, flagged if a person wrote them."""
-    return stg_replies.where("kind IS NOT NULL AND address IS NOT NULL").selectExpr(
+    return stg_replies.where("reply_id IS NOT NULL").selectExpr(
         "reply_id", "received_on", "kind", "address", f"kind = '{HUMAN_KIND}' AS is_human_reply"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldtrail.errors import RejectedRows
-from coldtrail.functions.columns import union_all
+from coldtrail.functions.columns import named, union_all
 from coldtrail.functions.hashing import hash_key
 from coldtrail.functions.text import (
     empty_to_null,
@@ -130,12 +130,9 @@ def refuse_rejected(rejected: DataFrame) -> None:
         )
 
 
-def _line_date() -> Column:
-    return parse_iso_date(first_field(F.trim("line"), " "))
-
-
 def _has_bad_date() -> Column:
-    return F.expr("trim(line) <> '' AND NOT startswith(line, '#')") & F.isnull(_line_date())
+    is_data = F.expr("trim(line) <> '' AND NOT startswith(line, '#')")
+    return is_data & F.isnull(parse_iso_date(first_field(F.trim("line"), " ")))
 
 
 def _has_bad_priority() -> Column:
@@ -144,8 +141,11 @@ def _has_bad_priority() -> Column:
 
 def _log_entries(log: DataFrame) -> DataFrame:
     """The lines that begin with a date, split at single spaces. Blank lines and comments never do."""
-    split = log.select("loaded_at", _line_date().alias("day"), F.expr("split(trim(line), ' ', 5) AS tokens"))
-    entries = split.where("day IS NOT NULL").selectExpr(
-        "*", "get(tokens, 1) AS label", "lower(get(tokens, 2)) AS address", "get(tokens, 3) AS remark"
+    split = log.selectExpr("loaded_at", "split(trim(line), ' ', 5) AS tokens")
+    fields = F.struct(
+        parse_iso_date(F.get("tokens", 0)).alias("day"),
+        *named(day_text="tokens[0]", label="get(tokens, 1)", address="lower(get(tokens, 2))", remark="get(tokens, 3)"),
     )
-    return entries.withColumn("id", hash_key(F.get("tokens", 0), "label", "address"))
+    # Spark pushes a filter below a projection by repeating its expressions. A generator parses each line once.
+    entries = split.select("loaded_at", F.inline(F.array(fields))).where("day IS NOT NULL")
+    return entries.withColumn("id", hash_key("day_text", "label", "address"))

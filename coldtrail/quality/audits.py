@@ -37,7 +37,7 @@ def lenient_cast_losses(listings: DataFrame) -> DataFrame:
 
 def reply_log_edits(stg_replies: DataFrame, load_times: Sequence[datetime]) -> DataFrame:
     """The replies that each copy of the log entered or withdrew, compared with the copy before it."""
-    copies = stg_replies.where("kind IS NOT NULL AND address IS NOT NULL").distinct()
+    copies = stg_replies.where("reply_id IS NOT NULL").distinct()
     edits = compare_loads(copies, "reply_id", [], load_times).selectExpr(
         "*",
         """stack(2, 'entered', if(change = 'unchanged', NULL, loaded_at),
@@ -194,7 +194,7 @@ def reply_lookback_audit(
     runs = literal_rows(
         stg_replies.sparkSession, log_of_run.items(), run="timestamp_ntz", loaded_at="timestamp_ntz"
     )
-    replies = stg_replies.where("kind IS NOT NULL AND address IS NOT NULL")
+    replies = stg_replies.where("reply_id IS NOT NULL")
     newest = replies.groupBy("loaded_at").agg(*named(newest="max(received_on)"))
     earlier_runs = "OVER (ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     cutoffs = runs.join(newest, "loaded_at", "left").selectExpr(
@@ -228,7 +228,7 @@ def reply_lateness(stg_replies: DataFrame) -> DataFrame:
 
     A reply needs the days from its date to the newest date in the copies before the first that held it.
     """
-    replies = stg_replies.where("kind IS NOT NULL AND address IS NOT NULL")
+    replies = stg_replies.where("reply_id IS NOT NULL")
     entries = replies.groupBy("reply_id", "received_on").agg(*named(entered_at="min(loaded_at)"))
     # From here on there is one row per load and date.
     per_day = entries.groupBy("entered_at", "received_on").agg(*named(replies="count(*)"))

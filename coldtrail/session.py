@@ -1,4 +1,4 @@
-"""A session for the command line. The library itself works with any session and changes no setting."""
+"""A session for the command line. The library gives the same results in any other."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     ),
     # A build has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Both spare the planner work that only an interactive user would look at.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -24,7 +24,8 @@ def feed_lead_changes(inbox: Inbox, folder: Location) -> DataFrame:
     """Append what each new lead list changed to the stored feed, and return the whole feed.
 
     A removal shows only as a row that is missing from a whole load, so the state is a table that each load
-    is compared with. A load's status file must be delivered before its listings.
+    is compared with. A load's status file must be delivered before its listings. A load without any rows
+    never reaches the job, and so removes nothing.
     """
     states = AppendOnlyTable(folder / "lead_state", _STATE_SCHEMA)
     feed = AppendOnlyTable(folder / "lead_changes", FEED_SCHEMA)

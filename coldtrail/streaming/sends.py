@@ -21,7 +21,7 @@ def count_weekly_sends(inbox: Inbox, folder: Location, message_types: DataFrame)
     per email, so a bounce that is logged weeks later adds to the bounces and nothing has to be taken back.
     """
     increments = AppendOnlyTable(folder / "increments", _INCREMENTS_SCHEMA)
-    sends = stage_sends(inbox.stream("send_log")).where("message_type IS NOT NULL AND address IS NOT NULL")
+    sends = stage_sends(inbox.stream("send_log")).where("send_id IS NOT NULL")
     events = sends.withColumn("week_start", week_start("sent_on")).selectExpr(
         "send_id",
         "week_start",

@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.driver.memory": "4g",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

@@ -38,6 +38,11 @@ def test_a_salted_inner_join_keeps_every_match(spark, no_broadcast):
     assert bag(joined) == bag(rows.join(lookup, ["a", "b"]))
 
 
+def test_keys_of_different_types_are_not_salted(spark, no_broadcast):
+    with pytest.raises(TypeError, match="same types"):
+        lookup_join(spark.range(9), spark.range(9).selectExpr("int(id) AS id"), ["id"], "left", spread_by="id")
+
+
 def test_a_lookup_is_broadcast_only_if_its_source_is_small(spark):
     rows = spark.range(10).selectExpr("id", "id AS key")
 
