@@ -16,10 +16,12 @@ from coldtrail.jobs.build import BuildResult, build, landing_of, run_daily_build
 from coldtrail.jobs.export import EXPORTS, write_exports
 from coldtrail.jobs.rerun import check_rerun
 from coldtrail.jobs.steps import CORE_LAYERS, BuildOptions, Run
-from coldtrail.ml.scoring import rank_leads, uncontacted_leads
+from coldtrail.ml.model import ReplyModel
+from coldtrail.ml.scoring import commonest_campaign, rank_leads, uncontacted_leads
 from coldtrail.ml.training import train_and_log
 from coldtrail.ml.trees import TREES
 from coldtrail.plans.star import RELATIONS
+from coldtrail.quality.checks import run_checks
 from coldtrail.quality.manifest import store_manifest, stored_relations
 from coldtrail.reports.stored import STORED_REPORTS, stored_report
 from coldtrail.session import get_session
@@ -74,6 +76,15 @@ def _rebuild(spark: SparkSession, args: Namespace) -> int:
     return _summarize(build(Run(landed.files, lookups, warehouse, landed.run_time, _build_options(args))), args)
 
 
+def _check(spark: SparkSession, args: Namespace) -> int:
+    """Run all data checks on the stored tables, show those that fail, and exit 1 if any does."""
+    warehouse = _existing_warehouse(spark, args)
+    report = warehouse.replace("quality_report", run_checks({name: warehouse.read(name) for name in RELATIONS}))
+    failed = report.where("NOT passed")
+    _show(failed.orderBy("relation", "check_name", "column_name"))
+    return int(not failed.isEmpty())
+
+
 def _check_rerun(spark: SparkSession, args: Namespace) -> None:
     """Build again from the latest landed files, and fail if any relation changes."""
     _show(check_rerun(_existing_warehouse(spark, args), Location(spark, args.lookups), _build_options(args)))
@@ -92,16 +103,17 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Retrain and evaluate the reply model, and append the result to the warehouse's model_runs."""
+    """Retrain, save and evaluate the reply model, and append the result to the warehouse's model_runs."""
     warehouse = _existing_warehouse(spark, args)
-    _show(train_and_log(warehouse.read("mart_ml_training_set"), warehouse.root / "model_runs", args.trees))
+    _show(train_and_log(warehouse.read("mart_ml_training_set"), warehouse, args.trees))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Store the leads not yet mailed as ranked_leads, most promising first."""
+    """Rank the leads not yet mailed with the saved model, and store them as ranked_leads."""
     warehouse = _existing_warehouse(spark, args)
     leads = uncontacted_leads(warehouse.read("dim_lead"), warehouse.read("fact_sends"))
-    ranked = rank_leads(leads, warehouse.read("mart_ml_training_set"), args.campaign, args.trees)
+    campaign_id = args.campaign or commonest_campaign(warehouse.read("mart_ml_training_set"))
+    ranked = rank_leads(leads, ReplyModel.load(warehouse), campaign_id)
     _show(warehouse.replace("ranked_leads", ranked).orderBy("position"))
 
 
@@ -210,14 +222,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--lookups", required=True, help="the folder with the two lookups")
     _add_build_options(command)
 
+    add("check", _check)
     add("manifest", _manifest)
     add("export", _export).add_argument("--output", required=True, help="the folder for the exports")
     add("train", _train).add_argument("--trees", type=int, default=TREES)
-
-    command = add("score", _score)
-    command.add_argument("--campaign", help="the campaign to score for (the commonest so far)")
-    command.add_argument("--trees", type=int, default=TREES)
-
+    add("score", _score).add_argument("--campaign", help="the campaign to score for (the commonest so far)")
     add("stream", _stream).add_argument("name", choices=_STREAMS)
     add("superseded", _superseded)
 

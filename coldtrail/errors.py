@@ -2,7 +2,7 @@
 
 
 class JobError(Exception):
-    """A job can't go on with the inputs or the stored state that it was given."""
+    """A job can't go on with the settings, inputs or stored state that it was given."""
 
 
 class NotFound(JobError, LookupError):

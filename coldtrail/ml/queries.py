@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.ml import evaluation, features
-from coldtrail.ml.scoring import rank_leads, uncontacted_leads
-from coldtrail.ml.training import TrainingData, held_out_scores, in_sample_scores, pooled_auc, train_and_log
+from coldtrail.ml.scoring import commonest_campaign, rank_leads, uncontacted_leads
+from coldtrail.ml.training import TrainingData, fit_model, held_out_scores, in_sample_scores, pooled_auc, train_and_log
 from coldtrail.ml.trees import TREES
 from coldtrail.plans.star import Star
-from coldtrail.storage.scratch import folder_or_scratch
 from coldtrail.storage.warehouse import Warehouse
 
 
@@ -52,7 +51,8 @@ def training_readiness(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def fit_reply_model(spark: SparkSession, archive_dir: str, trees: int = TREES) -> DataFrame:
     """Each contacted lead's reply probability, from a model fitted on all of them."""
-    return in_sample_scores(TrainingData.prepare(_training_set(spark, archive_dir)), trees)
+    data = TrainingData.prepare(_training_set(spark, archive_dir))
+    return in_sample_scores(data, fit_model(data, trees))
 
 
 def cross_validate_reply_model(spark: SparkSession, archive_dir: str, trees: int = TREES) -> DataFrame:
@@ -62,17 +62,18 @@ def cross_validate_reply_model(spark: SparkSession, archive_dir: str, trees: int
 
 
 def train_reply_model(
-    spark: SparkSession, archive_dir: str, run_log_dir: str | None = None, trees: int = TREES
+    spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
-    """Retrain and evaluate the model, and append the run's record to a log of JSON lines."""
-    run_log = folder_or_scratch(spark, run_log_dir, "model-runs")
-    return train_and_log(_training_set(spark, archive_dir), run_log, trees)
+    """Retrain, save and evaluate the model, and append the run's record to a log of JSON lines."""
+    return train_and_log(_training_set(spark, archive_dir), Warehouse.open(spark, warehouse_dir), trees)
 
 
 def score_uncontacted_leads(
     spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None, trees: int = TREES
 ) -> DataFrame:
-    """Store the leads not yet mailed, ranked by their predicted chance of a human reply."""
+    """Store the leads not yet mailed, ranked by their chance of a human reply to the commonest campaign."""
     star = _star(spark, archive_dir)
-    ranked = rank_leads(uncontacted_leads(star.dim_lead, star.fact_sends), star.mart_ml_training_set, trees=trees)
+    training = star.mart_ml_training_set
+    model = fit_model(TrainingData.prepare(training), trees)
+    ranked = rank_leads(uncontacted_leads(star.dim_lead, star.fact_sends), model, commonest_campaign(training))
     return Warehouse.open(spark, warehouse_dir).replace("ranked_leads", ranked)

@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.ml.features import encode
-from coldtrail.ml.training import TrainingData
-from coldtrail.ml.trees import TREES, fit_trees, with_score
+from coldtrail.ml.model import ReplyModel
 from coldtrail.operators.ranking import number_rows
 from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.marts import lead_features
@@ -27,15 +25,13 @@ def commonest_campaign(training: DataFrame) -> str | None:
     return top.campaign_id if top else None
 
 
-def rank_leads(leads: DataFrame, training: DataFrame, campaign_id: str | None = None, trees: int = TREES) -> DataFrame:
-    """Fit on ``training``, and number lead versions by their score for a campaign, by default the commonest."""
-    data = TrainingData.prepare(training)
-    planned = F.lit(campaign_id or commonest_campaign(training)).cast("string").alias("campaign_id")
-    if data.rows:
-        candidates = leads.select("slug", "contact_email", planned, *lead_features("contact_email"))
-        encoded = encode(materialize(candidates), data.codes, keep=["contact_email"])
-        scored = with_score(fit_trees(data.matrix, trees), encoded)
-    else:
+def rank_leads(leads: DataFrame, model: ReplyModel | None, campaign_id: str | None) -> DataFrame:
+    """Number lead versions by their score for a planned campaign, best first. No model gives no rows."""
+    planned = F.lit(campaign_id).cast("string").alias("campaign_id")
+    if model is None:
         scored = leads.where("false").selectExpr("*", "double(NULL) AS score")
+    else:
+        candidates = leads.select("slug", "contact_email", planned, *lead_features("contact_email"))
+        scored = model.score(materialize(candidates), keep=["contact_email"])
     scores = materialize(scored.select("slug", "contact_email", planned, "score"))
     return number_rows(scores, "position", [F.desc("score"), "slug"], start=1)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from coldtrail.concurrency import map_concurrently
 from coldtrail.functions.columns import literal_rows, union_all
 from coldtrail.ml.evaluation import FOLDS, MIN_CLASS_ROWS, roc_auc, stratified_folds
 from coldtrail.ml.features import FEATURES, category_codes, feature_matrix
+from coldtrail.ml.model import ReplyModel
 from coldtrail.ml.trees import TREES, fit_trees, with_score
-from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import materialize
+from coldtrail.storage.warehouse import Warehouse
 
+RUN_LOG = "model_runs"
 RUN_LOG_COLUMNS = {
     "ran_at": "string",
     "rows": "bigint",
@@ -53,11 +56,16 @@ class TrainingData:
         return min(self.positives, self.negatives) >= MIN_CLASS_ROWS
 
 
-def in_sample_scores(data: TrainingData, trees: int = TREES) -> DataFrame:
-    """Every lead's score from a model that was fitted on all of them."""
-    if not data.rows:
+def fit_model(data: TrainingData, trees: int = TREES) -> ReplyModel | None:
+    """The model fitted on all leads; None if there are none."""
+    return ReplyModel(fit_trees(data.matrix, trees), data.codes) if data.rows else None
+
+
+def in_sample_scores(data: TrainingData, model: ReplyModel | None) -> DataFrame:
+    """Every lead's score from the model that was fitted on all of them."""
+    if model is None:
         return data.matrix.selectExpr("slug", "label", _NO_SCORE)
-    return with_score(fit_trees(data.matrix, trees), data.matrix).select("slug", "label", "score")
+    return with_score(model.trees, data.matrix).select("slug", "label", "score")
 
 
 def held_out_scores(data: TrainingData, trees: int = TREES) -> DataFrame:
@@ -78,13 +86,19 @@ def pooled_auc(scores: DataFrame) -> float | None:
     return roc_auc(scores).first().auc
 
 
-def train_and_log(training: DataFrame, run_log: Location, trees: int = TREES) -> DataFrame:
-    """Measure the model in sample and held out, append one JSON record to ``run_log``, and return it."""
-    spark = training.sparkSession
+def train_and_log(training: DataFrame, warehouse: Warehouse, trees: int = TREES) -> DataFrame:
+    """Fit and save the model, append one JSON record of its quality to the ``RUN_LOG``, and return that."""
+    spark = warehouse.spark
     data = TrainingData.prepare(training)
-    auc, in_sample_auc = map_concurrently(
-        spark, lambda scores: pooled_auc(scores(data, trees)), [held_out_scores, in_sample_scores]
-    )
+
+    def fit_on_all() -> DataFrame:
+        model = fit_model(data, trees)
+        if model:
+            model.save(warehouse)
+        return in_sample_scores(data, model)
+
+    scorings = [partial(held_out_scores, data, trees), fit_on_all]
+    auc, in_sample_auc = map_concurrently(spark, lambda scoring: pooled_auc(scoring()), scorings)
     if data.can_cross_validate:
         note = "five-fold stratified cross-validation, with one AUC over the scores of all 5 folds"
     else:
@@ -96,5 +110,5 @@ def train_and_log(training: DataFrame, run_log: Location, trees: int = TREES) ->
     record = literal_rows(
         spark, [(ran_at, data.rows, data.positives, FEATURES, auc, in_sample_auc, note)], **RUN_LOG_COLUMNS
     )
-    record.write.json(run_log.path, mode="append", ignoreNullFields=False)
+    record.write.json((warehouse.root / RUN_LOG).path, mode="append", ignoreNullFields=False)
     return record

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldtrail.errors import JobError
 from coldtrail.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,7 +16,7 @@ def _shared_root(spark: SparkSession) -> str:
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        raise JobError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
 

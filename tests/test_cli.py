@@ -46,9 +46,9 @@ def test_rebuild_fills_a_new_warehouse_from_a_landed_day(spark, home, tmp_path):
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
+        ("check", "failures"),
         ("manifest", "mart_weekly_funnel"),
-        ("train --trees 2", "not cross-validated"),
-        ("score --trees 2 --campaign research", "|demo-zeta|zeta@example.com|research"),
+        ("report campaign_performance", "Second pitch"),
         ("stream replies", "auto-ack"),
         ("stream alerts", "demo-delta"),
         ("stream weekly-sends", "pitch-b"),
@@ -60,6 +60,14 @@ def test_commands_on_a_stored_warehouse(home, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_scoring_needs_a_trained_model(home, capsys):
+    assert run(f"score --warehouse {home}/wh") == 1
+    assert run(f"train --trees 2 --warehouse {home}/wh") == 0
+    assert "not cross-validated" in capsys.readouterr().out
+    assert run(f"score --campaign research --warehouse {home}/wh") == 0
+    assert "|demo-zeta|zeta@example.com|research" in capsys.readouterr().out
+
+
 def test_export_writes_four_folders(home, tmp_path, capsys):
     assert run(f"export --warehouse {home}/wh --output {tmp_path}") == 0
     assert len(list(Path(capsys.readouterr().out.strip()).glob("*.csv/part-*"))) == 4

@@ -9,8 +9,10 @@ import pytest
 from coldtrail.ml import queries
 from coldtrail.ml.evaluation import feature_aucs, roc_auc, stratified_folds
 from coldtrail.ml.features import FEATURES, category_codes, encode
-from coldtrail.ml.training import TrainingData, held_out_scores, in_sample_scores
+from coldtrail.ml.model import ReplyModel
+from coldtrail.ml.training import RUN_LOG, TrainingData, fit_model, held_out_scores, in_sample_scores
 from coldtrail.plans.queries import mart_ml_training_set
+from coldtrail.storage.warehouse import Warehouse
 from tests.scenario import FIRST_RUN, Inputs, archived
 from tests.support import bag, frame, mapping, write_archive
 
@@ -83,14 +85,25 @@ def test_a_value_unseen_in_training_is_missing(spark):
 
 def test_the_model_can_learn_from_a_missing_value_and_ignores_row_order(spark):
     leads = made_up_leads(spark, 12_000, "id % 4 = 0")
-    scores = in_sample_scores(TrainingData.prepare(leads), FEW_TREES)
+    data, shuffled = TrainingData.prepare(leads), TrainingData.prepare(leads.repartition(3))
+    scores = in_sample_scores(data, fit_model(data, FEW_TREES))
     assert roc_auc(scores).first().auc == 1
-    assert bag(in_sample_scores(TrainingData.prepare(leads.repartition(3)), FEW_TREES)) == bag(scores)
+    assert bag(in_sample_scores(shuffled, fit_model(shuffled, FEW_TREES))) == bag(scores)
+
+
+def test_a_saved_model_scores_a_few_leads_as_it_did_among_all(spark, folder):
+    leads = made_up_leads(spark, 200, "md5(string(id)) < '8'")
+    data = TrainingData.prepare(leads)
+    model = fit_model(data, FEW_TREES)
+    model.save(Warehouse(folder))
+    few = "slug LIKE '%7'"
+    rescored = ReplyModel.load(Warehouse(folder)).score(leads.where(few))
+    assert bag(rescored) == bag(in_sample_scores(data, model).where(few).drop("label"))
 
 
 def test_held_out_scores_cannot_learn_random_labels(spark):
     data = TrainingData.prepare(made_up_leads(spark, 300, "hash(id, 4) > 0"))
-    assert brute_force_auc(in_sample_scores(data, trees=10).collect()) > 0.7
+    assert brute_force_auc(in_sample_scores(data, fit_model(data, trees=10)).collect()) > 0.7
     assert brute_force_auc(held_out_scores(data, trees=10).collect()) < 0.6
 
 
@@ -114,10 +127,10 @@ def test_the_run_record_holds_the_aucs_of_the_returned_scores(spark, odd_archive
 
 
 def test_too_few_replies_are_logged_with_a_null_auc(spark, tmp_path):
-    log = tmp_path / "log"
+    log = tmp_path / "warehouse" / RUN_LOG
     for inputs in (Inputs(), Inputs(sends=[])):
         archive = write_archive(tmp_path / f"archive{len(inputs.sends)}", **archived({FIRST_RUN: inputs}))
-        queries.train_reply_model(spark, archive, str(log), trees=FEW_TREES)
+        queries.train_reply_model(spark, archive, str(log.parent), trees=FEW_TREES)
     records = sorted((json.loads(part.read_text()) for part in log.glob("part-*")), key=lambda r: r["rows"])
     assert [(r["rows"], r["positives"], r["auc"]) for r in records] == [(0, 0, None), (5, 1, None)]
     assert records[0]["in_sample_auc"] is None and records[1]["in_sample_auc"] >= 0.5

@@ -3,6 +3,8 @@ import threading
 import pytest
 
 from coldtrail.concurrency import map_concurrently
+from coldtrail.errors import JobError
+from coldtrail.storage import scratch
 from coldtrail.storage.appendonly import AppendOnlyTable
 from coldtrail.storage.scratch import materialize
 from coldtrail.storage.versions import superseded_versions
@@ -55,6 +57,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert materialize(spark.range(3)).count() == 3
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(JobError, match="all executors"):
+        materialize(spark.range(3))
+
+
 def test_concurrent_actions_overlap_and_keep_their_order_and_job_group(spark):
     all_started = threading.Barrier(3, timeout=30)
 
