@@ -52,6 +52,7 @@ class Breeder:
         broken = self._pick(room, _MOST_DISSOLVED_BINS)
         broken[parent[injected]] = True
         child = np.where(injected, len(room) + donor, np.where(broken[parent], _UNPLACED, parent))
+        self._exchange(child)
         return self._best_fit(child, disorder=self.random.uniform(0, 0.2))
 
     def cost(self, packing: np.ndarray) -> tuple[int, int]:
@@ -83,6 +84,19 @@ class Breeder:
             picked[np.searchsorted(bounds, draws, "right")] = True
         return picked
 
+    def _exchange(self, partial: np.ndarray) -> None:
+        """Let unplaced items take the places of shorter ones, which fills bins and leaves items that fit more easily."""
+        room = np.append(self.capacity - self._loads(partial), 0)[partial]
+        hosts = self.random.permutation(np.flatnonzero(room))
+        hosts = hosts[np.unique(partial[hosts], return_index=True)[1]]
+        hosts = hosts[np.argsort(self.lengths[hosts] + room[hosts], kind="stable")]
+        spaces, hosts = (self.lengths[hosts] + room[hosts]).tolist(), hosts.tolist()
+        for item in np.flatnonzero(partial == _UNPLACED).tolist():
+            at = bisect_left(spaces, self.lengths[item])
+            if at < len(hosts) and self.lengths[hosts[at]] < self.lengths[item]:
+                partial[item], partial[hosts[at]] = partial[hosts[at]], _UNPLACED
+                del spaces[at], hosts[at]
+
     def _best_fit(self, partial: np.ndarray, disorder: float) -> np.ndarray:
         """Put each unplaced item, roughly the longest first, into the fullest bin that takes it, or into a new one."""
         placed, items = partial != _UNPLACED, np.flatnonzero(partial == _UNPLACED)

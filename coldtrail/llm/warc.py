@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -153,7 +154,8 @@ def _loaded(file: pa.RecordBatch) -> BinaryIO:
 
 
 def _streamed(file: pa.RecordBatch) -> BinaryIO:
-    file_system, path = FileSystem.from_uri(file["path"][0].as_py().replace("s3a://", "s3://", 1))
+    uri = quote(file["path"][0].as_py().replace("s3a://", "s3://", 1), safe=":/@")
+    file_system, path = FileSystem.from_uri(uri)
     return file_system.open_input_file(path)
 
 
