@@ -132,6 +132,11 @@ def fact_replies(stg_replies: DataFrame, fact_sends: DataFrame) -> DataFrame:
     return attribute_replies(distinct_replies(stg_replies), fact_sends)
 
 
+def at_addresses(rows: DataFrame, replies: DataFrame) -> DataFrame:
+    """The sends or mailboxes that ``replies`` can be credited to: those with one of their addresses."""
+    return rows.join(replies.select("address").distinct(), "address", "left_semi")
+
+
 def refresh_replies(
     stored: DataFrame | None, stg_replies: DataFrame, fact_sends: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

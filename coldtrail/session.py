@@ -1,4 +1,7 @@
-"""A session for the command line. The library gives the same results in any other."""
+"""Session settings. The library gives the same results without any of them."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -6,10 +9,6 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.app.name": "coldtrail",
     "spark.ui.enabled": "false",
-    # The streams remember every id that they have seen, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A build has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Both spare the planner work that only an interactive user would look at.
@@ -30,3 +29,16 @@ def get_session() -> SparkSession:
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting within a block, unless the caller has chosen a value of their own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -6,8 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.functions.dates import instant
+from coldtrail.session import default_setting
 from coldtrail.storage.location import Location
+from coldtrail.streaming.inbox import Inbox
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -25,30 +29,28 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def for_each_batch(stream: DataFrame, folder: Location, handle: Callable[[DataFrame, str], None]) -> None:
     """Call ``handle(rows, batch_name)`` for what is new since the checkpoint in ``folder``, then stop.
 
-    After a failure the same rows come again under the same name.
+    After a failure the same rows come again under the same name. A stream may remember every id that it has seen,
+    so its state is kept in RocksDB and not on the heap, unless the session names another store.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, number: handle(rows, f"batch-{number:010d}"))
         .option("checkpointLocation", (folder / "checkpoint").path)
         .trigger(availableNow=True)
-        .start()
     )
+    with default_setting(stream.sparkSession, STATE_STORE_SETTING, _ROCKSDB):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def for_each_load(stream: DataFrame, folder: Location, handle: Callable[[DataFrame, datetime], None]) -> None:
-    """Call ``handle(rows, loaded_at)`` for each new load, oldest first, even if several have piled up."""
+def for_each_load(inbox: Inbox, name: str, folder: Location, handle: Callable[[DataFrame, datetime], None]) -> None:
+    """Call ``handle(rows, loaded_at)`` for each new load of an input, oldest first, even if several have piled up."""
 
     def split(rows: DataFrame, _batch_name: str) -> None:
-        rows.persist()
-        try:
-            for loaded_at in sorted(row.loaded_at for row in rows.select("loaded_at").distinct().collect()):
-                handle(rows.where(F.col("loaded_at") == instant(loaded_at)), loaded_at)
-        finally:
-            rows.unpersist()
-
-    for_each_batch(stream, folder, split)
+        for loaded_at in sorted(row.loaded_at for row in rows.distinct().collect()):
+            handle(inbox.load(name, loaded_at), loaded_at)
+
+    for_each_batch(inbox.stream(name).select("loaded_at"), folder, split)

@@ -39,7 +39,7 @@ def feed_lead_changes(inbox: Inbox, folder: Location) -> DataFrame:
         changes = states.read([part]).where("change IS NOT NULL").withColumn("changed_at", instant(loaded_at))
         feed.append_once(part, changes.select("slug", "changed_at", "change", "changed_columns"))
 
-    for_each_load(inbox.stream("listings"), folder, advance)
+    for_each_load(inbox, "listings", folder, advance)
     return feed.read()
 
 

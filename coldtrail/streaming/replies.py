@@ -9,6 +9,7 @@ from coldtrail.operators.incremental import in_time, lookback_cutoff
 from coldtrail.plans import facts, staging
 from coldtrail.storage.appendonly import AppendOnlyTable
 from coldtrail.storage.location import Location, folder_stamp
+from coldtrail.storage.scratch import materialize
 from coldtrail.streaming.batches import first_sightings, for_each_batch, for_each_load
 from coldtrail.streaming.inbox import Inbox
 
@@ -38,7 +39,7 @@ def ingest_replies(inbox: Inbox, folder: Location, lookback_days: int = facts.LO
         new = candidates.join(in_time(stored, "received_on", cutoff), "reply_id", "left_anti")
         accepted.append_once(part, new.withColumn("first_loaded_at", instant(loaded_at)).select(stored.columns))
 
-    for_each_load(inbox.stream("reply_log"), folder, ingest)
+    for_each_load(inbox, "reply_log", folder, ingest)
     return accepted.read()
 
 
@@ -48,7 +49,9 @@ def alert_on_replies(inbox: Inbox, folder: Location, fact_sends: DataFrame) -> D
     columns = alerts.read().columns
 
     def alert(replies: DataFrame, batch_name: str) -> None:
-        alerts.append_once(batch_name, facts.attribute_replies(replies, fact_sends).select(columns))
+        # Attribution reads the replies more than once, and each read of a micro-batch would run its state again.
+        new = materialize(replies)
+        alerts.append_once(batch_name, facts.attribute_replies(new, facts.at_addresses(fact_sends, new)).select(columns))
 
     messages = facts.identified_replies(staging.stage_replies(inbox.stream("reply_log")))
     for_each_batch(first_sightings(messages.where("is_human_reply")), folder, alert)
