@@ -98,7 +98,7 @@ class Layout:
     def pack(self, segments: np.ndarray) -> bytes:
         """Compress segments for the shuffle. The numbers go byte plane by byte plane, where most are constant."""
         numbers = segments.view(np.uint8).reshape(len(segments), -1)[:, self.width :]
-        packer = zstandard.ZstdCompressor(level=1).compressobj()
+        packer = zstandard.ZstdCompressor(level=5).compressobj()
         parts = [packer.compress(numbers.T.tobytes()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         return b"".join([*parts, packer.compress(segments["text"][self._covered(segments)]), packer.flush()])
 
