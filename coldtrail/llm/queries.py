@@ -87,15 +87,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document goes in the training sequences."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes in the training sequences, with a checksum for its token ids."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), capacity=SEQUENCE_TOKENS)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """The place of each piece of ``documents``, with a checksum instead of its token ids."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their token ``ids`` and a checksum of those."""
     vocabulary = tokenizer_path("byte_bpe_50k.json")
     pieces = packing.cut_documents(documents, vocabulary, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ _PLACE_BITS = 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Where a stretch of text comes from: the document, which of the texts under that id, and the byte offset there.
-SOURCE = np.dtype([("doc", "<i8"), ("variant", "<i4"), ("origin", "<i4")])
+SOURCE = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("origin", "<i4")])
 
 
 @dataclass(frozen=True)

@@ -76,9 +76,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the ``near_duplicate_groups``, one with the smallest id, with all its columns."""
     leaders = _leaders(_fingerprints(documents, shingle_words, id_column, text_column), max_distance)
     keepers = materialize(leaders.where("leader = first").select("leader.key"))
-    kept = wrap(documents, key=document_key(id_column, text_column)).join(keepers, "key", "left_semi")
+    # Repeated rows go first, since Spark applies this limit before the shuffle too.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unwrap(kept.withColumn("copy", copy).where("copy = 1"))
+    rows = wrap(documents, key=document_key(id_column, text_column)).withColumn("copy", copy).where("copy = 1")
+    return unwrap(rows.join(keepers, "key"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_variants: int = 2_000_000) -> DataFrame:

@@ -5,14 +5,14 @@ each shard the documents arrive in id order, batch by batch, at a logarithmic fa
 (``suffix_arrays``). A sparse family, with one suffix per segment, finds the segments that repeat whole. A dense one,
 with every suffix that may still have an equal, finds the rest. All matches are compared byte for byte.
 
-The sparse pass also runs before the shuffle, so a passage in a third of all documents leaves a task only a few times.
-A shard that outgrows its bound all the same is cut again at longer anchors. What is crowded even then is mostly one
-string over and over, and is settled by an aggregation.
+The sparse pass also runs before each shuffle, so a passage in a third of all documents leaves a task only a few
+times. A shard that outgrows its bound all the same is cut again at longer anchors. What is crowded even then is mostly
+one string over and over, and is settled by an aggregation.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,9 @@ from coldtrail.storage.scratch import materialize
 
 _ANCHOR_LENGTHS = (12, 32)
 _SHUFFLED_AT_ONCE = 250_000
+# Segments compress well only by the hundred, so one shuffle splits them this many ways. More shards take more hops.
+_FAN_OUT = 1024
+_SHARDS_PER_TASK = 8
 _DENSE_SUFFIXES_AT_ONCE = 400_000
 # A shard may be this many times its planned size before it is cut again.
 _TOLERATED_EXCESS = 3
@@ -36,7 +39,7 @@ _TOLERATED_EXCESS = 3
 # Tasks emit two kinds of row: packed segments for a shard, and repeated spans that they have settled.
 _TASK_ROW = (
     "shard long, n_segments long, n_windows long, packed binary, "
-    "spans array<struct<doc: long, variant: int, start: int, end: int>>"
+    "spans array<struct<doc: long, variant: long, start: int, end: int>>"
 )
 
 
@@ -111,11 +114,11 @@ def _at_characters(data: Column, spans: Column) -> Column:
 
 
 def _with_variants(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``doc`` and ``variant``, which numbers the texts under one id: nearly always 0, and so free to shuffle."""
-    rank = F.row_number().over(Window.partitionBy("key.id").orderBy("key.text_hash"))
-    later = materialize(sizes.select("key").distinct().withColumn("variant", rank - 1).where("variant > 0"))
-    numbers = {"doc": F.col("key.id").cast("long"), "variant": F.coalesce("variant", F.lit(0))}
-    return rows.join(later, "key", "left").withColumns(numbers)
+    """Add ``doc`` and ``variant``, which tells apart texts under one id. Elsewhere it is 0, and free to shuffle."""
+    is_shared = (F.min("key.text_hash") != F.max("key.text_hash")).alias("is_shared")
+    shared = materialize(sizes.groupBy(F.col("key.id").cast("long").alias("doc")).agg(is_shared).where("is_shared"))
+    marked = rows.withColumn("doc", F.col("key.id").cast("long")).join(shared, "doc", "left")
+    return marked.withColumn("variant", F.when(F.col("is_shared"), F.col("key.text_hash")).otherwise(0))
 
 
 def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segments: int) -> DataFrame:
@@ -124,8 +127,7 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
     for anchor in sorted({min(length, window) for length in _ANCHOR_LENGTHS}):
         layout = Layout(window, anchor)
         n_shards = layout.expected_segments(n_windows) // shard_segments + 1
-        dealt = texts.mapInArrow(partial(_deal, read, layout, n_shards), _TASK_ROW)
-        shards = dealt.repartition(n_shards, "shard").groupBy("shard")
+        shards = _into_shards(texts, read, layout, n_shards).groupBy("shard")
         search = _searcher(layout, _TOLERATED_EXCESS * shard_segments)
         # This shuffle is larger than the corpus, so its files must not wait for the driver's garbage collection.
         with default_setting(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -140,6 +142,29 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
     return reduce(DataFrame.unionByName, found)
 
 
+def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int) -> DataFrame:
+    """Bring each shard's segments into one task. Every hop but the last deals out runs of ``stride`` shards."""
+    strides = [1]
+    while strides[0] * _FAN_OUT < n_shards:
+        strides.insert(0, strides[0] * _FAN_OUT)
+    n_tasks = min(n_shards, max(texts.sparkSession._jconf.numShufflePartitions(), n_shards // _SHARDS_PER_TASK))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _deal(layout, chain.from_iterable(layout.cut(*texts) for texts in read(batches)), n_shards, strides[0])
+
+    def relay(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _settled(batch)
+            yield from _deal(layout, _unpacked(layout, [batch]), n_shards, stride)
+
+    dealt = texts.mapInArrow(cut, _TASK_ROW)
+    for wide, narrow in pairwise(strides):
+        salt = F.pmod(F.xxhash64("packed", "spans"), wide // _SHARDS_PER_TASK + 1)
+        gathered = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions("shard")
+        dealt = gathered.mapInArrow(partial(relay, narrow), _TASK_ROW)
+    return dealt.repartition(n_tasks, "shard")
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """Fuse spans that overlap or touch, and gather each document's in order."""
     in_order = Window.partitionBy("doc", "variant").orderBy("start")
@@ -159,9 +184,10 @@ def _settle_crowded(packed: DataFrame, layout: Layout) -> DataFrame:
             columns = {"doc": sources["doc"], "variant": sources["variant"], "start": sources["origin"]}
             yield pa.record_batch(columns | {"text": binary_array(data, offsets).cast(pa.binary())})
 
-    rows = packed.mapInArrow(single_windows, "doc long, variant int, start int, text binary")
+    rows = packed.mapInArrow(single_windows, "doc long, variant long, start int, text binary")
     earliest = materialize(rows.groupBy("text").agg(F.min("doc").alias("earliest")))
-    repeats = lookup_join(rows.withColumn("place", F.xxhash64("doc", "start")), earliest, ["text"], "inner", spread_by="place")
+    placed = rows.withColumn("place", F.xxhash64("doc", "start"))
+    repeats = lookup_join(placed, earliest, ["text"], "inner", spread_by="place")
     end = F.col("start") + layout.window
     return repeats.where("doc > earliest").select("doc", "variant", "start", end.alias("end"))
 
@@ -184,13 +210,12 @@ def _unpacked(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[np.
                 yield layout.unpack(packed.as_py(), count)
 
 
-def _deal(read, layout: Layout, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut texts into segments, settle those that repeat within the task, and pack the others for their shards."""
-    for segments in _gathered(chain.from_iterable(layout.cut(*texts) for texts in read(batches))):
+def _deal(layout: Layout, parts: Iterable[np.ndarray], n_shards: int, stride: int) -> Iterator[pa.RecordBatch]:
+    """Settle the segments that repeat within the task, and pack the others for their runs of shards."""
+    for segments in _gathered(parts):
         segments, repeats = _split_off_repeats(layout, segments)
-        if len(repeats):
-            yield _span_row(layout, repeats, shard=int(repeats["doc"][0]) % n_shards)
-        shards = layout.shards(segments, n_shards)
+        shards = layout.shards(segments, n_shards) // stride
+        yield _span_row(layout, repeats, shard=shards[0])
         order = np.argsort(shards, kind="stable")
         groups = np.split(order, np.flatnonzero(changes(shards[order]))[1:])
         n_windows = segments["last"] - segments["first"] + 1
@@ -202,6 +227,10 @@ def _deal(read, layout: Layout, n_shards: int, batches: Iterator[pa.RecordBatch]
         )
 
 
+def _settled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.filter(batch["spans"].is_valid())
+
+
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, count = [], 0
     for part in parts:
@@ -224,7 +253,7 @@ def _searcher(layout: Layout, max_segments: int):
             if count > max_segments:
                 yield from chain(held, batches)
                 return
-        yield from (batch.filter(batch["spans"].is_valid()) for batch in held)
+        yield from map(_settled, held)
         if count:
             segments = np.concatenate(list(_unpacked(layout, held)))
             segments, repeats = _split_off_repeats(layout, segments, keep_unique=False)
@@ -282,7 +311,7 @@ def _span_row(layout: Layout, repeats: np.ndarray, shard: int = 0) -> pa.RecordB
 
 
 def _task_rows(shard: list, n_segments: list, n_windows: list, packed: list, spans: pa.Array | None = None):
-    span = pa.struct({"doc": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+    span = pa.struct({"doc": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "end": pa.int32()})
     counts = {"shard": shard, "n_segments": n_segments, "n_windows": n_windows}
     columns = {name: pa.array(values, pa.int64()) for name, values in counts.items()}
     columns["packed"] = pa.array(packed, pa.binary())
