@@ -7,8 +7,8 @@ result is written to shared storage and read back, so no stage is ever computed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrail.llm import boilerplate, quality, simhash, substrings
-from coldtrail.llm.queries import packing_plan, read_table
+from coldtrail.llm import boilerplate, packing, quality, simhash, substrings
+from coldtrail.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from coldtrail.storage.scratch import materialize
 
 
@@ -33,8 +33,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_plan(docs)
+    """Give the token ids of every piece of every document their place in a training sequence."""
+    return packing.pack_pieces(training_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
 STAGES = [
