@@ -61,7 +61,7 @@ def salt_hot_keys(
     a column that varies among them, and its lookup rows are repeated once per piece. Other keys cost nothing
     extra. ``key_source`` is counted instead if it has about the same keys and is cheaper to compute.
     """
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"{', '.join(keys)} must have the same types on both sides, or they hash differently")
     hot = F.broadcast(materialize(_hot_keys(rows if key_source is None else key_source, keys)))
     pieces = F.coalesce("_pieces", F.lit(1))
