@@ -2,12 +2,14 @@
 
 However many rules there are, each relation is scanned once and all rules share one aggregation. Every row
 emits the values that a rule has to look at, and a parent table emits the values that it vouches for. There
-is no join, and repeated values are combined before the shuffle, so a hot value costs nothing extra.
+is no join, and repeated values are combined before the shuffle, so a hot value costs nothing extra. A key
+column is emitted once, however many rules look at it.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,40 +88,67 @@ def count_failures(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+class _Probe(NamedTuple):
+    """The values of some rows of a relation."""
+
+    relation: str
+    rows: str
+    value: str
+
+
+def _probes(rule: Rule) -> tuple[_Probe, _Probe]:
+    """A rule's own probe, and that of its domain: the one whose values it is compared with, or itself."""
+    own = _Probe(rule.relation, rule.suspects, rule.value)
+    if rule.parent is None:
+        return own, own
+    parent, column = rule.parent
+    return own, _Probe(parent, f"{column} IS NOT NULL", column)
+
+
 def _tally(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule and value that was seen, and at least one per rule."""
-    probes = defaultdict(list)
-    for number, rule in enumerate(rules):
-        probes[rule.relation].append(f"{number}, {rule.suspects}, CAST({rule.value} AS string), false")
-        if rule.parent:
-            parent, column = rule.parent
-            probes[parent].append(f"{number}, {column} IS NOT NULL, CAST({column} AS string), true")
-    sightings = [
-        relations[name]
-        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (rule, applies, value, in_parent)")
-        .where("applies")
-        .drop("applies")
-        for name, rows in probes.items()
-        if relations[name] is not None
-    ]
+    """One row per rule and value that was seen, and at least one per rule.
+
+    The probes of one domain are counted side by side, each in a slot, with the domain's own in slot 0.
+    """
+    domains: dict[_Probe, dict[_Probe, int]] = {}
+    entries = []
+    for rule in rules:
+        own, domain = _probes(rule)
+        slots = domains.setdefault(domain, {domain: 0})
+        place = list(domains).index(domain), slots.setdefault(own, len(slots))
+        entries.append((*place, rule.relation, rule.name, rule.column, rule.tolerated, rule.per_value, bool(rule.parent)))
     catalog = literal_rows(
         next(rows.sparkSession for rows in relations.values() if rows is not None),
-        [
-            (number, rule.relation, rule.name, rule.column, rule.tolerated, rule.per_value)
-            for number, rule in enumerate(rules)
-        ],
-        rule="int",
+        entries,
+        domain="int",
+        slot="int",
         relation="string",
         check_name="string",
         column_name="string",
         tolerated="int",
         per_value="boolean",
+        has_parent="boolean",
     )
-    placeholders = catalog.selectExpr("rule", "string(NULL) AS value", "boolean(NULL) AS in_parent")
+
+    emitted = defaultdict(list)
+    for number, slots in enumerate(domains.values()):
+        for probe, slot in slots.items():
+            emitted[probe.relation].append(f"{number}, {probe.rows}, CAST({probe.value} AS string), {slot}")
+    sightings = [
+        relations[name]
+        .selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (domain, applies, value, slot)")
+        .where("applies")
+        .drop("applies")
+        for name, rows in emitted.items()
+        if relations[name] is not None
+    ]
+    placeholders = catalog.selectExpr("domain", "string(NULL) AS value", "int(NULL) AS slot")
+    counts = ", ".join(f"count_if(slot = {slot})" for slot in range(max(map(len, domains.values()), default=1)))
     return (
         union_all([placeholders, *sightings])
-        .groupBy("rule", "value")
-        .agg(*named(occurrences="count_if(NOT in_parent)", vouched="count_if(in_parent) > 0"))
-        .join(F.broadcast(catalog), "rule")
-        .selectExpr("*", "occurrences > tolerated AND NOT vouched AS offends")
+        .groupBy("domain", "value")
+        .agg(*named(counts=f"array({counts})"))
+        .join(F.broadcast(catalog), "domain")
+        .selectExpr("*", "counts[slot] AS occurrences")
+        .selectExpr("*", "occurrences > tolerated AND NOT (has_parent AND counts[0] > 0) AS offends")
     )
