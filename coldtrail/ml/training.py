@@ -12,7 +12,7 @@ from coldtrail.functions.columns import literal_rows, union_all
 from coldtrail.ml.evaluation import FOLDS, MIN_CLASS_ROWS, roc_auc, stratified_folds
 from coldtrail.ml.features import FEATURES, category_codes, feature_matrix
 from coldtrail.ml.model import ReplyModel
-from coldtrail.ml.trees import TREES, fit_trees, with_score
+from coldtrail.ml.trees import TREES, fit_trees, lay_out, training_tasks, with_score
 from coldtrail.storage.scratch import materialize
 from coldtrail.storage.warehouse import Warehouse
 
@@ -31,19 +31,22 @@ _NO_SCORE = "double(NULL) AS score"
 
 @dataclass(frozen=True)
 class TrainingData:
-    """An encoded training table, with the codes that it was encoded by and its class sizes."""
+    """An encoded training table, with its codes, its class sizes and the number of tasks to train in."""
 
     codes: DataFrame
     matrix: DataFrame
     positives: int
     negatives: int
+    tasks: int
 
     @classmethod
-    def prepare(cls, training: DataFrame) -> Self:
-        """Encode a stored ``mart_ml_training_set``."""
+    def prepare(cls, training: DataFrame, tasks: int | None = None) -> Self:
+        """Encode a stored ``mart_ml_training_set``. By default the tasks follow from its size and the cluster's."""
         codes = materialize(category_codes(training))
         matrix = materialize(feature_matrix(training, codes))
-        return cls(codes, matrix, *matrix.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
+        classes = matrix.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        return cls(codes, matrix, *classes, tasks or training_tasks(sum(classes), cores))
 
     @property
     def rows(self) -> int:
@@ -58,7 +61,7 @@ class TrainingData:
 
 def fit_model(data: TrainingData, trees: int = TREES) -> ReplyModel | None:
     """The model fitted on all leads; None if there are none."""
-    return ReplyModel(fit_trees(data.matrix, trees), data.codes) if data.rows else None
+    return ReplyModel(fit_trees(lay_out(data.matrix, data.tasks), trees), data.codes) if data.rows else None
 
 
 def in_sample_scores(data: TrainingData, model: ReplyModel | None) -> DataFrame:
@@ -73,9 +76,10 @@ def held_out_scores(data: TrainingData, trees: int = TREES) -> DataFrame:
     folded = materialize(stratified_folds(data.matrix, "label", "slug"))
     if not data.can_cross_validate:
         return folded.selectExpr("slug", "label", "fold", _NO_SCORE)
+    examples = lay_out(folded, data.tasks)
 
     def score_fold(fold: int) -> DataFrame:
-        model = fit_trees(folded.where(f"fold <> {fold}"), trees)
+        model = fit_trees(examples.where(f"fold <> {fold}"), trees)
         return with_score(model, folded.where(f"fold = {fold}")).select("slug", "label", "fold", "score")
 
     return materialize(union_all(map_concurrently(folded.sparkSession, score_fold, range(FOLDS))))
@@ -86,10 +90,10 @@ def pooled_auc(scores: DataFrame) -> float | None:
     return roc_auc(scores).first().auc
 
 
-def train_and_log(training: DataFrame, warehouse: Warehouse, trees: int = TREES) -> DataFrame:
+def train_and_log(training: DataFrame, warehouse: Warehouse, trees: int = TREES, tasks: int | None = None) -> DataFrame:
     """Fit and save the model, append one JSON record of its quality to the ``RUN_LOG``, and return that."""
     spark = warehouse.spark
-    data = TrainingData.prepare(training)
+    data = TrainingData.prepare(training, tasks)
 
     def fit_on_all() -> DataFrame:
         model = fit_model(data, trees)

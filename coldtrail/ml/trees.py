@@ -18,21 +18,29 @@ LEARNING_RATE = 0.1
 # MLlib has no missing values. This lies below every real one, so a split can still single them out.
 _MISSING = -1e18
 
-# Every level of every tree is a Spark job, so a task should have enough rows to be worth starting.
-_ROWS_PER_TASK = 500_000
-_MIN_TASKS = 2
+# Every level of every tree is a Spark job, so a task should have enough rows to be worth starting. There are more
+# tasks than cores only where that keeps a task's share of the rows small enough to cache.
+_FEWEST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 500_000
 
 
-def fit_trees(matrix: DataFrame, trees: int = TREES) -> GBTClassificationModel:
-    """Fit boosted trees with logistic loss to ``label``. Category codes count as plain numbers.
+def training_tasks(rows: int, cores: int) -> int:
+    """How many tasks should share the training rows."""
+    return max(1, min(cores, ceil(rows / _FEWEST_ROWS_PER_TASK)), ceil(rows / _MOST_ROWS_PER_TASK))
 
-    MLlib picks its split points from a sample. The rows are first laid out by slug, so the same rows give
-    the same model whatever their order and files.
+
+def lay_out(matrix: DataFrame, tasks: int) -> DataFrame:
+    """The matrix as vectors in ``tasks`` checkpointed partitions, from which any number of models can be fitted.
+
+    MLlib picks its split points from a sample. The rows are laid out by slug, so the same rows and number of tasks
+    give the same model whatever their order and files.
     """
     enable_checkpoints(matrix.sparkSession)
-    tasks = max(_MIN_TASKS, ceil(matrix.count() / _ROWS_PER_TASK))
-    laid_out = matrix.repartition(tasks, "slug").sortWithinPartitions("slug")
-    examples = _with_vector(laid_out).select("features", "label").checkpoint()
+    return _with_vector(matrix.repartition(tasks, "slug").sortWithinPartitions("slug")).drop(*FEATURES).checkpoint()
+
+
+def fit_trees(examples: DataFrame, trees: int = TREES) -> GBTClassificationModel:
+    """Fit boosted trees with logistic loss to the ``label`` of laid out rows. Category codes count as numbers."""
     return GBTClassifier(maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE, maxIter=trees, seed=SEED).fit(examples)
 
 

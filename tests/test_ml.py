@@ -11,6 +11,7 @@ from coldtrail.ml.evaluation import feature_aucs, roc_auc, stratified_folds
 from coldtrail.ml.features import FEATURES, category_codes, encode
 from coldtrail.ml.model import ReplyModel
 from coldtrail.ml.training import RUN_LOG, TrainingData, fit_model, held_out_scores, in_sample_scores
+from coldtrail.ml.trees import lay_out, training_tasks
 from coldtrail.plans.queries import mart_ml_training_set
 from coldtrail.storage.warehouse import Warehouse
 from tests.scenario import FIRST_RUN, Inputs, archived
@@ -107,12 +108,29 @@ def test_held_out_scores_cannot_learn_random_labels(spark):
     assert brute_force_auc(held_out_scores(data, trees=10).collect()) < 0.6
 
 
-def test_the_full_model_beats_every_single_feature_on_held_out_leads(spark, data_root):
-    data = TrainingData.prepare(mart_ml_training_set(spark, str(data_root / "sf0.01")))
+def test_the_full_model_reaches_its_quality_floor_and_beats_every_single_feature(spark, data_root):
+    data = TrainingData.prepare(mart_ml_training_set(spark, str(data_root / "sf0.1")))
     baseline = max(max(row.auc, 1 - row.auc) for row in feature_aucs(data.matrix).collect())
-    scores = held_out_scores(data).collect()
-    assert brute_force_auc(scores) > baseline
-    assert mean(row.score for row in scores) == pytest.approx(data.positives / data.rows, abs=0.05)
+    assert data.rows >= 5000
+    for scores in (in_sample_scores(data, fit_model(data)), held_out_scores(data)):
+        assert roc_auc(scores).first().auc >= max(0.70, baseline)
+        assert mean(row.score for row in scores.collect()) == pytest.approx(data.positives / data.rows, abs=0.05)
+
+
+def test_all_folds_are_fitted_from_one_layout_with_the_chosen_tasks(spark, monkeypatch):
+    layouts = []
+
+    def record(*arguments):
+        layouts.append(lay_out(*arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr("coldtrail.ml.training.lay_out", record)
+    held_out_scores(TrainingData.prepare(made_up_leads(spark, 100, "id < 30"), tasks=3), trees=1)
+    assert [layout.rdd.getNumPartitions() for layout in layouts] == [3]
+
+
+def test_training_spreads_over_as_many_cores_as_the_rows_can_use():
+    assert [training_tasks(rows, cores=64) for rows in (0, 30_000, 10**6, 10**8)] == [1, 3, 64, 200]
 
 
 def test_the_run_record_holds_the_aucs_of_the_returned_scores(spark, odd_archive):
