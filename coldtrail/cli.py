@@ -11,18 +11,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.catalog import QUERIES
-from coldtrail.errors import JobError, NotFound
+from coldtrail.errors import JobError
 from coldtrail.jobs.build import BuildResult, build, landing_of, run_daily_build
+from coldtrail.jobs.dashboard import publish
 from coldtrail.jobs.export import EXPORTS, write_exports
+from coldtrail.jobs.refresh import refresh_replies
 from coldtrail.jobs.rerun import check_rerun
 from coldtrail.jobs.steps import CORE_LAYERS, BuildOptions, Run
 from coldtrail.ml.model import ReplyModel
 from coldtrail.ml.scoring import commonest_campaign, rank_leads, uncontacted_leads
 from coldtrail.ml.training import train_and_log
 from coldtrail.ml.trees import TREES
+from coldtrail.plans.facts import LOOKBACK_DAYS
 from coldtrail.plans.star import RELATIONS
 from coldtrail.quality.checks import run_checks
 from coldtrail.quality.manifest import store_manifest, stored_relations
+from coldtrail.reports.adhoc import ask
 from coldtrail.reports.stored import STORED_REPORTS, stored_report
 from coldtrail.session import get_session
 from coldtrail.sources.delivery import INPUT_FILES
@@ -78,7 +82,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> int:
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run all data checks on the stored tables, show those that fail, and exit 1 if any does."""
-    warehouse = _existing_warehouse(spark, args)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     report = warehouse.replace("quality_report", run_checks({name: warehouse.read(name) for name in RELATIONS}))
     failed = report.where("NOT passed")
     _show(failed.orderBy("relation", "check_name", "column_name"))
@@ -86,31 +90,43 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 
 def _check_rerun(spark: SparkSession, args: Namespace) -> None:
-    """Build again from the latest landed files, and fail if any relation changes."""
-    _show(check_rerun(_existing_warehouse(spark, args), Location(spark, args.lookups), _build_options(args)))
+    """Repeat the latest run, with its files and options, and fail if any relation changes."""
+    _show(check_rerun(Warehouse.existing(spark, args.warehouse), Location(spark, args.lookups)))
+
+
+def _refresh_replies(spark: SparkSession, args: Namespace) -> None:
+    """Pick up late replies from the reply log alone, and leave all other relations as they are."""
+    refresh = refresh_replies(spark, args.input, args.warehouse, args.lookback_days, args.reply_log)
+    _show(refresh.actions().groupBy("action").count().orderBy("action"))
 
 
 def _manifest(spark: SparkSession, args: Namespace) -> None:
     """Store and show the row count and the content hash of every relation."""
-    warehouse = _existing_warehouse(spark, args)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     _show(store_manifest(warehouse, stored_relations(warehouse)))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the marts and the campaigns as ordered CSV, and print their folder."""
-    warehouse = _existing_warehouse(spark, args)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     print(write_exports({name: warehouse.read(name) for name in EXPORTS}, Location(spark, args.output)).path)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Write the same exports as four single files at fixed paths, and print those."""
+    for file in publish(spark, args.warehouse, args.output):
+        print(file.path)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Retrain, save and evaluate the reply model, and append the result to the warehouse's model_runs."""
-    warehouse = _existing_warehouse(spark, args)
-    _show(train_and_log(warehouse.read("mart_ml_training_set"), warehouse, args.trees))
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    _show(train_and_log(warehouse.read("mart_ml_training_set"), warehouse, args.trees, args.tasks))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Rank the leads not yet mailed with the saved model, and store them as ranked_leads."""
-    warehouse = _existing_warehouse(spark, args)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     leads = uncontacted_leads(warehouse.read("dim_lead"), warehouse.read("fact_sends"))
     campaign_id = args.campaign or commonest_campaign(warehouse.read("mart_ml_training_set"))
     ranked = rank_leads(leads, ReplyModel.load(warehouse), campaign_id)
@@ -118,30 +134,32 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Hand the latest landed files to a streaming job, and let it catch up."""
+    """Hand a streaming job the files of every run that has landed since, and let it catch up."""
     job, inputs, tables = _STREAMS[args.name]
-    warehouse = Warehouse.open(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     inbox = Inbox(warehouse.root / "streams" / "inbox")
-    landed = landing_of(warehouse).read().files
     for name in inputs:
-        if landed.loaded_at[name]:
-            inbox.deliver(name, landed.loaded_at[name], landed.load(name))
+        inbox.catch_up(name, landing_of(warehouse))
     _show(job(inbox, warehouse.root / "streams" / args.name, *map(warehouse.read, tables)))
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced tables and landings, which are safe to expire."""
-    warehouse = _existing_warehouse(spark, args)
-    landing = landing_of(warehouse)
-    tables = [warehouse.root / name for name in warehouse.root.child_names()]
-    for parent in tables + [landing.root / str(day) for day in landing.versions()]:
-        for folder in superseded_versions(parent):
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    days = [f"{landing_of(warehouse).root.name}/{day}" for day in landing_of(warehouse).versions()]
+    for name in warehouse.root.child_names() + days:
+        for folder in warehouse.superseded(name):
             print(folder.path)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Answer an SQL query over the stored relations, by their names."""
+    _show(ask(spark, args.warehouse, args.question), args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over the stored tables."""
-    _show(stored_report(_existing_warehouse(spark, args), args.name), args.output)
+    _show(stored_report(Warehouse.existing(spark, args.warehouse), args.name), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,13 +167,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _show(QUERIES[args.name](spark, args.archive), args.output)
 
 
-def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    warehouse = Warehouse.open(spark, args.warehouse)
-    if not warehouse.root.exists():
-        raise NotFound(f"there is no warehouse at {args.warehouse}")
-    return warehouse
-
-
 def _show(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
@@ -175,8 +186,13 @@ def _build_options(args: Namespace) -> BuildOptions:
     return BuildOptions(**{option.name: getattr(args, option.name) for option in fields(BuildOptions)})
 
 
+def _add_lookback(command: argparse.ArgumentParser) -> None:
+    meaning = "how late a reply may be entered (%(default)s)"
+    command.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, help=meaning)
+
+
 def _add_build_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--lookback-days", type=int, help="how late a reply may be entered (%(default)s)")
+    _add_lookback(command)
     command.add_argument("--full-refresh", action="store_true", help="reload all replies, however late")
     command.add_argument("--gated", action="store_true", help="let a failure block what follows, and exit 1")
     stops = [name for layer in CORE_LAYERS for name in layer if name in RELATIONS]
@@ -218,14 +234,19 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--day", type=date.fromisoformat, help="the landed day (the latest)")
     _add_build_options(command)
 
-    command = add("check-rerun", _check_rerun)
-    command.add_argument("--lookups", required=True, help="the folder with the two lookups")
-    _add_build_options(command)
+    command = add("refresh-replies", _refresh_replies)
+    command.add_argument("--input", required=True, help="the folder with the reply log")
+    command.add_argument("--reply-log", default=INPUT_FILES["reply_log"], help="file name (%(default)s)")
+    _add_lookback(command)
 
+    add("check-rerun", _check_rerun).add_argument("--lookups", required=True, help="the folder with the two lookups")
     add("check", _check)
     add("manifest", _manifest)
     add("export", _export).add_argument("--output", required=True, help="the folder for the exports")
-    add("train", _train).add_argument("--trees", type=int, default=TREES)
+    add("publish", _publish).add_argument("--output", required=True, help="the folder for the files")
+    command = add("train", _train)
+    command.add_argument("--trees", type=int, default=TREES)
+    command.add_argument("--tasks", type=int, help="how many tasks share the rows (by their number and the cores)")
     add("score", _score).add_argument("--campaign", help="the campaign to score for (the commonest so far)")
     add("stream", _stream).add_argument("name", choices=_STREAMS)
     add("superseded", _superseded)
@@ -235,6 +256,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STORED_REPORTS, metavar="NAME", help=", ".join(STORED_REPORTS))
     command.add_argument("--output", help=output_help)
 
+    command = add("sql", _sql)
+    command.add_argument("question", help="a query, such as 'SELECT count(*) FROM fact_sends'")
+    command.add_argument("--output", help=output_help)
+
     listing = "\n".join(f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
     command = add("query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     command.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")

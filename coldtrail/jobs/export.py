@@ -31,14 +31,18 @@ EXPORTS = {
 _NOT_EXPORTED = "description"
 
 
+def exported_rows(name: str, relation: DataFrame) -> DataFrame:
+    """A relation's exported columns in the export's order, with numbers that have no exponent."""
+    rows = relation.drop(_NOT_EXPORTED)
+    numbers = {column: plain_number(column) for column, data_type in rows.dtypes if data_type == "double"}
+    return rows.withColumns(numbers).orderBy(*map(F.asc_nulls_last, EXPORTS[name]))
+
+
 def write_exports(relations: Mapping[str, DataFrame], folder: Location) -> Location:
     """Write the four exports in place of earlier ones, and return the subfolder that holds them."""
 
     def export(version: Location, name: str) -> None:
-        rows = relations[name].drop(_NOT_EXPORTED)
-        numbers = {column: plain_number(column) for column, data_type in rows.dtypes if data_type == "double"}
-        ordered = rows.withColumns(numbers).orderBy(*map(F.asc_nulls_last, EXPORTS[name]))
-        write_csv(ordered, (version / f"{name}.csv").path)
+        write_csv(exported_rows(name, relations[name]), (version / f"{name}.csv").path)
 
     def export_all(version: Location) -> None:
         map_concurrently(folder.spark, partial(export, version), EXPORTS)

@@ -4,26 +4,34 @@ A job writes to the folder that it is given, or to scratch space if it is given
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldtrail.errors import NotFound, OutOfOrder
+from coldtrail.concurrency import map_concurrently
+from coldtrail.errors import JobError, NotFound
 from coldtrail.functions.columns import union_all
+from coldtrail.jobs import dashboard, state
 from coldtrail.jobs.build import landing_of
 from coldtrail.jobs.export import EXPORTS, read_back, write_exports
 from coldtrail.jobs.findings import recorded_outcomes
+from coldtrail.jobs.refresh import refresh_replies
 from coldtrail.jobs.replay import Replay, replay_lead_history, replay_reply_fact
 from coldtrail.jobs.rerun import check_rerun
 from coldtrail.jobs.steps import BuildOptions
 from coldtrail.plans.dimensions import VERSION_COLUMNS
 from coldtrail.plans.facts import LOOKBACK_DAYS
+from coldtrail.plans.marts import FEATURE_ATTRIBUTES
 from coldtrail.plans.star import Star
 from coldtrail.quality.audits import restated_replies
 from coldtrail.quality.manifest import compare_manifests, store_manifest, stored_relations
+from coldtrail.reports.adhoc import MONTHLY_OUTCOMES_BY_TIER, ask
 from coldtrail.sources.archive import Archive
-from coldtrail.storage.scratch import folder_or_scratch
+from coldtrail.sources.delivery import INPUT_FILES
+from coldtrail.sources.formats import write_file
+from coldtrail.storage.scratch import folder_or_scratch, materialize, scratch_folder
 from coldtrail.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,6 +46,14 @@ def _replay(spark: SparkSession, archive_dir: str, warehouse_dir: str | None) ->
     return Replay(archive, Warehouse.open(spark, warehouse_dir))
 
 
+def _exported_relations(archive: Archive) -> dict[str, DataFrame]:
+    return Star(archive, reused=["dim_lead", "fact_sends"], attributes=FEATURE_ATTRIBUTES).relations(EXPORTS)
+
+
+def _store(warehouse: Warehouse, relations: Mapping[str, DataFrame]) -> None:
+    map_concurrently(warehouse.spark, lambda name: warehouse.replace(name, relations[name]), relations)
+
+
 def daily_warehouse_build(
     spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None, options: BuildOptions = BuildOptions()
 ) -> DataFrame:
@@ -63,7 +79,8 @@ def land_raw_files(spark: SparkSession, archive_dir: str, warehouse_dir: str | N
     archive = Archive(spark, archive_dir)
     landing = landing_of(Warehouse.open(spark, warehouse_dir))
     for run in archive.runs:
-        landing.land(archive.delivery(run), run)
+        if not landing.is_overtaken(run):
+            landing.land(archive.delivery(run), run)
     return landing.inventory()
 
 
@@ -79,8 +96,9 @@ def build_from_landed_day(
     day = day or sorted(last_run_of)[-2:][0]
     if day not in last_run_of:
         raise NotFound(f"there was no run on {day}")
-    if not replay.build([last_run_of[day]]):
-        raise OutOfOrder(f"{warehouse_dir} has already been built from a day after {day}")
+    if state.history_reaches(replay.warehouse) is not None:
+        raise JobError(f"{warehouse_dir} is not new: it already has a lead history")
+    replay.build([last_run_of[day]])
     return replay.warehouse.read("mart_reply_rate_by_message_type").select(F.lit(day).alias("load_date"), "*")
 
 
@@ -143,10 +161,43 @@ def full_refresh_replies(
     star = Star.read(spark, archive_dir, reused=["lead_versions"])
     warehouse = Warehouse.open(spark, warehouse_dir)
     incremental = replay_reply_fact(star, warehouse, lookback_days)
-    return restated_replies(incremental, warehouse.replace("fact_replies", star.fact_replies))
+    return restated_replies(incremental, state.replace_replies(warehouse, star.fact_replies))
 
 
 def export_marts_csv(spark: SparkSession, archive_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export the marts and the campaigns as ordered CSV, and list the records that can be read back."""
-    relations = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"]).relations(EXPORTS)
+    relations = _exported_relations(Archive(spark, archive_dir))
     return read_back(relations, write_exports(relations, folder_or_scratch(spark, export_dir, "exports")))
+
+
+def refresh_replies_only(spark: SparkSession, archive_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """What a reply-only refresh from the newest log does to the facts as the previous run left them."""
+    archive, warehouse = Archive(spark, archive_dir), Warehouse.open(spark)
+    previous = Star(archive.as_of_previous_run(), reused=["dim_lead"])
+    _store(warehouse, previous.relations(["dim_lead", "fact_sends"]))
+    replay_reply_fact(previous, warehouse, lookback_days)
+
+    inputs = scratch_folder(spark, "inputs")
+    write_file(archive.file_at("reply_log").drop("loaded_at"), (inputs / INPUT_FILES["reply_log"]).path)
+    return refresh_replies(spark, inputs.path, warehouse.root.path, lookback_days).actions()
+
+
+def publish_dashboard_files(spark: SparkSession, archive_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Publish the dashboard's files as of the previous run and then as of now, and show how its figures moved."""
+    archive, warehouse = Archive(spark, archive_dir), Warehouse.open(spark)
+    folder = folder_or_scratch(spark, export_dir, "dashboard")
+
+    def publish(source: Archive, column: str) -> DataFrame:
+        _store(warehouse, _exported_relations(source))
+        dashboard.publish(spark, warehouse.root.path, folder.path)
+        return materialize(dashboard.figures(folder).withColumnRenamed("value", column))
+
+    before = publish(archive.as_of_previous_run(), "value_before")
+    return before.join(publish(archive, "value_after"), ["export_name", "row_key", "measure"], "full")
+
+
+def query_stored_warehouse(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Store all relations, and ask them in SQL for the sends and replies of each month, campaign and tier."""
+    warehouse = Warehouse.open(spark)
+    _store(warehouse, Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends", "fact_replies"]).relations())
+    return ask(spark, warehouse.root.path, MONTHLY_OUTCOMES_BY_TIER)

@@ -1,11 +1,15 @@
 """What a build computes, in which order, and which failures block what."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from coldtrail.functions.dates import instant
+from coldtrail.jobs import state
 from coldtrail.plans import dimensions, facts, marts, staging
 from coldtrail.sources.delivery import Delivery
 from coldtrail.sources.lookups import read_lookup
@@ -13,6 +17,7 @@ from coldtrail.storage.location import Location, folder_stamp
 from coldtrail.storage.warehouse import Warehouse
 
 QUARANTINE = "quarantine"
+RUNS = "runs"
 
 
 @dataclass(frozen=True)
@@ -31,16 +36,29 @@ class BuildOptions:
     calendar_start: date = dimensions.CALENDAR_START
     calendar_end: date = dimensions.CALENDAR_END
 
+    def as_notes(self) -> dict:
+        """The options in a form that can be stored as JSON."""
+        return asdict(self) | {"calendar_start": str(self.calendar_start), "calendar_end": str(self.calendar_end)}
+
+    @classmethod
+    def from_notes(cls, notes: dict) -> Self:
+        """The reverse of ``as_notes``."""
+        return cls(**notes | {name: date.fromisoformat(notes[name]) for name in ("calendar_start", "calendar_end")})
+
 
 @dataclass
 class Run:
-    """One build's inputs, the tables that it has ``built`` so far, and the stored rows of those it skipped."""
+    """One build's inputs, the tables that it has ``built`` so far, and the stored rows of those it skipped.
+
+    Its own tables go into the folder ``journal``. Only the runs in ``RUNS`` count as the warehouse's progress.
+    """
 
     files: Delivery
     lookups: Location
     warehouse: Warehouse
     time: datetime
     options: BuildOptions = BuildOptions()
+    journal: str = RUNS
     built: dict[str, DataFrame] = field(default_factory=dict, init=False)
     skipped: dict[str, DataFrame | None] = field(default_factory=dict, init=False)
 
@@ -53,9 +71,15 @@ class Run:
         return self.built | self.skipped
 
 
-def run_table(run_time: datetime, name: str) -> str:
+def run_table(run_time: datetime, name: str, journal: str = RUNS) -> str:
     """The warehouse's name for one of the tables that belong to a single run."""
-    return f"runs/{folder_stamp(run_time)}/{name}"
+    return f"{journal}/{folder_stamp(run_time)}/{name}"
+
+
+def leads_of_run(stg_leads: DataFrame, stg_lead_status: DataFrame, run_time: datetime) -> DataFrame:
+    """A run's leads with their status. Its status file counts even if that copy is from an earlier run."""
+    same_load = (rows.withColumn("loaded_at", instant(run_time)) for rows in (stg_leads, stg_lead_status))
+    return dimensions.leads_with_status(*same_load, one_load=True)
 
 
 def _quarantine(run: Run) -> DataFrame:
@@ -67,8 +91,7 @@ def _dim_date(run: Run) -> DataFrame:
 
 
 def _snap_leads(run: Run) -> DataFrame:
-    leads = dimensions.leads_with_status(run["stg_leads"], run["stg_lead_status"], one_load=True)
-    return dimensions.advance_lead_history(run.warehouse.find("snap_leads"), leads, run.time)
+    return state.merge_leads(run.warehouse, leads_of_run(run["stg_leads"], run["stg_lead_status"], run.time), run.time)
 
 
 def _fact_sends(run: Run) -> DataFrame:
@@ -77,8 +100,10 @@ def _fact_sends(run: Run) -> DataFrame:
 
 
 def _fact_replies(run: Run) -> DataFrame:
-    stored = None if run.options.full_refresh else run.warehouse.find("fact_replies")
-    return facts.refresh_replies(stored, run["stg_replies"], run["fact_sends"], run.options.lookback_days)
+    replies_since = partial(facts.replies_since, run["stg_replies"], run["fact_sends"])
+    if run.options.full_refresh:
+        return state.replace_replies(run.warehouse, replies_since(None))
+    return state.upsert_replies(run.warehouse, replies_since, run.options.lookback_days)
 
 
 def _weekly_funnel(run: Run) -> DataFrame:
@@ -96,6 +121,9 @@ def _training_set(run: Run) -> DataFrame:
 # The tables of one layer don't read each other, and are built side by side.
 Layer = dict[str, Callable[[Run], DataFrame]]
 
+# The steps of these relations update the stored table themselves. The rows of any other step replace theirs.
+UPDATED_IN_PARTS = ("snap_leads", "dim_lead", "fact_replies")
+
 # Staging is stored too, so that the text isn't parsed again by every table and check that reads it.
 CORE_LAYERS: tuple[Layer, ...] = (
     {
@@ -108,7 +136,7 @@ CORE_LAYERS: tuple[Layer, ...] = (
         "message_types": lambda run: read_lookup(run.lookups, "message_types"),
     },
     {"snap_leads": _snap_leads, "dim_date": _dim_date, "dim_campaign": lambda run: run["campaigns"]},
-    {"dim_lead": lambda run: dimensions.dim_lead(run["snap_leads"])},
+    {"dim_lead": lambda run: state.update_lead_dimension(run.warehouse)},
     {"fact_sends": _fact_sends},
     {"fact_replies": _fact_replies},
 )

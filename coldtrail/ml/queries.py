@@ -7,12 +7,13 @@ from coldtrail.ml import evaluation, features
 from coldtrail.ml.scoring import commonest_campaign, rank_leads, uncontacted_leads
 from coldtrail.ml.training import TrainingData, fit_model, held_out_scores, in_sample_scores, pooled_auc, train_and_log
 from coldtrail.ml.trees import TREES
+from coldtrail.plans.marts import FEATURE_ATTRIBUTES
 from coldtrail.plans.star import Star
 from coldtrail.storage.warehouse import Warehouse
 
 
 def _star(spark: SparkSession, archive_dir: str) -> Star:
-    return Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends", "mart_ml_training_set"])
+    return Star.read(spark, archive_dir, ["dim_lead", "fact_sends", "mart_ml_training_set"], FEATURE_ATTRIBUTES)
 
 
 def _training_set(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -26,12 +26,18 @@ def last_change(history: DataFrame | None) -> datetime | None:
 
 
 def merge_load(
-    history: DataFrame | None, load: DataFrame, key: str, tracked: Sequence[str], as_of: datetime
+    history: DataFrame | None,
+    load: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    as_of: datetime,
+    reaches: datetime | None = None,
 ) -> DataFrame:
     """The history after ``load`` is applied at ``as_of``; applying a load again changes nothing.
 
     Only open versions are shuffled. Raises ``OutOfOrder`` if something changes although ``as_of``
-    isn't later than the history, because versions would then overlap or share a start.
+    isn't later than the history, because versions would then overlap or share a start. A caller that knows
+    the history's ``last_change`` passes it as ``reaches``, and may then leave out the closed versions.
     """
     incoming = load.withColumns({"valid_from": instant(as_of), "valid_to": instant(None)})
     if history is None:
@@ -43,7 +49,7 @@ def merge_load(
     differs = F.expr(f"old IS NULL OR new IS NULL OR NOT ({same})")
     pairs = stored.join(offered, key, "full")
 
-    newest = last_change(history)
+    newest = reaches or last_change(history)
     if newest is not None and as_of <= newest:
         if not pairs.where(differs).isEmpty():
             raise OutOfOrder(f"a change at {as_of} is not later than the history, which reaches {newest}")

@@ -14,9 +14,13 @@ def lookback_cutoff(stored: DataFrame | None, day: str, lookback_days: int) -> d
 
     It follows the table's newest ``day``, not the clock.
     """
+    return days_before(None if stored is None else stored.agg(F.max(day)).first()[0], lookback_days)
+
+
+def days_before(newest: date | None, lookback_days: int) -> date | None:
+    """The cutoff for a table whose newest date is known."""
     if lookback_days < 0:
         raise ValueError(f"the lookback cannot be negative, got {lookback_days}")
-    newest = None if stored is None else stored.agg(F.max(day)).first()[0]
     if newest is None:
         return None
     return newest - min(timedelta(days=lookback_days), newest - date.min)

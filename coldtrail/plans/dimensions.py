@@ -1,6 +1,6 @@
 """The lead history, and the lead and date dimensions."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,26 +41,40 @@ def distinct_leads(stg_leads: DataFrame, one_load: bool = False) -> DataFrame:
 
 def leads_with_status(stg_leads: DataFrame, stg_lead_status: DataFrame, one_load: bool = False) -> DataFrame:
     """The ``distinct_leads`` with the status that their mailbox has in the same load, or ``none``."""
-    statuses = status_per_address(stg_lead_status).select("loaded_at", "contact_email", "status")
-    leads = lookup_join(
-        distinct_leads(stg_leads, one_load),
-        statuses,
-        ["contact_email", "loaded_at"],
-        "left",
-        spread_by="slug",
-        key_source=stg_leads,
-    )
-    return leads.selectExpr(*stg_leads.columns, "coalesce(status, 'none') AS status")
+    return _with_status(distinct_leads(stg_leads, one_load), stg_lead_status, key_source=stg_leads)
 
 
-def lead_history(leads: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The type-2 history of all loads of ``leads_with_status``."""
-    return history_from_loads(leads, "slug", TRACKED_COLUMNS, runs)
+def _with_status(leads: DataFrame, stg_lead_status: DataFrame, key_source: DataFrame) -> DataFrame:
+    statuses = status_per_address(stg_lead_status).select("loaded_at", "contact_email", "status")
+    keys = ["contact_email", "loaded_at"]
+    joined = lookup_join(leads, statuses, keys, "left", spread_by="slug", key_source=key_source)
+    return joined.selectExpr(*leads.columns, "coalesce(status, 'none') AS status")
+
 
+def lead_history(
+    stg_leads: DataFrame, stg_lead_status: DataFrame, runs: Sequence[datetime], attributes: Collection[str] | None = None
+) -> DataFrame:
+    """The type-2 history of all loads, with the untracked columns named in ``attributes``, or with all.
 
-def advance_lead_history(history: DataFrame | None, leads: DataFrame, run_time: datetime) -> DataFrame:
-    """The history after one more load of ``leads_with_status``."""
-    return merge_load(history, leads.drop("loaded_at"), "slug", TRACKED_COLUMNS, run_time)
+    The versions are found on the tracked columns alone. The others are joined back from the rows that opened them,
+    so they pass through one shuffle, which both sides share, and not through three.
+    """
+    leads = distinct_leads(stg_leads.where("loaded_at IS NOT NULL"))
+    untracked = [column for column in leads.columns if column not in ("loaded_at", *VERSION_COLUMNS)]
+    tracked = _with_status(leads.drop(*untracked), stg_lead_status, key_source=stg_leads)
+    versions = history_from_loads(tracked, "slug", TRACKED_COLUMNS, runs)
+    wanted = [column for column in untracked if attributes is None or column in attributes]
+    if wanted:
+        versions = leads.selectExpr("slug", "loaded_at AS valid_from", *wanted).join(versions, ["slug", "valid_from"])
+    in_staged_order = [column for column in leads.columns if column in versions.columns]
+    return versions.select(*in_staged_order, "status", "valid_from", "valid_to")
+
+
+def advance_lead_history(
+    history: DataFrame | None, leads: DataFrame, run_time: datetime, reaches: datetime | None = None
+) -> DataFrame:
+    """The history, which last changed at ``reaches``, after one more load of ``leads_with_status``."""
+    return merge_load(history, leads.drop("loaded_at"), "slug", TRACKED_COLUMNS, run_time, reaches)
 
 
 def dim_lead(history: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ known type, so sends can be joined by address as they are.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from coldtrail.functions.columns import named
 from coldtrail.operators.asof import asof_join, reigns_at, with_reign
-from coldtrail.operators.incremental import in_time, lookback_cutoff, upsert_recent
+from coldtrail.operators.incremental import in_time
 from coldtrail.operators.ranking import first_per_key
 from coldtrail.operators.skew import lookup_join
 from coldtrail.plans.dimensions import status_per_address
@@ -137,14 +138,9 @@ def at_addresses(rows: DataFrame, replies: DataFrame) -> DataFrame:
     return rows.join(replies.select("address").distinct(), "address", "left_semi")
 
 
-def refresh_replies(
-    stored: DataFrame | None, stg_replies: DataFrame, fact_sends: DataFrame, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """The reply fact after one incremental load; without a ``stored`` fact this is a full refresh.
-
-    Only messages within the lookback of the newest stored one are attributed anew. Older ones are missed
-    or keep their attribution, and rows that have left the log stay.
-    """
-    cutoff = lookback_cutoff(stored, "received_on", lookback_days)
-    batch = fact_replies(in_time(stg_replies, "received_on", cutoff), fact_sends)
-    return upsert_recent(stored, batch, "reply_id", "received_on", cutoff)
+def replies_since(stg_replies: DataFrame, fact_sends: DataFrame, cutoff: date | None) -> DataFrame:
+    """The rows of the reply fact from ``cutoff`` on. Neither older messages nor sends to others are sorted."""
+    if cutoff is None:
+        return fact_replies(stg_replies, fact_sends)
+    recent = in_time(stg_replies, "received_on", cutoff)
+    return fact_replies(recent, at_addresses(fact_sends, recent))

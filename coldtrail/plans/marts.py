@@ -17,6 +17,16 @@ FUNNEL_MEASURES = (
     "machine_responses",
 )
 
+# The untracked lead columns that ``lead_features`` reads.
+FEATURE_ATTRIBUTES = (
+    "declares_protected_customer_data",
+    "has_ai_signal",
+    "rating",
+    "review_count",
+    "launched_on",
+    "category_count",
+)
+
 
 def daily_counts(fact_sends: DataFrame, replies: DataFrame) -> DataFrame:
     """The funnel measures of every ``date_day`` on which something happened.

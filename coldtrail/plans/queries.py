@@ -127,5 +127,5 @@ def mart_reply_rate_by_message_type(
 
 def mart_ml_training_set(spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each contacted lead's attributes as of its first touch, and whether a person replied."""
-    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"])
+    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"], attributes=marts.FEATURE_ATTRIBUTES)
     return Warehouse.open(spark, warehouse_dir).replace("mart_ml_training_set", star.mart_ml_training_set)

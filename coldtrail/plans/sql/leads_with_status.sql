@@ -11,6 +11,7 @@ FROM (
         has_ai_signal DESC, prequalify_tier DESC, tier DESC, contact_email DESC, email_confidence DESC,
         email_source DESC, verify_result DESC, verify_quality DESC, verified_on DESC
 ) AS l
+JOIN status_loads USING (loaded_at)
 LEFT JOIN (
     SELECT DISTINCT ON (loaded_at, contact_email) * FROM stg_lead_status ORDER BY priority, slug, status
-) AS s USING (loaded_at, contact_email)
+) AS s ON s.loaded_at = status_load AND s.contact_email = l.contact_email

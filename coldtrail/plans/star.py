@@ -1,7 +1,7 @@
 """All relations of a fully refreshed warehouse, computed straight from the archive."""
 
 from collections.abc import Callable, Collection
-from datetime import datetime
+from datetime import date, datetime
 from functools import cached_property, wraps
 from typing import Self
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.functions.dates import instant
+from coldtrail.operators.incremental import in_time
 from coldtrail.plans import dimensions, facts, marts, staging
 from coldtrail.sources.archive import Archive
 from coldtrail.sources.lookups import clean_lookup
@@ -45,20 +46,28 @@ class Star:
     """Each relation is a lazy plan over the ones before it.
 
     A plan that reads a relation twice would compute it twice, so the caller names such relations in
-    ``reused``. They are written to scratch space on first use and read from there.
+    ``reused``. They are written to scratch space on first use and read from there. Spark can't prune what is
+    written, so a caller that reuses ``dim_lead`` also names the untracked ``attributes`` that it needs.
     """
 
-    def __init__(self, archive: Archive, reused: Collection[str] = ()):
+    def __init__(self, archive: Archive, reused: Collection[str] = (), attributes: Collection[str] | None = None):
         unknown = [name for name in reused if not hasattr(Star, name)]
         if unknown:
             raise ValueError(f"no such relation: {', '.join(unknown)}")
         self.archive = archive
         self.reused = reused
+        self._attributes = attributes
 
     @classmethod
-    def read(cls, spark: SparkSession, archive_dir: str, reused: Collection[str] = ()) -> Self:
+    def read(
+        cls,
+        spark: SparkSession,
+        archive_dir: str,
+        reused: Collection[str] = (),
+        attributes: Collection[str] | None = None,
+    ) -> Self:
         """The star over the archive in a folder."""
-        return cls(Archive(spark, archive_dir), reused)
+        return cls(Archive(spark, archive_dir), reused, attributes)
 
     def relations(self, names: Collection[str] = RELATIONS) -> dict[str, DataFrame]:
         """Relations by name."""
@@ -97,20 +106,25 @@ class Star:
     @_relation
     def leads_with_status(self) -> DataFrame:
         """The leads of every load with their status."""
-        return dimensions.leads_with_status(
-            staging.stage_leads(self.archive.table("listings")),
-            staging.stage_lead_status(self.archive.table("address_status")),
-        )
+        return dimensions.leads_with_status(*self._lead_loads())
+
+    def _lead_loads(self) -> tuple[DataFrame, DataFrame]:
+        listings, statuses = self.archive.table("listings"), self.archive.table("address_status")
+        return staging.stage_leads(listings), staging.stage_lead_status(statuses)
+
+    def _dim_lead_with(self, attributes: Collection[str] | None) -> DataFrame:
+        return dimensions.dim_lead(dimensions.lead_history(*self._lead_loads(), self.archive.runs, attributes))
 
     @_relation
     def dim_lead(self) -> DataFrame:
         """Every version of every lead."""
-        return dimensions.dim_lead(dimensions.lead_history(self.leads_with_status, self.archive.runs))
+        return self._dim_lead_with(self._attributes)
 
     @_relation
     def lead_versions(self) -> DataFrame:
-        """``dim_lead`` without its descriptive columns, which makes it much cheaper to reuse."""
-        return self.dim_lead.selectExpr("lead_key", *dimensions.VERSION_COLUMNS, "is_current")
+        """``dim_lead`` without its descriptive columns, which makes it much cheaper to compute and to reuse."""
+        versions = self.dim_lead if "dim_lead" in self.reused else self._dim_lead_with(attributes=())
+        return versions.selectExpr("lead_key", *dimensions.VERSION_COLUMNS, "is_current")
 
     @_relation
     def snap_leads(self) -> DataFrame:
@@ -137,8 +151,11 @@ class Star:
         """The send fact."""
         return facts.fact_sends(self.stg_sends, self.message_types, self.address_to_lead, self.lead_versions)
 
-    def fact_sends_at(self, run: datetime) -> DataFrame:
-        """The send fact as an earlier run built it. Later loads never move a version's start."""
+    def fact_sends_at(self, run: datetime, answered_by: DataFrame | None = None) -> DataFrame:
+        """The send fact as an earlier run built it. Later loads never move a version's start.
+
+        With ``answered_by``, only the sends to the addresses of those replies are resolved.
+        """
         address_leads = facts.address_to_lead(
             staging.stage_leads(self.archive.file_at("listings", run)),
             staging.stage_lead_status(self.archive.file_at("address_status", run)),
@@ -146,7 +163,7 @@ class Star:
         return facts.fact_sends(
             staging.stage_sends(self.archive.file_at("send_log", run)),
             self.message_types,
-            address_leads,
+            address_leads if answered_by is None else facts.at_addresses(address_leads, answered_by),
             self.lead_versions.where(F.col("valid_from") <= instant(run)),
         )
 
@@ -160,10 +177,10 @@ class Star:
         """The reply fact, from the whole newest log."""
         return facts.attribute_replies(self.replies, self.fact_sends)
 
-    def fact_replies_at(self, run: datetime) -> DataFrame:
-        """The reply fact as a full refresh in an earlier run would have built it."""
-        stg_replies = staging.stage_replies(self.archive.file_at("reply_log", run))
-        return facts.fact_replies(stg_replies, self.fact_sends_at(run))
+    def fact_replies_at(self, run: datetime, cutoff: date | None) -> DataFrame:
+        """The replies from ``cutoff`` on, as an earlier run attributed them."""
+        recent = in_time(staging.stage_replies(self.archive.file_at("reply_log", run)), "received_on", cutoff)
+        return facts.fact_replies(recent, self.fact_sends_at(run, answered_by=recent))
 
     @_relation
     def human_replies(self) -> DataFrame:

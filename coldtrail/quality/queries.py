@@ -11,14 +11,16 @@ from coldtrail.quality.rules import relations_read, violations
 from coldtrail.sources.archive import Archive
 from coldtrail.storage.warehouse import Warehouse
 
+_REUSED = ("dim_lead", "fact_sends", "fact_replies")
 
-def _whole_star(spark: SparkSession, archive_dir: str) -> Star:
-    return Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends", "fact_replies"])
+
+def _checked_star(spark: SparkSession, archive_dir: str) -> Star:
+    return Star.read(spark, archive_dir, _REUSED, attributes=marts.FEATURE_ATTRIBUTES)
 
 
 def _offending_values(spark: SparkSession, archive_dir: str, check_name: str) -> DataFrame:
     rules = checks.rules_named(check_name)
-    relations = _whole_star(spark, archive_dir).relations(relations_read(rules))
+    relations = _checked_star(spark, archive_dir).relations(relations_read(rules))
     return violations(relations, rules).drop("check_name")
 
 
@@ -40,7 +42,7 @@ def check_relationships(spark: SparkSession, archive_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The number of nulls in each column that is declared never null."""
     rules = checks.rules_named("not_null")
-    return checks.null_counts(_whole_star(spark, archive_dir).relations(relations_read(rules)), rules)
+    return checks.null_counts(_checked_star(spark, archive_dir).relations(relations_read(rules)), rules)
 
 
 def check_send_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -62,13 +64,13 @@ def check_no_future_replies(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run all data checks, and store each one's number of failures."""
-    report = checks.run_checks(_whole_star(spark, archive_dir).relations())
+    report = checks.run_checks(_checked_star(spark, archive_dir).relations())
     return Warehouse.open(spark, warehouse_dir).replace("quality_report", report)
 
 
 def warehouse_manifest(spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the row count and the content hash of every relation."""
-    return store_manifest(Warehouse.open(spark, warehouse_dir), _whole_star(spark, archive_dir).relations())
+    return store_manifest(Warehouse.open(spark, warehouse_dir), Star.read(spark, archive_dir, _REUSED).relations())
 
 
 def rejected_raw_rows(

@@ -82,13 +82,13 @@ def sends_after_bounce(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def outcomes_by_lead_attribute(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Whether tiering and address verification work: bounce and answer rates by lead attribute."""
-    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"])
+    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"], attributes=outreach.SCREENING_COLUMNS)
     return outreach.outcomes_by_attribute(star.fact_sends, star.human_replies, star.dim_lead)
 
 
 def reply_rate_by_category(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Which app categories answer, by the categories that each lead had at the send."""
-    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"])
+    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"], attributes=["categories"])
     return outreach.reply_rate_by_category(star.fact_sends, star.human_replies, star.dim_lead)
 
 

@@ -5,6 +5,7 @@ its file, except in the send log, which only grows and holds each line once, und
 """
 
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,28 @@ from coldtrail.storage.scratch import scratch_folder
 
 
 class Archive:
-    """Reads an archive folder. Loads are selected by literal times, so Parquet can skip the others."""
+    """Reads an archive folder, or as much of it as was loaded by ``until``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Loads are selected by literal times, so Parquet can skip the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, until: datetime | None = None):
         self.spark = spark
         self._root = Location(spark, str(path))
+        self._until = until
         self._tables: dict[str, DataFrame] = {}
         self._load_times: dict[str, list[datetime]] = {}
 
+    def as_of_previous_run(self) -> Self:
+        """The archive as it stood at the run before the newest, or at the only one."""
+        return type(self)(self.spark, self._root.path, until=min(self.runs[-2:], default=None))
+
     def table(self, name: str) -> DataFrame:
         """All rows of an input or a lookup."""
         if name not in self._tables:
-            path = (self._root / f"{name}.parquet").path
-            self._tables[name] = self.spark.read.schema(schemas.archived(name)).parquet(path)
+            rows = self.spark.read.schema(schemas.archived(name)).parquet((self._root / f"{name}.parquet").path)
+            is_cut = self._until is not None and name in schemas.LANDED
+            self._tables[name] = rows.where(F.col("loaded_at") <= instant(self._until)) if is_cut else rows
         return self._tables[name]
 
     def load_times(self, name: str) -> list[datetime]:

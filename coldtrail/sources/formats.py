@@ -4,15 +4,16 @@ Readers take a declared schema and fail on a malformed record. Writers keep ever
 is written reads back the same.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A JSON array is parsed in one task's memory, and a CSV file that may quote line breaks can't be split among
-# tasks either. So files of both kinds are written no larger than this.
-OBJECTS_PER_JSON_ARRAY = 10_000
+# tasks either. So files of both kinds are written about this large at most.
+BYTES_PER_JSON_ARRAY = 32 << 20
 RECORDS_PER_CSV_FILE = 1_000_000
 
 # RFC 4180: a header, inner quotes doubled, spaces significant.
@@ -34,15 +35,35 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def write_json_arrays(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write files that each hold one JSON array of at most ``OBJECTS_PER_JSON_ARRAY`` objects."""
+    """Write files that each hold one JSON array of up to ``BYTES_PER_JSON_ARRAY``, or of a single larger object.
+
+    Each task builds arrays from its own rows. An aggregate would shuffle the whole table first.
+    """
+    limit = BYTES_PER_JSON_ARRAY
+
+    def into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays: dict[str, bytearray] = {}
+
+        def close(folder: str) -> pa.RecordBatch:
+            return pa.record_batch({"folder": [folder], "json": pa.array([arrays.pop(folder) + b"]"], pa.binary())})
+
+        for batch in batches:
+            for folder, record in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                if folder in arrays and len(arrays[folder]) + len(record) + len(b",\n]\n") > limit:
+                    yield close(folder)
+                if folder in arrays:
+                    arrays[folder] += b",\n" + record
+                else:
+                    arrays[folder] = bytearray(b"[" + record)
+            while sum(map(len, arrays.values())) > 4 * limit:
+                yield close(max(arrays, key=lambda folder: len(arrays[folder])))
+        yield from map(close, list(arrays))
+
     fields = [column for column in rows.columns if column not in partition_by]
-    objects = rows.select(
-        *partition_by,
-        F.expr(f"monotonically_increasing_id() DIV {OBJECTS_PER_JSON_ARRAY} AS file"),
-        F.to_json(F.struct(*fields)).alias("object"),
-    )
-    array = F.expr(r"'[' || array_join(collect_list(object), ',\n') || ']' AS array")
-    arrays = objects.groupBy(*partition_by, "file").agg(array).drop("file")
+    folder = F.to_json(F.array(F.lit(""), *(F.col(column).cast("string") for column in partition_by)))
+    objects = rows.select(folder.alias("folder"), F.to_json(F.struct(*fields)).cast("binary").alias("json"))
+    values = [F.from_json("folder", "array<string>")[n].alias(column) for n, column in enumerate(partition_by, 1)]
+    arrays = objects.mapInArrow(into_arrays, objects.schema).select(*values, F.col("json").cast("string"))
     arrays.write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
 
 
@@ -63,9 +84,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write CSV with a header in every part file; nulls are empty fields."""
-    rows.write.partitionBy(*partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_CSV_FILE).csv(path)
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with the columns that its header names, all as text."""
+    return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+
+
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), header: bool = True) -> None:
+    """Write CSV, by default with a header in every part file; nulls are empty fields."""
+    writer = rows.write.partitionBy(*partition_by).options(**_CSV_DIALECT, maxRecordsPerFile=RECORDS_PER_CSV_FILE)
+    writer.csv(path, header=header)
 
 
 def read_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

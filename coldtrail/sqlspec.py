@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each lies in the ``sql`` folder beside its query. They read the archive's tables and each other by name, and
-take the most direct route however slow it is. The tests hold the Spark plans to them.
+take the most direct route however slow it is. The tests hold the Spark plans to them. A comment line such as
+``-- With previous_fact_sends as fact_sends.`` swaps one definition for another in all that a statement reads.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _RELATION_READ = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_SWAP = re.compile(r"^-- With (\w+) as (\w+)\.$", re.MULTILINE)
 
 
 @cache
@@ -20,16 +22,21 @@ def definitions() -> dict[str, str]:
 
 def standalone(sql: str, given: Collection[str] = ()) -> str:
     """``sql`` behind the definitions that it reads, except those that are ``given`` as tables."""
-    needed: dict[str, str] = {}
+    needed = {old: standalone(definitions()[new], given) for new, old in _SWAP.findall(sql)}
 
     def gather(text: str) -> None:
         for name in _RELATION_READ.findall(text):
             if name in definitions() and name not in needed and name not in given:
-                gather(definitions()[name])
-                needed[name] = f"{name} AS (\n{definitions()[name]})"
+                definition = definitions()[name]
+                if _SWAP.search(definition):
+                    definition = standalone(definition, given)
+                else:
+                    gather(definition)
+                needed[name] = definition
 
     gather(sql)
-    return "WITH " + ",\n".join([*needed.values(), f"result AS (\n{sql})"]) + "\nSELECT * FROM result"
+    clauses = ",\n".join(f"{name} AS (\n{text})" for name, text in (needed | {"result": sql}).items())
+    return f"WITH {clauses}\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers don't offer."""
 
+from collections.abc import Iterable
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -8,10 +10,17 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_STAMP_FORMAT = "%Y-%m-%dT%H%M%S.%f"
+
 
 def folder_stamp(moment: datetime) -> str:
     """A time as a folder name that sorts in order and has no colon, which Hadoop paths don't allow."""
-    return f"{moment:%Y-%m-%dT%H%M%S.%f}"
+    return moment.strftime(_STAMP_FORMAT)
+
+
+def stamped_time(stamp: str) -> datetime:
+    """The reverse of ``folder_stamp``."""
+    return datetime.strptime(stamp, _STAMP_FORMAT)
 
 
 @dataclass(frozen=True)
@@ -60,21 +69,30 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small marker file."""
-        stream = self._file_system.open(self._hadoop_path)
-        try:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small marker file."""
-        stream = self._file_system.create(self._hadoop_path)
-        try:
+    def write_text(self, text: str, followed_by: Iterable[Self] = ()) -> None:
+        """Write a short text, and stream the content of other files after it."""
+        with closing(self._file_system.create(self._hadoop_path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+            for file in followed_by:
+                with closing(file._file_system.open(file._hadoop_path)) as content:
+                    content.transferTo(stream)
 
     def rename(self, target: Self) -> None:
         """Give this file or folder a name that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def rename_over(self, target: Self) -> None:
+        """Put this file in the place of another, if there is one. A folder in that place is an error."""
+        if self._file_system.isDirectory(target._hadoop_path):
+            raise IsADirectoryError(target.path)
+        # A plain rename replaces a local file in one step. Other file systems have to be told that they may.
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+            files.rename(self._hadoop_path, target._hadoop_path, options)

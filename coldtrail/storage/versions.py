@@ -7,7 +7,7 @@ file, written last, makes it the current one. There is one writer at a time.
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from coldtrail.storage.location import Location
@@ -28,20 +28,27 @@ def _version_names(parent: Location) -> list[str]:
     return [name for name in parent.child_names() if _VERSION_NAME.fullmatch(name)]
 
 
-def current_version(parent: Location) -> Version | None:
-    """The newest committed version under ``parent``, if there is one."""
+def committed_versions(parent: Location) -> Iterator[Version]:
+    """The committed versions under ``parent`` that haven't been expired, newest first."""
     for name in reversed(_version_names(parent)):
         commit = parent / name / _COMMIT_FILE
         if commit.exists():
-            return Version(parent / name, json.loads(commit.read_text()))
-    return None
+            yield Version(parent / name, json.loads(commit.read_text()))
+
+
+def current_version(parent: Location) -> Version | None:
+    """The newest committed version under ``parent``, if there is one."""
+    return next(committed_versions(parent), None)
+
 
+def add_version(parent: Location, write: Callable[[Location], dict | None], details: dict) -> Version:
+    """Have ``write`` fill a new version and commit it, with any further details that it returns.
 
-def add_version(parent: Location, write: Callable[[Location], None], details: dict) -> Version:
-    """Have ``write`` fill a new version and commit it. If it fails, the previous version stays current."""
+    If it fails, the previous version stays current.
+    """
     number = max((int(name[1:]) for name in _version_names(parent)), default=0) + 1
     folder = parent / f"v{number:08d}"
-    write(folder)
+    details = details | (write(folder) or {})
     pending = folder / f"{_COMMIT_FILE}.pending"
     pending.write_text(json.dumps(details))
     pending.rename(folder / _COMMIT_FILE)

@@ -1,15 +1,22 @@
-"""A folder of named Parquet tables, each replaced as a whole or not at all."""
+"""A folder of named Parquet tables. Every change to a table takes effect as a whole or not at all.
 
+A table that only changes at its recent end is stored in labelled parts. A new version then writes just the parts that
+can change, and its commit names the older versions in which the others lie.
+"""
+
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldtrail.errors import NotFound
 from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import folder_or_scratch
-from coldtrail.storage.versions import Version, add_version, current_version
+from coldtrail.storage.versions import Version, add_version, current_version, superseded_versions
+
+_PART = "part"
 
 
 @dataclass(frozen=True)
@@ -23,28 +30,88 @@ class Warehouse:
         """The warehouse at ``path``, or a new one in scratch space if there is no path."""
         return cls(folder_or_scratch(spark, path, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Self:
+        """The warehouse at ``path``, which must be there."""
+        if not Location(spark, path).exists():
+            raise NotFound(f"there is no warehouse at {path}")
+        return cls.open(spark, path)
+
     @property
     def spark(self) -> SparkSession:
         """The session that reads and writes the tables."""
         return self.root.spark
 
-    def find(self, name: str) -> DataFrame | None:
-        """The table's current rows, or None if it was never stored."""
+    def find(self, name: str, without: Collection[str] = ()) -> DataFrame | None:
+        """The table's current rows, ``without`` some of its parts, or None if it was never stored."""
         version = current_version(self.root / name)
-        return self._rows(version) if version else None
+        return self._rows(name, version, without) if version else None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, without: Collection[str] = ()) -> DataFrame:
         """The current rows of a table that must exist."""
-        rows = self.find(name)
+        rows = self.find(name, without)
         if rows is None:
             raise NotFound(f"{self.root.path} has no table {name}")
         return rows
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def parts(self, name: str) -> list[str]:
+        """The labels of a table's parts, in order; none if it is stored whole."""
+        return sorted(self._details(name).get("parts", {}))
+
+    def notes(self, name: str) -> dict:
+        """What the table's last writer recorded about it."""
+        return self._details(name).get("notes", {})
+
+    def replace(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Store ``rows``, which may be computed from the table itself, and return them as stored."""
-        details = {"schema": rows.schema.jsonValue()}
-        return self._rows(add_version(self.root / name, lambda to: rows.write.parquet(to.path), details))
+        details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
+        return self._rows(name, add_version(self.root / name, lambda to: rows.write.parquet(to.path), details))
+
+    def replace_parts(
+        self,
+        name: str,
+        rows: DataFrame,
+        label: Column,
+        keep: Collection[str] = (),
+        take_notes: Callable[[DataFrame], dict] = lambda written: {},
+    ) -> DataFrame:
+        """Replace all but the parts to ``keep`` by ``rows``, in parts by ``label``, and return the whole table."""
+        kept = {part: home for part, home in self._details(name).get("parts", {}).items() if part in keep}
+
+        def write(folder: Location) -> dict:
+            rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder.path)
+            written = dict.fromkeys(_labels_in(folder), folder.name)
+            if overlap := sorted(written.keys() & kept.keys()):
+                raise ValueError(f"new rows of {name} belong to parts that were to be kept: {', '.join(overlap)}")
+            return {"parts": kept | written, "notes": take_notes(self._read_parts(name, rows.schema, written))}
 
-    def _rows(self, version: Version) -> DataFrame:
+        return self._rows(name, add_version(self.root / name, write, {"schema": rows.schema.jsonValue()}))
+
+    def superseded(self, name: str) -> list[Location]:
+        """The folders of older versions, or of parts of them, that the table no longer needs."""
+        parts, unused = self._details(name).get("parts", {}), []
+        for version in superseded_versions(self.root / name):
+            if version.name in parts.values():
+                unused += [version / f"{_PART}={part}" for part in _labels_in(version) if parts.get(part) != version.name]
+            else:
+                unused.append(version)
+        return unused
+
+    def _details(self, name: str) -> dict:
+        version = current_version(self.root / name)
+        return version.details if version else {}
+
+    def _rows(self, name: str, version: Version, without: Collection[str] = ()) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        return self.spark.read.schema(schema).parquet(version.folder.path)
+        if "parts" not in version.details:
+            return self.spark.read.schema(schema).parquet(version.folder.path)
+        parts = {part: home for part, home in version.details["parts"].items() if part not in without}
+        return self._read_parts(name, schema, parts)
+
+    def _read_parts(self, name: str, schema: StructType, homes: dict[str, str]) -> DataFrame:
+        paths = [(self.root / name / home / f"{_PART}={part}").path for part, home in homes.items()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _labels_in(version: Location) -> list[str]:
+    return [child.removeprefix(f"{_PART}=") for child in version.child_names() if child.startswith(f"{_PART}=")]

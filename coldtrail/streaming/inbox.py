@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from coldtrail.errors import OutOfOrder
+from coldtrail.functions.dates import instant
 from coldtrail.sources import schemas
+from coldtrail.sources.landing import Landing
 from coldtrail.storage.appendonly import AppendOnlyTable
-from coldtrail.storage.location import Location, folder_stamp
+from coldtrail.storage.location import Location, folder_stamp, stamped_time
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,18 @@ class Inbox:
             raise OutOfOrder(f"{name} already has a load later than {loaded_at}")
         table.append_once(part, rows)
 
+    def catch_up(self, name: str, landing: Landing) -> None:
+        """Deliver an input's file from every run that has landed since its last load, as a load of that run's time.
+
+        The send log only grows, so just its new lines are delivered.
+        """
+        table = self._table(name)
+        for landed in landing.runs_after(max(map(stamped_time, table.parts()), default=datetime.min)):
+            rows = landed.files.records[name]
+            if name == "send_log" and table.parts():
+                rows = rows.distinct().subtract(table.read().select("line").distinct())
+            self.deliver(name, landed.run_time, rows.select(instant(landed.run_time).alias("loaded_at"), "*"))
+
     def stream(self, name: str) -> DataFrame:
         """An input's rows as they arrive, with their declared schema."""
         return self._table(name).stream()
