@@ -2,7 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from coldtrail.session import DEFAULT_SETTINGS
 from coldtrail.storage.location import Location
@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +50,19 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written during a test. A query's result shows nothing of the plans behind them."""
+    frames, begin_write = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        frames.append(rows)
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every lookup too large to broadcast, as on a cluster with much data."""

@@ -61,6 +61,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows: DataFrame) -> list[tuple[str, set[str]]]:
+    """Each node of the physical plan, or of the final one if the frame was run, with the columns that it puts out."""
+
+    def items(sequence):
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def walk(node):
+        yield node.simpleString(100), {column.name() for column in items(node.output())}
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else items(node.children()):
+            yield from walk(child)
+
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
 def read_archive(path) -> dict[str, list]:
     return {name: pq.read_table(f"{path}/{name}.parquet").to_pylist() for name in TABLES}
 

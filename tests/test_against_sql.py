@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns the rows of its statement."""
+"""Every query that SQL can state returns the rows of its statement, by plans that can grow with the data."""
+
+import re
 
 import pytest
 
@@ -7,14 +9,18 @@ from coldtrail.sqlspec import definitions
 from tests.support import physical_plan
 
 STATED = [name for name in QUERIES if name in definitions()]
-WITH_LARGE_LOOKUPS = ["dropped_sends", "feature_matrix"]
+WITH_LARGE_LOOKUPS = [
+    *(name for name in STATED if name.startswith(("fact_", "mart_", "stream_"))),
+    *("dim_lead", "snap_leads", "dropped_sends", "feature_matrix", "quality_report"),
+]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, odd_archive, odd_twin, name):
+def test_query_matches_its_statement(spark, odd_archive, odd_twin, written, name):
     rows = QUERIES[name](spark, odd_archive)
     odd_twin.assert_same(rows, name)
-    assert not any(node in physical_plan(rows) for node in ("Cartesian", "NestedLoop", "Python"))
+    for plan in map(physical_plan, [rows, *written]):
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_LOOKUPS)

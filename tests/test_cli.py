@@ -1,3 +1,4 @@
+import shlex
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ def home(spark, tmp_path_factory):
 
 
 def run(command_line):
-    return main(command_line.split())
+    return main(shlex.split(command_line))
 
 
 def test_a_gated_build_with_a_failure_exits_with_an_error(spark, tmp_path, capsys):
@@ -49,6 +50,7 @@ def test_rebuild_fills_a_new_warehouse_from_a_landed_day(spark, home, tmp_path):
         ("check", "failures"),
         ("manifest", "mart_weekly_funnel"),
         ("report campaign_performance", "Second pitch"),
+        ("sql 'SELECT max(campaign_name) FROM dim_campaign'", "Second pitch"),
         ("stream replies", "auto-ack"),
         ("stream alerts", "demo-delta"),
         ("stream weekly-sends", "pitch-b"),
@@ -62,7 +64,7 @@ def test_commands_on_a_stored_warehouse(home, capsys, command, shown):
 
 def test_scoring_needs_a_trained_model(home, capsys):
     assert run(f"score --warehouse {home}/wh") == 1
-    assert run(f"train --trees 2 --warehouse {home}/wh") == 0
+    assert run(f"train --trees 2 --tasks 3 --warehouse {home}/wh") == 0
     assert "not cross-validated" in capsys.readouterr().out
     assert run(f"score --campaign research --warehouse {home}/wh") == 0
     assert "|demo-zeta|zeta@example.com|research" in capsys.readouterr().out
@@ -73,6 +75,32 @@ def test_export_writes_four_folders(home, tmp_path, capsys):
     assert len(list(Path(capsys.readouterr().out.strip()).glob("*.csv/part-*"))) == 4
 
 
+def test_publish_prints_the_fixed_paths(home, tmp_path, capsys):
+    assert run(f"publish --warehouse {home}/wh --output {tmp_path}") == 0
+    assert sorted(map(Path, capsys.readouterr().out.split())) == sorted(tmp_path.glob("*.csv")) != []
+
+
+def test_refreshing_the_replies_again_replaces_them(home, capsys):
+    assert run(f"refresh-replies --input {home}/in --warehouse {home}/wh --lookback-days 1") == 0
+    assert {"|kept    |1    |", "|replaced|1    |"} <= set(capsys.readouterr().out.splitlines())
+
+
+def test_streams_take_in_the_days_that_landed_while_they_were_not_run(spark, tmp_path, capsys):
+    def stream(name):
+        capsys.readouterr()
+        assert run(f"stream {name} --warehouse {tmp_path}/wh") == 0
+        return capsys.readouterr().out
+
+    for day, tier in zip((13, 14, 15), "ABA"):
+        replies = [f"2026-09-12 reply only-on-{day}@example.com"]
+        Inputs([listing("alpha", tier=tier)], sends=SENDS[: day - 10], replies=replies).write(tmp_path / "in")
+        run(f"build --input {tmp_path}/in --warehouse {tmp_path}/wh --run-time 2026-09-{day} --stop-after stg_leads")
+        if day != 14:
+            changes, ingested, _ = map(stream, ("lead-changes", "replies", "weekly-sends"))
+    assert changes.count("demo-alpha") == 3 and "only-on-14" in ingested
+    assert spark.read.parquet(f"{tmp_path}/wh/streams/inbox/send_log/parts/*").count() == 5
+
+
 def test_a_rerun_supersedes_the_first_tables(home, capsys):
     assert run(f"check-rerun --warehouse {home}/wh --lookups {home}/in") == 0
     capsys.readouterr()

@@ -1,10 +1,19 @@
 import csv
+import io
 from datetime import date
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from coldtrail.jobs.dashboard import publish
 from coldtrail.jobs.export import read_back, write_exports
 from coldtrail.sources import schemas
+from coldtrail.storage.warehouse import Warehouse
 from tests.support import frame, mapping
 
+AWKWARD = ' "a", b\\\nç '
+
 
 def exported(path):
     """An export's records, as another program reads them."""
@@ -15,10 +24,10 @@ def exported(path):
     return records
 
 
-def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(spark, folder, tmp_path, no_coalescing):
-    awkward = ' "a", b\\\nç '
-    campaigns = [("later", *[None] * 6), ("first", awkward, None, None, 2, date(2026, 9, 1), "private")]
-    relations = {
+@pytest.fixture
+def relations(spark):
+    campaigns = [("later", *[None] * 6), ("first", AWKWARD, None, None, 2, date(2026, 9, 1), "private")]
+    return {
         "dim_campaign": frame(spark, schemas.CAMPAIGNS, campaigns),
         "mart_weekly_funnel": frame(spark, "week_start date, emails_sent bigint", []),
         "mart_reply_rate_by_message_type": frame(
@@ -28,12 +37,15 @@ def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(spark, folder, t
             "string(id) AS slug", "DATE '2026-09-01' - int(id) AS sent_on", "id = 0 AS replied"
         ),
     }
+
+
+def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(relations, folder, tmp_path, no_coalescing):
     write_exports({name: rows.union(rows) for name, rows in relations.items()}, folder)
     written = write_exports(relations, folder)
     latest = tmp_path / (tmp_path / "LATEST").read_text()
 
     assert [list(record.values()) for record in exported(latest / "dim_campaign.csv")] == [
-        ["first", awkward, "", "", "2", "2026-09-01"],
+        ["first", AWKWARD, "", "", "2", "2026-09-01"],
         ["later", "", "", "", "", ""],
     ]
     assert exported(latest / "mart_reply_rate_by_message_type.csv")[0]["reply_rate"] == "0.0005"
@@ -43,3 +55,28 @@ def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(spark, folder, t
 
     records = read_back(relations, written).where("export_name = 'mart_ml_training_set'")
     assert mapping(records, "position", "row_key") == {n: record["slug"] for n, record in enumerate(training, 1)}
+
+
+def test_published_files_are_whole_exports_at_fixed_paths(spark, relations, folder, tmp_path, no_coalescing):
+    warehouse = Warehouse(folder / "warehouse")
+
+    def contents():
+        return {path.stem: path.read_bytes() for path in (tmp_path / "out").glob("[!.]*")}
+
+    def published(**tables):
+        for name, rows in tables.items():
+            warehouse.replace(name, rows)
+        publish(spark, warehouse.root.path, f"{tmp_path}/out")
+        return contents()
+
+    published(**{name: rows.union(rows) for name, rows in relations.items()})
+    files, parts = published(**relations), write_exports(relations, folder / "parts")
+    assert files.keys() == relations.keys() and files["mart_weekly_funnel"] == b"week_start,emails_sent\n"
+    for name, content in files.items():
+        assert list(csv.DictReader(io.StringIO(content.decode()))) == exported(Path(parts.path) / f"{name}.csv")
+    assert published() == files
+
+    failing = relations["mart_ml_training_set"].withColumn("replied", F.array("replied"))
+    with pytest.raises(Exception, match="UNSUPPORTED_DATA_TYPE"):
+        published(dim_campaign=relations["dim_campaign"].limit(1), mart_ml_training_set=failing)
+    assert contents() == files

@@ -38,11 +38,13 @@ def test_lines_are_neither_quoted_nor_trimmed(spark, tmp_path):
 
 
 def test_json_arrays_are_valid_and_bounded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(formats, "OBJECTS_PER_JSON_ARRAY", 10)
-    formats.write_json_arrays(spark.range(0, 95, 1, 2), f"{tmp_path}/ids")
-    arrays = [json.loads(part.read_text()) for part in (tmp_path / "ids").glob("part-*")]
-    assert max(map(len, arrays)) == 10
-    assert sorted(item["id"] for array in arrays for item in array) == list(range(95))
+    monkeypatch.setattr(formats, "BYTES_PER_JSON_ARRAY", 100)
+    rows = spark.range(0, 950, 1, 2).selectExpr("id", "nullif(id % 7, 0) AS load")
+    formats.write_json_arrays(rows, f"{tmp_path}/ids", partition_by=["load"])
+    texts = [part.read_text() for part in (tmp_path / "ids").glob("*/part-*")]
+    assert 85 < max(map(len, texts)) <= 100 and len(texts) < 140
+    assert sorted(item["id"] for text in texts for item in json.loads(text)) == list(range(950))
+    assert bag(formats.read_json_arrays(spark, f"{tmp_path}/ids", rows.schema)) == bag(rows)
 
 
 def test_json_numbers_and_booleans_are_read_as_text(spark, tmp_path):

@@ -1,6 +1,7 @@
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldtrail.concurrency import map_concurrently
 from coldtrail.errors import JobError
@@ -36,6 +37,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
     assert len(superseded_versions(folder / "numbers")) == 2
 
 
+def test_parts_are_replaced_together_or_not_at_all(spark, folder):
+    warehouse, tens = Warehouse(folder), F.expr("string(id DIV 10)")
+    warehouse.replace_parts("numbers", spark.range(30), tens)
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace_parts("numbers", failing_rows(spark), tens, keep=["1"])
+    with pytest.raises(ValueError, match="to be kept: 1"):
+        warehouse.replace_parts("numbers", spark.range(15), tens, keep=["1"])
+    assert warehouse.read("numbers").count() == 30
+
+    stored = warehouse.replace_parts("numbers", spark.range(2), tens, ["1"], lambda rows: {"written": rows.count()})
+    assert sorted(row.id for row in stored.collect()) == [0, 1, *range(10, 20)]
+    assert (warehouse.parts("numbers"), warehouse.notes("numbers")) == (["0", "1"], {"written": 2})
+    assert warehouse.read("numbers", without=["0", "1"]).collect() == []
+
+
 def test_a_missing_table(folder):
     assert Warehouse(folder).find("numbers") is None
     with pytest.raises(LookupError):

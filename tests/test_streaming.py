@@ -1,12 +1,15 @@
 """The streams under restarts, repeated micro-batches and piled-up loads."""
 
+from contextlib import nullcontext
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coldtrail.session import default_setting
 from coldtrail.sources import schemas
 from coldtrail.storage.appendonly import AppendOnlyTable
+from coldtrail.streaming.batches import STATE_STORE_SETTING
 from coldtrail.streaming.inbox import Inbox
 from coldtrail.streaming.leads import feed_lead_changes
 from coldtrail.streaming.replies import alert_on_replies, ingest_replies
@@ -15,6 +18,7 @@ from tests.scenario import MESSAGE_TYPES, listing
 from tests.support import bag, frame, mapping
 
 TIMES = [datetime(2026, 10, day, 7, 15) for day in range(1, 5)]
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -76,6 +80,15 @@ def test_a_send_counts_once_and_a_later_bounce_still_counts(spark, inbox, folder
     assert job().collect() == [(date(2026, 8, 31), "pitch-c", 2, 1, 2, 0)]
 
 
+@pytest.mark.parametrize(("chosen", "extension"), [(None, ".zip"), (HEAP_STORE, ".delta")])
+def test_state_is_kept_in_rocksdb_unless_the_session_names_a_store(spark, inbox, folder, tmp_path, chosen, extension):
+    deliver(inbox, "send_log", TIMES[0], ["2026-09-01 pitch a"])
+    with default_setting(spark, STATE_STORE_SETTING, chosen) if chosen else nullcontext():
+        count_weekly_sends(inbox, folder, frame(spark, schemas.MESSAGE_TYPES, MESSAGE_TYPES))
+        assert spark.conf.get(STATE_STORE_SETTING, None) == chosen
+    assert {path.suffix for path in tmp_path.glob("checkpoint/state/0/0/1.*")} & {".zip", ".delta"} == {extension}
+
+
 def test_a_human_reply_is_announced_once_even_without_a_send(spark, inbox, folder):
     keys = "address string, campaign_id string, send_id string, lead_key string, slug string, message_type string"
     no_sends = frame(spark, f"{keys}, sent_on date, touch_number int", [])
