@@ -76,7 +76,7 @@ def _encoder(vocabulary: ByteVocabulary) -> ChunkCache:
         ids = speculator.encode(symbols, offsets_of(list(map(len, spelled))))
         return join_lists(ids, offsets_of(list(map(len, words))))
 
-    return ChunkCache(encode_chunks, vocabulary.restarts_at_spaces)
+    return ChunkCache(encode_chunks, vocabulary.restarts_at_words)
 
 
 class _Decoder:

@@ -1,16 +1,19 @@
 """Tokenize each distinct stretch of text once. A corpus has far fewer of them than words."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from coldtrail.llm.arrays import binary_array, join_lists, raw_bytes, slices
+from coldtrail.llm.vocabulary import STOPS
 
 _SLICE_BYTES = 4 << 20
 _NEW_CHUNK_BYTES = 256 << 10
-# With the hash table that each slice builds over them, the remembered chunks take about 100 MB.
-_REMEMBERED_BYTES = 5 << 20
+# With their ids and offsets, the remembered chunks take five times this.
+_REMEMBERED_BYTES = 12 << 20
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -20,12 +23,13 @@ _WIDE_SPACE_ENDINGS = np.array([int.from_bytes(chr(space).encode()[-2:]) for spa
 class ChunkCache:
     """Cuts texts into chunks, has ``encode`` turn those that it hasn't met into ids, and joins the ids up again.
 
-    A chunk is a run of white space and what follows up to the next, or a whole text without ``cut_at_spaces``.
+    Texts are cut before each run of white space and between a letter and one of the ``STOPS``, or not at all
+    without ``cut_at_words``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], cut_at_spaces: bool):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], cut_at_words: bool):
         self._encode = encode
-        self._cut_at_spaces = cut_at_spaces
+        self._cut_at_words = cut_at_words
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0)
@@ -35,24 +39,29 @@ class ChunkCache:
         for batch in batches:
             for texts in _by_bytes(batch, _SLICE_BYTES):
                 data, offsets = raw_bytes(texts)
-                is_cut = _opens_space(data) if self._cut_at_spaces else np.zeros(len(data) + 1, bool)
+                is_cut = _word_ends(data) if self._cut_at_words else np.zeros(len(data) + 1, bool)
                 is_cut[offsets] = True
                 cuts = np.flatnonzero(is_cut)
                 yield join_lists(self._look_up(binary_array(data, cuts)), np.searchsorted(cuts, offsets))
 
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
         self._forget_rare_chunks()
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        coded = chunks.dictionary_encode()
+        # The remembered chunks probe the slice's table and not the reverse, since that one fits a processor's cache.
+        met_as = pc.index_in(self._chunks, coded.dictionary).fill_null(-1).to_numpy()
+        place = np.full(len(coded.dictionary), -1)
+        place[met_as[met_as >= 0]] = np.flatnonzero(met_as >= 0)
+
+        new = coded.dictionary.filter(place < 0)
+        place[place < 0] = len(self._chunks) + np.arange(len(new))
         new_ids = [
-            self._encode([chunk.decode(errors="replace") for chunk in new.to_pylist()])
-            for new in _by_bytes(coded.dictionary[known:], _NEW_CHUNK_BYTES)
+            self._encode([chunk.decode(errors="replace") for chunk in some.to_pylist()])
+            for some in _by_bytes(new, _NEW_CHUNK_BYTES)
         ]
-        self._chunks, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        uses = np.bincount(coded.indices[known:].to_numpy(), minlength=len(self._chunks)).astype(float)
-        uses[:known] += self._uses
-        self._uses = uses
-        return self._ids.take(coded.indices[known:])
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *new_ids])
+        self._uses = np.append(self._uses, np.zeros(len(new)))
+        self._uses[place] += 1
+        return self._ids.take(place).take(coded.indices)
 
     def _forget_rare_chunks(self) -> None:
         sizes = np.diff(raw_bytes(self._chunks)[1])
@@ -66,11 +75,14 @@ def _by_bytes(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     return slices(values, np.diff(raw_bytes(values)[1]), limit)
 
 
-def _opens_space(data: np.ndarray) -> np.ndarray:
-    """Mark the ASCII white space that follows no white space, with one more mark, unset, for the end."""
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes before which a text may be cut, with one more mark, unset, for the end."""
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    at = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
-    two_before = data[at - 2].astype(np.int32) << 8 | data[at - 1]
-    opens = np.zeros(len(data) + 1, bool)
-    opens[at] = ~np.isin(two_before, _WIDE_SPACE_ENDINGS, kind="table")
-    return opens
+    spaces = np.flatnonzero(is_space[2:] & ~is_space[1:-1]) + 2
+    two_before = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
+    stops = np.flatnonzero(reduce(np.logical_or, (data[1:] == stop for stop in STOPS.encode()))) + 1
+    lower_cased = data[stops - 1] | 0x20
+    marks = np.zeros(len(data) + 1, bool)
+    marks[spaces] = ~np.isin(two_before, _WIDE_SPACE_ENDINGS, kind="table")
+    marks[stops] = (lower_cased >= ord("a")) & (lower_cased <= ord("z"))
+    return marks

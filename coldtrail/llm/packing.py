@@ -22,7 +22,7 @@ from coldtrail.llm.arrays import binary_array, offsets_of, ranges
 from coldtrail.llm.chunks import ChunkCache
 from coldtrail.llm.frames import share, unwrap, utf8, wrap
 from coldtrail.llm.genetic import Breeder
-from coldtrail.llm.vocabulary import restarts_at_spaces
+from coldtrail.llm.vocabulary import restarts_at_words
 from coldtrail.storage.scratch import materialize
 
 _INDIVIDUAL = "pool long, island int, lengths array<int>, packing array<int>, cost array<long>"
@@ -106,7 +106,7 @@ def _library_encoder(tokenizer_path: str) -> ChunkCache:
         encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    return ChunkCache(encode, restarts_at_spaces(json.loads(tokenizer.to_str())))
+    return ChunkCache(encode, restarts_at_words(json.loads(tokenizer.to_str())))
 
 
 def _pieces(documents: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -135,8 +135,10 @@ def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
 
     island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     population = pools.select("pool", island, F.col("members.length").alias("lengths"))
+    # An island is few bytes but much work, so Spark must not choose the number of tasks by size.
+    n_tasks = min(n_pools * evolution.islands, items.sparkSession._jconf.numShufflePartitions())
     for epoch in range(evolution.epochs):
-        islands = population.repartition(n_pools * evolution.islands, "pool", "island").groupBy("pool", "island")
+        islands = population.repartition(n_tasks, "pool", "island").groupBy("pool", "island")
         population = islands.applyInArrow(_island(capacity, evolution, epoch), _INDIVIDUAL)
     winners = population.groupBy("pool").agg(F.min(F.struct("cost", "packing"))["packing"].alias("packing"))
 

@@ -18,6 +18,9 @@ Merges = dict[tuple[int, int], tuple[int, int]]
 
 GONE = -1
 
+# Punctuation that no known split pattern joins to the letter before it.
+STOPS = ".,;:!?"
+
 # The split pattern of vocabularies that drop white space.
 _SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -110,7 +113,7 @@ class ByteVocabulary:
             for rank, (left, right) in enumerate(spec["model"]["merges"])
         }
         self.decodes_to_bytes = spec["decoder"] is not None
-        self.restarts_at_spaces = restarts_at_spaces(spec)
+        self.restarts_at_words = restarts_at_words(spec)
 
     def words(self, text: str) -> list[str | int]:
         """The stretches of a text between which nothing merges, one character per byte; special tokens as ids."""
@@ -135,8 +138,8 @@ def load_vocabulary(path: str) -> PieceVocabulary | ByteVocabulary:
     return PieceVocabulary(path) if path.endswith(".model") else ByteVocabulary(path)
 
 
-def restarts_at_spaces(spec: dict) -> bool:
-    """Whether a tokenizers model is known to give the same ids if a text is cut before each run of white space."""
+def restarts_at_words(spec: dict) -> bool:
+    """Whether a tokenizers model is known to give the same ids if a text is cut where its words end."""
     local_normalizers = [
         {"type": "NFC"},
         {"type": "Lowercase"},
@@ -144,12 +147,13 @@ def restarts_at_spaces(spec: dict) -> bool:
     ]
     drops_spaces = {"type": "Split", "pattern": {"Regex": _SPACELESS_WORDS}, "behavior": "Removed", "invert": True}
     *splits, to_bytes = _steps(spec["pre_tokenizer"]) or [{}]
+    added = spec["added_tokens"]
     return (
         to_bytes.get("type") == "ByteLevel"
         and not to_bytes["add_prefix_space"]
         and splits == ([] if to_bytes["use_regex"] else [drops_spaces])
         and all(step in local_normalizers for step in _steps(spec["normalizer"]))
-        and all(map(_is_plain_token, spec["added_tokens"]))
+        and all(_is_plain_token(token) and not re.search(rf"[\s{STOPS}]", token["content"]) for token in added)
     )
 
 
@@ -160,8 +164,7 @@ def _steps(component: dict | None) -> list[dict]:
 
 
 def _is_plain_token(token: dict) -> bool:
-    has_options = any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not has_options and not re.search(r"\s", token["content"])
+    return not any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
 
 
 def _require_plain_byte_model(spec: dict, path: str) -> None:
