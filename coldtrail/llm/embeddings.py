@@ -1,9 +1,15 @@
 """Group embeddings whose cosine reaches a threshold, by the collision counting in ``projections``.
 
-Copies of a vector are one node from the start. A crowded cell is cut into blocks, and each pair of blocks is a task of
-its own. Pairs never leave a task: it reports each node's number of links, and one link per node for the grouping.
+Pairs never leave a task: it reports each node's number of links, and one link per node for the grouping. Three things
+keep a large group of copies from costing its square or filling one task:
+
+- Exact copies are a single node from the start.
+- Near copies form a clique. Vectors within half the threshold's angle of one point are all linked to each other, so
+  their links are counted without being looked at. They are still searched against everything else.
+- What is crowded even then is cut into blocks, and each pair of blocks is searched on its own.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +23,11 @@ from coldtrail.llm.projections import ProjectionPlan
 from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
+_CELL = ["dimensions", "tiling", "cell"]
+_NO_CLIQUE = -1
+# Cliques are looked for around the means of this many of the most crowded cells. They only ever save time.
+_MOST_CLIQUES = 256
+
 
 @dataclass(frozen=True)
 class Search:
@@ -48,21 +59,21 @@ def near_duplicate_vectors(
     vector = F.col(vector_column)
     digest = F.when(_is_usable(vector), F.array(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
     rows = embeddings.select(F.col(id_column).alias("id"), vector.alias("vector"), digest.alias("digest"))
-    copies = rows.where("digest IS NOT NULL").groupBy("digest")
-    distinct = copies.agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first"))
+    summary = F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first")
+    distinct = rows.where("digest IS NOT NULL").groupBy("digest").agg(*summary)
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     plan = ProjectionPlan.calibrate(nodes.count(), threshold, search.recall, search.cell_size, search.seed)
-    found = materialize(_link(nodes, plan, search.block_size))
+    found = materialize(_link(nodes.select("node", "copies", "vector"), plan, search.block_size))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     led = with_leaders(nodes.drop("vector"), found.where("node <> root").selectExpr("node AS a", "root AS b"))
-    outcomes = led.join(degrees, "node", "left").selectExpr("digest", "leader", "nvl(n_links, 0) + copies - 1 AS n_links")
+    outcomes = materialize(led.join(degrees, "node", "left").select("digest", "leader", "n_links", "copies"))
 
-    judged = lookup_join(rows.drop("vector"), materialize(outcomes), ["digest"], "left", spread_by="id")
+    judged = lookup_join(rows.drop("vector"), outcomes, ["digest"], "left", spread_by="id")
     component = F.coalesce("leader", "id")
     return judged.select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
     )
@@ -75,41 +86,65 @@ def _is_usable(vector: Column) -> Column:
 
 def _link(nodes: DataFrame, plan: ProjectionPlan, block_size: int) -> DataFrame:
     """Rows of a linked ``node``, some of its ``n_links``, and a ``root`` that it is connected with."""
-
-    @F.arrow_udf("array<long>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        codes = np.empty((len(vectors), plan.tilings), np.int64)
-        for length in np.unique(lengths):
-            codes[lengths == length] = plan.cells(_matrix(vectors.filter(lengths == length)))
-        return list_array(codes.ravel(), np.arange(len(vectors) + 1) * plan.tilings)
+    nodes = nodes.withColumns({"dimensions": F.size("vector"), "cells": _per_vector(plan.cells, plan.tilings)})
+    centres = _crowd_centres(nodes.withColumn("cell", F.col("cells")[0]), block_size)
+    clique = _per_vector(lambda vectors: plan.cliques(vectors, centres)[:, None], 1)[0]
+    nodes = nodes.withColumn("clique", clique if centres else F.lit(_NO_CLIQUE).cast("long"))
 
     def link_blocks(rows: pa.Table) -> pa.Table:
         return _link_blocks(rows, plan)
 
-    cell = ["dimensions", "tiling", "cell"]
-    placed = nodes.select(
-        "node", "copies", "vector", F.size("vector").alias("dimensions"), F.posexplode(cells("vector")).alias(*cell[1:])
-    )
-    sizes = placed.groupBy(cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    split = placed.join(materialize(sizes.where("blocks > 1")), cell, "left")
-    met = split.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tasks = met.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    grouped = tasks.drop("blocks", "partner").groupBy(*cell, "low", "high")
-    return grouped.applyInArrow(link_blocks, "node long, n_links long, root long")
+    placed = nodes.select("*", F.posexplode("cells").alias("tiling", "cell")).drop("cells")
+    tasks = _pair_blocks(placed, block_size).groupBy(*_CELL, "low", "high")
+    searched = tasks.applyInArrow(link_blocks, "node long, n_links long, root long")
+
+    members = nodes.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    counted = members.join(F.broadcast(cliques), "clique").selectExpr("node", "total - copies AS n_links", "root")
+    return searched.unionByName(counted)
+
+
+def _crowd_centres(nodes: DataFrame, block_size: int) -> list[list[float]]:
+    cell = ["dimensions", "cell"]
+    crowded = nodes.groupBy(cell).count().where(F.col("count") > block_size)
+    largest = materialize(crowded.orderBy(F.desc("count"), *cell).limit(_MOST_CLIQUES))
+    values = nodes.join(F.broadcast(largest), cell).select(*largest.columns, F.posexplode("vector"))
+    means = values.groupBy(*largest.columns, "pos").agg(F.avg("col").alias("mean"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
+    return [row.centre for row in means.groupBy(largest.columns).agg(centre).orderBy(F.desc("count"), *cell).collect()]
+
+
+def _pair_blocks(placed: DataFrame, block_size: int) -> DataFrame:
+    """Repeat each row for every pair of blocks, ``low`` and ``high``, that its own ``block`` must be searched in.
+
+    A clique that crowds a cell has blocks of its own there, which are paired with all others but not with each other.
+    """
+    counts = placed.groupBy(*_CELL, "clique").count()
+    crowd = F.when(F.col("count") > block_size, F.col("clique")).otherwise(_NO_CLIQUE).alias("crowd")
+    crowds = counts.groupBy(*_CELL, crowd).agg(F.ceil(F.sum("count") / block_size).alias("blocks"))
+    layouts = crowds.groupBy(_CELL).agg(F.map_from_entries(F.collect_list(F.struct("crowd", "blocks"))).alias("layout"))
+    split_cells = materialize(layouts.where(F.array_max(F.map_values("layout")) > 1))
+
+    layout = F.coalesce("layout", F.create_map(F.lit(_NO_CLIQUE), F.lit(1)).cast("map<long, long>"))
+    crowd = F.when(F.map_contains_key(layout, F.col("clique")), F.col("clique")).otherwise(_NO_CLIQUE)
+    block = F.shiftleft(crowd, 32) + F.pmod(F.xxhash64("node"), layout[crowd])
+    rows = placed.join(split_cells, _CELL, "left").withColumns({"crowd": crowd, "block": block})
+    met = rows.select("*", F.explode(layout).alias("other", "blocks")).where(f"other <> crowd OR other = {_NO_CLIQUE}")
+    met = met.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    partner = F.shiftleft("other", 32) + F.col("index")
+    pair = F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high")
+    return met.select(*placed.columns, "block", *pair)
 
 
 def _link_blocks(rows: pa.Table, plan: ProjectionPlan) -> pa.Table:
     """Search one block of a cell with the vectors of another, or of the same."""
+    rows = rows.sort_by("block")
     tiling, low, high = (rows[name][0].as_py() for name in ("tiling", "low", "high"))
-    node, copies, block = (rows[name].to_numpy() for name in ("node", "copies", "block"))
+    node, copies, block, clique = (rows[name].to_numpy() for name in ("node", "copies", "block", "clique"))
     vectors = _matrix(rows["vector"].combine_chunks())
-    queries, others = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    a, b = plan.candidates(vectors[queries], vectors[others])
-    once = (a < b) | (low != high)
-    a, b = queries[a[once]], others[b[once]]
+    a, b = plan.candidates(vectors, n_queries=block.searchsorted(low, "right"), first_other=block.searchsorted(high))
+    uncounted = (clique[a] != clique[b]) | (clique[a] == _NO_CLIQUE)
+    a, b = a[uncounted], b[uncounted]
     linked = plan.verify(vectors, a, b, tiling)
     a, b = a[linked], b[linked]
     n_links = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
@@ -117,5 +152,19 @@ def _link_blocks(rows: pa.Table, plan: ProjectionPlan) -> pa.Table:
     return pa.table({"node": node[members], "n_links": n_links[members].astype(np.int64), "root": node[roots]})
 
 
+def _per_vector(compute: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
+    """The ``width`` integers that ``compute`` gives for each ``vector``, called with a matrix for each length."""
+
+    @F.arrow_udf("array<long>")
+    def project(vectors: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().to_numpy()
+        results = np.empty((len(vectors), width), np.int64)
+        for length in np.unique(lengths):
+            results[lengths == length] = compute(_matrix(vectors.filter(lengths == length)))
+        return list_array(results.ravel(), np.arange(len(vectors) + 1) * width)
+
+    return project("vector")
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().cast(pa.float64()).to_numpy().reshape(len(vectors), -1)

@@ -18,7 +18,9 @@ _LINES = 32
 # Half a window, in standard deviations of the gap between a pair at the threshold.
 _WINDOW_DEVIATIONS = 1.5
 _FEWEST_CUTS = 4
+_QUERIES_AT_ONCE = 32
 _COMPONENTS_AT_ONCE = 1 << 20
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -54,19 +56,35 @@ class ProjectionPlan:
         signs = _rescaled(vectors) @ self._directions(vectors.shape[1], self.tilings * self.cuts, purpose=0) > 0
         return signs.reshape(len(vectors), self.tilings, self.cuts) @ (1 << np.arange(self.cuts))
 
-    def candidates(self, queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a vector that collide often enough. There must be under 65,536 vectors."""
-        lines = self._directions(vectors.shape[1], _LINES, purpose=1)
-        collisions = np.zeros((len(queries), len(vectors)), np.uint8)
-        rank = np.empty(len(vectors), np.uint16)
-        for centres, places in zip((_unit(queries) @ lines).T, (_unit(vectors) @ lines).T):
-            order = np.argsort(places)
-            rank[order] = np.arange(len(order))
-            low = np.searchsorted(places[order], centres - self.half_window, "left").astype(np.uint16)
-            high = np.searchsorted(places[order], centres + self.half_window, "right").astype(np.uint16)
-            # Ranks below the window wrap around to large numbers.
-            collisions += rank - low[:, None] < (high - low)[:, None]
-        return np.nonzero(collisions >= self.min_collisions)
+    def cliques(self, vectors: np.ndarray, centres: list[list[float]]) -> np.ndarray:
+        """For each vector, the first of ``centres`` that is safely within half the threshold's angle, or -1."""
+        min_cosine = math.cos(math.acos(self.threshold) / 2) + _ROUNDING_MARGIN
+        vectors, clique = _unit(vectors), np.full(len(vectors), -1)
+        for number, centre in reversed(list(enumerate(map(np.array, centres)))):
+            if len(centre) == vectors.shape[1] and np.isfinite(centre).all() and centre.any():
+                clique[vectors @ _unit(centre[None])[0] >= min_cosine] = number
+        return clique
+
+    def candidates(self, vectors: np.ndarray, n_queries: int, first_other: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs ``a < b`` that collide often enough, with ``a < n_queries`` and ``b >= first_other``."""
+        places = (_unit(vectors) @ self._directions(vectors.shape[1], _LINES, purpose=1)).T
+        order = np.argsort(places)
+        rank, low, high = np.empty((3, *places.shape), np.min_scalar_type(len(vectors)))
+        for line, ordered in enumerate(np.take_along_axis(places, order, axis=1)):
+            rank[line, order[line]] = np.arange(len(ordered))
+            low[line, order[line]] = ordered.searchsorted(ordered - self.half_window, "left")
+            high[line, order[line]] = ordered.searchsorted(ordered + self.half_window, "right")
+
+        found = [np.empty((2, 0), np.int64)]
+        for start in range(0, n_queries if first_other < len(vectors) else 0, _QUERIES_AT_ONCE):
+            queries, first = slice(start, min(start + _QUERIES_AT_ONCE, n_queries)), max(start, first_other)
+            # Ranks below a window wrap around to large numbers.
+            collides = rank[:, None, first:] - low[:, queries, None] < (high - low)[:, queries, None]
+            collisions = collides.view(np.uint8).sum(axis=0, dtype=np.uint8)
+            a, b = np.divmod(np.flatnonzero(collisions >= self.min_collisions), len(vectors) - first)
+            found.append(np.stack([a + start, b + first]))
+        a, b = np.concatenate(found, axis=1)
+        return a[a < b], b[a < b]
 
     def verify(self, vectors: np.ndarray, a: np.ndarray, b: np.ndarray, tiling: int) -> np.ndarray:
         """Which pairs reach the threshold and share no cell in an earlier tiling, where they would have counted."""

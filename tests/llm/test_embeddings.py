@@ -31,17 +31,27 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark, sample, tmp_pa
     rng = np.random.default_rng(1)
     vectors = unit(np.array([row["embedding"] for row in sample["embeddings"]]))
     near = at_cosine(vectors[:150], rng.uniform(0.85, 1, (150, 1)), rng)
-    vectors = np.concatenate([vectors, near, at_cosine(near[:50], 0.93, rng), 4 * near[:20], near[[7] * 40]]).astype("f4")
-    folder = write_tables(tmp_path, embeddings=[{"vec_id": n, "embedding": row} for n, row in enumerate(vectors.tolist())])
+    chained, scaled, copied = at_cosine(near[:50], 0.93, rng), 4 * near[:20], near[[7] * 40]
+    vectors = np.concatenate([vectors, near, chained, scaled, copied]).astype(np.float32)
+    rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors.tolist())]
+    folder = write_tables(tmp_path, embeddings=rows)
     assert bag(queries.embedding_groups(spark, folder)) == bag(brute_force(vectors.astype(float)))
 
 
-def test_a_crowd_of_near_copies_is_counted_exactly_in_blocks(spark, no_broadcast):
+def test_crowds_of_near_copies_are_counted_exactly(spark, no_broadcast):
     rng = np.random.default_rng(2)
     scattered = unit(rng.standard_normal((200, 24)))
-    vectors = np.concatenate([scattered, at_cosine(scattered[[0] * 150], 0.99, rng)])
-    grouped = near_duplicate_vectors(frame(spark, VECTORS, list(enumerate(vectors.tolist()))), search=Search(block_size=40))
-    assert bag(grouped) == bag(brute_force(vectors))
+    centres = np.repeat([scattered[0], at_cosine(scattered[:1], 0.93, rng)[0], scattered[1]], [150, 100, 120], axis=0)
+    closeness = np.concatenate([rng.uniform(0.99, 1, (250, 1)), rng.uniform(0.96, 0.98, (120, 1))])
+    vectors = np.concatenate([scattered, at_cosine(centres, closeness, rng), scattered[:2]])
+    rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
+    assert bag(near_duplicate_vectors(rows, search=Search(recall=1 - 1e-6, block_size=40))) == bag(brute_force(vectors))
+
+
+def test_a_clique_of_a_billion_pairs_is_not_searched_pair_by_pair(spark):
+    noise = ", ".join(f"{int(axis == 0)} + 0.001 * randn({axis})" for axis in range(8))
+    grouped = near_duplicate_vectors(spark.range(50_000).selectExpr("id AS vec_id", f"array({noise}) AS embedding"))
+    assert grouped.select("n_links", "component_id").distinct().collect() == [(49_999, 0)]
 
 
 def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(spark):
@@ -49,21 +59,23 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised_and_none_below(sp
     first = unit(rng.standard_normal((3000, 64)))
     vectors = np.concatenate([first, at_cosine(first, np.repeat([[0.900001], [0.899999]], 1500, axis=0), rng)])
     rows = frame(spark, VECTORS, list(enumerate(vectors.tolist())))
-    dropped = [row.vec_id for row in near_duplicate_vectors(rows, search=Search(recall=0.95, cell_size=100)).where("NOT kept").collect()]
+    grouped = near_duplicate_vectors(rows, search=Search(recall=0.95, cell_size=100))
+    dropped = [row.vec_id for row in grouped.where("NOT kept").collect()]
     assert len(dropped) >= 0.94 * 1500 and max(dropped) < 4500
 
 
 def test_counting_spares_nearly_all_comparisons():
     vectors = np.random.default_rng(4).standard_normal((1000, 64))
-    a, b = ProjectionPlan.calibrate(1000, 0.9, 0.999, 512, seed=0).candidates(vectors, vectors)
-    assert np.count_nonzero(a != b) < 0.01 * 1000**2
+    a, _ = ProjectionPlan.calibrate(1000, 0.9, 0.999, 512, seed=0).candidates(vectors, 1000, 0)
+    assert len(a) < 0.01 * 1000**2 / 2
 
 
 @pytest.mark.parametrize("element", ["float", "double"])
 def test_unusable_vectors_link_with_nothing(spark, element):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [float("-inf"), 1.0]] * 2
     extreme = 1e37 if element == "float" else 1e300
-    usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [extreme, extreme]), (21, [1 / extreme] * 2), (22, [1.0, 1.0, 0.0])]
+    usable = [*[(20, [1.0, 1.0])] * 2, (None, [extreme] * 2), (21, [1 / extreme] * 2), (22, [1.0, 1.0, 0.0])]
     rows = frame(spark, f"vec_id long, embedding array<{element}>", [*enumerate(unusable), (None, None), *usable])
     alone = [(id_, 0, id_, True) for id_ in (*range(len(unusable)), None, 22)]
-    assert bag(near_duplicate_vectors(rows)) == bag([*alone, *[(20, 3, 20, True)] * 2, (None, 3, 20, False), (21, 3, 20, False)])
+    linked = [(id_, 3, 20, id_ == 20) for id_ in (20, 20, None, 21)]
+    assert bag(near_duplicate_vectors(rows)) == bag(alone + linked)
