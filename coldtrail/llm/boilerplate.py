@@ -10,9 +10,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.frames import ROW, WORD, bind, document_key, unwrap, wrap
+from coldtrail.llm.frames import ROW, WORD, bind, document_key, unwrap, without_field, wrap
+from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
+MIN_SITES = 10
+SKETCH_BITS = 10
+
 # An estimate is trusted if it is this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -21,8 +25,8 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 def boilerplate_lines(
     documents: DataFrame,
     *,
-    min_sites: int = 10,
-    sketch_bits: int = 10,
+    min_sites: int = MIN_SITES,
+    sketch_bits: int = SKETCH_BITS,
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
@@ -31,16 +35,7 @@ def boilerplate_lines(
     Lines are compared without the white space around them, and blank ones are ignored. A null site is no site. A
     sketch has ``2 ** sketch_bits`` registers; fewer make the sketches smaller and the exact counts more.
     """
-    lines = _lines(documents, text_column, F.col(site_column).cast("string").alias("site")).where("site IS NOT NULL")
-    margin = _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
-    low, high = math.floor(min_sites * (1 - margin)), math.ceil(min_sites * (1 + margin))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)).alias("n_sites")
-    spread = materialize(lines.groupBy("line_hash").agg(estimate).where(F.col("n_sites") >= low))
-
-    doubtful = lines.join(spread.where(F.col("n_sites") <= high), "line_hash", "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
-    confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
-    return spread.where(F.col("n_sites") > high).withColumn("exact", F.lit(False)).unionByName(confirmed)
+    return _widespread(materialize(_lines(documents, text_column, site=F.col(site_column))), min_sites, sketch_bits)
 
 
 def remove_lines(
@@ -53,37 +48,69 @@ def remove_lines(
     pass through, except that one named ``n_removed_lines`` is replaced.
     """
     key = document_key(id_column, text_column)
-    hits = _lines(documents, text_column, key.alias("key")).join(materialize(unwanted), "line_hash", "left_semi")
-    edits = materialize(hits.groupBy("key").agg(F.collect_set("number").alias("numbers")))
-    rows = wrap(documents, key=key).join(edits, "key", "left")
+    return _without(documents, key, text_column, _lines(documents, text_column, key=key), unwanted)
 
-    def other_lines(lines: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
-        return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
 
-    text = F.col(ROW)[text_column]
-    cleaned = F.when(F.col("numbers").isNull(), text).otherwise(bind(F.split(text, "\n"), other_lines))
-    n_removed = F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long")
-    return unwrap(rows, {text_column: cleaned, "n_removed_lines": n_removed})
+def remove_boilerplate(
+    documents: DataFrame,
+    *,
+    min_sites: int = MIN_SITES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    site_column: str = "source",
+) -> DataFrame:
+    """``remove_lines`` with the corpus's own ``boilerplate_lines``, splitting and hashing the texts only once."""
+    key = document_key(id_column, text_column)
+    lines = materialize(_lines(documents, text_column, key=key, site=F.col(site_column)))
+    return _without(documents, key, text_column, lines, _widespread(lines, min_sites, SKETCH_BITS))
 
 
 def drop_boilerplate(
     documents: DataFrame,
     *,
-    min_sites: int = 10,
+    min_sites: int = MIN_SITES,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
-    """Remove a corpus's own ``boilerplate_lines``, and the documents that lose their last word by it."""
-    unwanted = boilerplate_lines(documents, min_sites=min_sites, text_column=text_column, site_column=site_column)
-    cleaned = remove_lines(wrap(documents, doc_id=F.col(id_column), text=F.col(text_column)), unwanted)
+    """``remove_boilerplate`` with no column added, and without the documents that lose their last word by it."""
+    rows = wrap(documents, doc_id=F.col(id_column), text=F.col(text_column), source=F.col(site_column))
+    cleaned = remove_boilerplate(without_field(rows, text_column), min_sites=min_sites)
     kept = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
     return unwrap(kept, {text_column: F.col("text")})
 
 
-def _lines(documents: DataFrame, text_column: str, carried: Column) -> DataFrame:
+def _lines(documents: DataFrame, text_column: str, **carried: Column) -> DataFrame:
     """The ``number`` and ``line_hash`` of each line that isn't blank. 64 bits would collide among 10^11 lines."""
-    lines = documents.select(carried, F.posexplode(F.split(text_column, "\n")).alias("number", "line"))
+    texts = documents.select(F.col(text_column).alias("text"), *(value.alias(name) for name, value in carried.items()))
+    lines = texts.select(*carried, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE))).where("line <> ''")
     return trimmed.withColumn("line_hash", F.unhex(F.md5("line"))).drop("line")
+
+
+def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    sightings = lines.where("site IS NOT NULL").select("line_hash", "site")
+    margin = _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
+    low, high = math.floor(min_sites * (1 - margin)), math.ceil(min_sites * (1 + margin))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)).alias("n_sites")
+    spread = materialize(sightings.groupBy("line_hash").agg(estimate).where(F.col("n_sites") >= low))
+
+    # Without its repeats, a doubtful line has about ``min_sites`` rows, however many pages have it.
+    doubtful = sightings.distinct().join(spread.where(F.col("n_sites") <= high), "line_hash", "left_semi")
+    counted = doubtful.groupBy("line_hash").agg(F.count("*").alias("n_sites"))
+    confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
+    return spread.where(F.col("n_sites") > high).withColumn("exact", F.lit(False)).unionByName(confirmed)
+
+
+def _without(documents: DataFrame, key: Column, text_column: str, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    hits = lookup_join(lines, materialize(unwanted.select("line_hash")), ["line_hash"], "inner", spread_by="key")
+    edits = materialize(hits.groupBy("key").agg(F.collect_set("number").alias("numbers")))
+    rows = wrap(documents, key=key).join(edits, "key", "left")
+
+    def other_lines(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
+        return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
+
+    text = F.col(ROW)[text_column]
+    cleaned = F.when(F.col("numbers").isNull(), text).otherwise(bind(F.split(text, "\n"), other_lines))
+    return unwrap(rows, {text_column: cleaned, "n_removed_lines": F.zeroifnull(F.array_size("numbers")).cast("long")})

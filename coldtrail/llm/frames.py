@@ -38,6 +38,11 @@ def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias(ROW), *(value.alias(name) for name, value in columns.items()))
 
 
+def without_field(rows: DataFrame, name: str) -> DataFrame:
+    """Blank a text in ``ROW`` that is also a working column, so that a shuffle doesn't carry it twice."""
+    return rows.withColumn(ROW, F.col(ROW).withField(f"`{name}`", F.lit("")))
+
+
 def unwrap(rows: DataFrame, columns: dict[str, Column] | None = None) -> DataFrame:
     """Unfold ``ROW`` and add ``columns``, each of which replaces a caller's column of the same name."""
     output = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}

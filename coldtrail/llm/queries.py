@@ -130,5 +130,5 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources have, and how many those were."""
-    documents = read_table(spark, folder, "documents")
-    return boilerplate.remove_lines(documents.select("doc_id", "text"), boilerplate.boilerplate_lines(documents))
+    cleaned = boilerplate.remove_boilerplate(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed_lines")

@@ -32,18 +32,22 @@ def vocabulary():
     return tokenizer_path("byte_bpe_50k.json")
 
 
+def judge_by_own_rules(rows):
+    return urls.judge_urls(rows, rows.select("verdict", "host", "path"))
+
+
 # Each operator that passes columns through, and those of the clashing ones that it replaces.
 PASSING_THROUGH = {
     "count_tokens": (lambda rows: count_tokens(rows, vocabulary()), "n_tokens"),
     "round_trip": (lambda rows: bpe.round_trip(rows, vocabulary()), "ids"),
-    "judge_urls": (lambda rows: urls.judge_urls(rows, rows.select("verdict", "host", "path")), "host path rule verdict"),
+    "judge_urls": (judge_by_own_rules, "host path rule verdict"),
     "judge_quality": (lambda rows: quality.judge_quality(rows, []), "n_words rule kept"),
     "drop_low_quality": (lambda rows: quality.drop_low_quality(rows, quality.learn_quality_rules(rows, rows)), ""),
     "drop_near_duplicates": (simhash.drop_near_duplicates, ""),
     "find_repeats": (substrings.find_repeats, "spans"),
     "remove_repeats": (substrings.remove_repeats, ""),
     "pack_pieces": (lambda rows: packing.pack_pieces(rows, capacity=8), "offset"),
-    "remove_lines": (lambda rows: boilerplate.remove_lines(rows, boilerplate.boilerplate_lines(rows)), "n_removed_lines"),
+    "remove_boilerplate": (boilerplate.remove_boilerplate, "n_removed_lines"),
     "drop_boilerplate": (boilerplate.drop_boilerplate, ""),
 }
 
