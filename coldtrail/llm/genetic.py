@@ -85,7 +85,7 @@ class Breeder:
         return picked
 
     def _exchange(self, partial: np.ndarray) -> None:
-        """Let unplaced items take the places of shorter ones, which fills bins and leaves items that fit more easily."""
+        """Let unplaced items take the places of shorter ones, which fills bins and leaves easier items."""
         room = np.append(self.capacity - self._loads(partial), 0)[partial]
         hosts = self.random.permutation(np.flatnonzero(room))
         hosts = hosts[np.unique(partial[hosts], return_index=True)[1]]

@@ -101,12 +101,13 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     """Count in ``text``. The counts come out of a generator, so that no later filter computes them again."""
 
     def counts(words: Column, lines: Column) -> Column:
+        has_two_windows = F.size(words) > _WINDOW_WORDS
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": _characters(_SYMBOLS),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, bind(_windows(words), _repeated_words)).otherwise(0),
+            "n_repeat_words": F.when(has_two_windows, bind(_windows(words), _repeated_words)).otherwise(0),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_lines": F.size(lines),
         }

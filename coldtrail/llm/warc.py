@@ -95,14 +95,15 @@ def read_warc(spark: SparkSession, path: str, *, strict: bool = True, max_loaded
     schema = from_arrow_schema(_RECORD)
     records = small.mapInArrow(partial(_read_files, _loaded, strict), schema)
     records = records.unionByName(large.mapInArrow(partial(_read_files, _streamed, strict), schema))
-    return records.withColumns({"record_type": F.col("headers")["warc-type"], "url": F.col("headers")["warc-target-uri"]})
+    return records.selectExpr("*", "headers['warc-type'] AS record_type", "headers['warc-target-uri'] AS url")
 
 
 def restore_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit among ``records`` the payload of the response with its digest, if that is among them."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.where(is_revisit).drop("payload")
-    revisited = records.where("record_type = 'response'").join(revisits.select("payload_digest").distinct(), "payload_digest")
+    wanted = revisits.select("payload_digest").distinct()
+    revisited = records.where("record_type = 'response'").join(wanted, "payload_digest")
     payloads = materialize(revisited.select("payload_digest", "payload").dropDuplicates(["payload_digest"]))
     restored = lookup_join(revisits, payloads, ["payload_digest"], "left", spread_by="offset")
     return records.where(~is_revisit).unionByName(restored)
@@ -112,8 +113,8 @@ def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
     """Add the id of the ``original`` to revisits. Payloads are compared by SHA-256, since SHA-1 can be forged."""
     rows = rows.withColumn("digest", F.when(F.length("payload") >= min_bytes, F.unhex(F.sha2("payload", 256))))
     digests = materialize(rows.select("id", "digest"))
-    copies = digests.where("digest IS NOT NULL").groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n"))
-    originals = materialize(copies.where("n > 1").drop("n"))
+    copies = digests.where("digest IS NOT NULL").groupBy("digest")
+    originals = materialize(copies.agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     marked = lookup_join(rows, originals, ["digest"], "left", spread_by="id", key_source=digests)
     return marked.withColumn("original", F.when(~F.col("id").eqNullSafe(F.col("original")), F.col("original")))
 

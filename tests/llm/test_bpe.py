@@ -61,7 +61,8 @@ def test_texts_stay_whole_for_a_model_that_might_see_the_cuts(spark, tmp_path):
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     library.save(path)
     texts = ["one\ntwo\tthree", None, "four<|endoftext|>five"]
-    assert mapping(bpe.encode(documents(spark, texts), path), "doc_id", "ids") == dict(enumerate(library_ids(path, texts)))
+    encoded = bpe.encode(documents(spark, texts), path)
+    assert mapping(encoded, "doc_id", "ids") == dict(enumerate(library_ids(path, texts)))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -38,7 +38,8 @@ def test_every_token_is_placed_once_in_nearly_the_fewest_sequences(spark, sample
     for doc_id, text in sample_texts:
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
         cuts = sorted(range(len(ids) - 1024, 0, -1024))
-        expected += [(doc_id, n, start, len(part), crc32(part)) for n, (start, part) in enumerate(zip([0, *cuts], np.split(ids, cuts)))]
+        for piece, (start, part) in enumerate(zip([0, *cuts], np.split(ids, cuts))):
+            expected.append((doc_id, piece, start, len(part), crc32(part)))
     rows = queries.packed_pieces(spark, sample_folder).collect()
     assert bag(row[:5] for row in rows) == bag(expected)
     assert checked_sequences(rows, 1024) <= 1.01 * sum(row.length for row in rows) / 1024 + 1

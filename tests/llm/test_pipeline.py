@@ -11,7 +11,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     # Made-up junk, of which half is labelled.
     junk = {number: prose(number, 60).replace(" ", "$$$ ") for number in range(100, 120)} | {120: None, 121: "short"}
     texts = clean | junk | {number: f"{clean[number]}\nAccept cookies" for number in range(12)}
-    texts |= {200: clean[20], 201: f"{clean[30]} end", 300: f"{passage}1{prose(300, 60)}", 301: f"{prose(301, 60)}{passage}"}
+    texts |= {200: clean[20], 201: f"{clean[30]} end"}
+    texts |= {300: f"{passage}1{prose(300, 60)}", 301: f"{prose(301, 60)}{passage}"}
     rows = [{"doc_id": n, "text": text, "source": f"site {n}", "n_chars": len(text or "")} for n, text in texts.items()]
     labels = [{"doc_id": number, "quality": int(number in clean)} for number in (*clean, *range(100, 110))]
     folder = write_tables(tmp_path, documents=rows, labels=labels)

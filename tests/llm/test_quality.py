@@ -41,7 +41,8 @@ def test_learned_rules_hold_on_labels_that_they_never_saw(spark, data_root):
     corpus, labels = (queries.read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
     rules = learn_quality_rules(corpus, labels.where("doc_id % 2 = 0"), max_examples=1000)
     held_out = judge_quality(corpus.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules).where("NOT base_failed")
-    kept_share = mapping(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept"), "quality", "avg(kept)")
+    shares = held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")
+    kept_share = mapping(shares, "quality", "avg(kept)")
     assert 1 <= len(rules) <= 5
     assert kept_share[1] > 0.99 and kept_share[0] < 0.05
 
@@ -57,7 +58,8 @@ def test_a_noisy_concept_is_recovered_without_rules_for_the_noise():
 
 
 def test_the_first_rule_that_holds_is_named_and_counting_happens_once(spark):
-    rules = [Rule((Condition("n_words", True, 30.0), Condition("n_words", False, 40.0))), Rule((Condition("n_words", True, 20.0),))]
+    over_20, over_30 = Condition("n_words", True, 20.0), Condition("n_words", True, 30.0)
+    rules = [Rule((over_30, Condition("n_words", False, 40.0))), Rule((over_20,))]
     corpus = documents(spark, [prose(1, n_words) for n_words in (20, 40, 41)]).repartition(2)
     named = mapping(judge_quality(corpus, rules), "n_words", "rule")
     assert named == {20: None, 40: "n_words > 30.0 AND n_words <= 40.0", 41: "n_words > 20.0"}

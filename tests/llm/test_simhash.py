@@ -57,7 +57,8 @@ def test_a_chain_is_one_group_though_its_links_are_spread_over_tasks(spark, no_b
 
 def test_one_row_of_each_group_stays(spark, no_broadcast):
     long, other, nameless = prose(1, 3000), prose(2, 50), prose(3, 50)
-    copies = [(None, long), (5, f"{long} end"), (5, f"{long} end"), *((id_, long.upper().replace("É", "é")) for id_ in range(6, 99))]
+    shouted = long.encode().upper().decode()
+    copies = [(None, long), *[(5, f"{long} end")] * 2, *((id_, shouted) for id_ in range(6, 99))]
     rows = [*copies, (5, other), (None, nameless), (None, nameless), (200, None), (201, ""), (202, " ")]
     kept = [(5, f"{long} end"), (5, other), (None, nameless), (200, None)]
     assert bag(drop_near_duplicates(documents(spark, rows))) == bag(kept)

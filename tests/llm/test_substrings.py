@@ -35,7 +35,8 @@ def patchwork(count):
         start = rng.randrange(len(source))
         return source[start : start + rng.randint(1, 90)] + prose(rng.random(), rng.randint(0, 3))
 
-    rows = [(rng.randint(-count, count) * 2**40, "".join(patch() for _ in range(rng.randint(0, 6)))) for _ in range(count)]
+    texts = ["".join(patch() for _ in range(rng.randint(0, 6))) for _ in range(count)]
+    rows = [(rng.randint(-count, count) * 2**40, text) for text in texts]
     return [*rows, *rows[:5], (None, sources[0]), (0, None)]
 
 
@@ -63,7 +64,8 @@ def test_spans_are_exact_however_crowded_the_shards(spark, monkeypatch, min_leng
 
 def test_the_first_copy_stays_and_texts_stay_valid(spark, no_broadcast):
     passage, twice = "0123456789" * 5, prose(5, 30) * 2
-    rows = [(1, f"é{passage}é"), (2, f"<ũ{passage}è>"), (3, passage), (4, passage[:49]), (5, None), (6, ""), (7, twice)]
+    rows = [(1, f"é{passage}é"), (2, f"<ũ{passage}è>"), (3, passage), (4, passage[:49])]
+    rows += [(5, None), (6, ""), (7, twice)]
     kept = [rows[0], (2, "<è>"), *rows[3:]]
     assert bag(remove_repeats(documents(spark, rows))) == bag(kept)
 

@@ -32,7 +32,8 @@ def test_counts_are_those_of_the_tokenizers_library_however_little_is_remembered
 
 def test_invalid_utf8_counts_as_the_replacement_character(spark, pieces):
     broken = spark.sql("SELECT string(x'61FF62') AS text")
-    assert count_tokens(broken, tokenizer_path("piece_bpe_32k.model")).first().n_tokens == len(pieces.encode("a\ufffdb"))
+    counted = count_tokens(broken, tokenizer_path("piece_bpe_32k.model"))
+    assert counted.first().n_tokens == len(pieces.encode("a\ufffdb"))
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_wins_a_tie():

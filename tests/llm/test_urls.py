@@ -60,12 +60,14 @@ def test_the_trie_agrees_with_trying_every_rule(spark, trie_characters):
 def test_block_wins_a_tie_and_incomplete_rules_are_ignored(spark):
     rules = [("allow", "a.org", None), ("block", "A.org", ""), (None, "b.org", ""), ("block", None, "/")]
     pages = frame(spark, "url string", [("http://a.org",), ("http://b.org/",)])
-    assert mapping(judge_urls(pages, frame(spark, RULES, rules)), "host", "verdict") == {"a.org": "block", "b.org": "allow"}
+    judged = judge_urls(pages, frame(spark, RULES, rules))
+    assert mapping(judged, "host", "verdict") == {"a.org": "block", "b.org": "allow"}
     assert bag(judge_urls(pages, frame(spark, RULES, [])).select("rule", "verdict")) == {(None, "allow"): 2}
 
 
 def test_rule_files_may_have_comments_but_no_mistakes(spark):
     lines = [(" block  ads.example.com/x \r",), ("# a comment",), ("",), (None,), ("allow org",)]
-    assert bag(parse_rules(frame(spark, "value string", lines))) == bag([("block", "ads.example.com", "/x"), ("allow", "org", "")])
+    rules = parse_rules(frame(spark, "value string", lines))
+    assert bag(rules) == bag([("block", "ads.example.com", "/x"), ("allow", "org", "")])
     with pytest.raises(Exception, match="not a URL rule: deny org"):
         parse_rules(frame(spark, "value string", [("deny org",)])).collect()

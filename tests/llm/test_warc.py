@@ -28,9 +28,13 @@ def read(data):
 
 def test_large_equal_payloads_revisit_the_largest_id(spark, sample, tmp_path, no_broadcast):
     large, small, other = "é" * 500, "x" * 999, "y" * 1000
-    odd = [(-3, large, -1), (-1, large, None), (-1, large, None), (None, large, -1), (None, other, None), (None, other, None)]
-    odd += [(-4, small, None), (-5, small, None), (-6, None, None), (-7, "", None), (-8, "\r\n\r\nWARC/1.1\r\n\r\n\0", None)]
-    rows = odd + [(page["page_id"], page["html"], None) for page in sample["pages"]]
+    # Each page's id and HTML, and the page that it must revisit.
+    rows = [
+        *[(-3, large, -1), (-1, large, None), (-1, large, None), (None, large, -1)],
+        *[(None, other, None), (None, other, None), (-4, small, None), (-5, small, None)],
+        *[(-6, None, None), (-7, "", None), (-8, "\r\n\r\nWARC/1.1\r\n\r\n\0", None)],
+        *[(page["page_id"], page["html"], None) for page in sample["pages"]],
+    ]
 
     def expected(page_id, html, original):
         payload = (html or "").encode()
