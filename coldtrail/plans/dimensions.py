@@ -52,7 +52,10 @@ def _with_status(leads: DataFrame, stg_lead_status: DataFrame, key_source: DataF
 
 
 def lead_history(
-    stg_leads: DataFrame, stg_lead_status: DataFrame, runs: Sequence[datetime], attributes: Collection[str] | None = None
+    stg_leads: DataFrame,
+    stg_lead_status: DataFrame,
+    runs: Sequence[datetime],
+    attributes: Collection[str] | None = None,
 ) -> DataFrame:
     """The type-2 history of all loads, with the untracked columns named in ``attributes``, or with all.
 

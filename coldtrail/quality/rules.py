@@ -115,19 +115,19 @@ def _tally(relations: Relations, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         own, domain = _probes(rule)
         slots = domains.setdefault(domain, {domain: 0})
-        place = list(domains).index(domain), slots.setdefault(own, len(slots))
-        entries.append((*place, rule.relation, rule.name, rule.column, rule.tolerated, rule.per_value, bool(rule.parent)))
+        place = list(domains).index(domain), slots.setdefault(own, len(slots)), rule.parent is not None
+        entries.append((*place, rule.relation, rule.name, rule.column, rule.tolerated, rule.per_value))
     catalog = literal_rows(
         next(rows.sparkSession for rows in relations.values() if rows is not None),
         entries,
         domain="int",
         slot="int",
+        has_parent="boolean",
         relation="string",
         check_name="string",
         column_name="string",
         tolerated="int",
         per_value="boolean",
-        has_parent="boolean",
     )
 
     emitted = defaultdict(list)

@@ -92,7 +92,8 @@ class Warehouse:
         parts, unused = self._details(name).get("parts", {}), []
         for version in superseded_versions(self.root / name):
             if version.name in parts.values():
-                unused += [version / f"{_PART}={part}" for part in _labels_in(version) if parts.get(part) != version.name]
+                rewritten = [part for part in _labels_in(version) if parts.get(part) != version.name]
+                unused += [version / f"{_PART}={part}" for part in rewritten]
             else:
                 unused.append(version)
         return unused

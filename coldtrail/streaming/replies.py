@@ -51,7 +51,8 @@ def alert_on_replies(inbox: Inbox, folder: Location, fact_sends: DataFrame) -> D
     def alert(replies: DataFrame, batch_name: str) -> None:
         # Attribution reads the replies more than once, and each read of a micro-batch would run its state again.
         new = materialize(replies)
-        alerts.append_once(batch_name, facts.attribute_replies(new, facts.at_addresses(fact_sends, new)).select(columns))
+        attributed = facts.attribute_replies(new, facts.at_addresses(fact_sends, new))
+        alerts.append_once(batch_name, attributed.select(columns))
 
     messages = facts.identified_replies(staging.stage_replies(inbox.stream("reply_log")))
     for_each_batch(first_sightings(messages.where("is_human_reply")), folder, alert)

@@ -38,7 +38,7 @@ def test_an_incremental_load_attributes_only_the_replies_that_are_in_time(spark,
 
 def test_a_key_column_is_emitted_once_for_all_its_rules(spark):
     relations = {"parent": spark.range(9).toDF("key"), "a": spark.range(3), "b": spark.range(12)}
-    rules = [unique("parent", "key"), relationship("a", "id", "parent", "key"), relationship("b", "id", "parent", "key")]
+    rules = [unique("parent", "key"), *(relationship(child, "id", "parent", "key") for child in "ab")]
     failures = count_failures(relations, rules)
     assert physical_plan(failures).count("stack(1,") == 3
     assert sorted(row.failures for row in failures.collect()) == [0, 0, 3]
