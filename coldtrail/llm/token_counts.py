@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from coldtrail.llm.frames import share, utf8
 from coldtrail.llm.vocabulary import ByteVocabulary, PieceVocabulary, load_vocabulary, merge_in_place
 
-# A worker forgets its counts once their words have this many characters, which take about 100 MB.
-_REMEMBERED_CHARACTERS = 8_000_000
+# A worker remembers words of this many characters in all, which take about 150 MB.
+_REMEMBERED_CHARACTERS = 12_000_000
 
 
 def count_tokens(documents: DataFrame, vocabulary_path: str, *, text_column: str = "text") -> DataFrame:
@@ -40,10 +40,14 @@ class _WordCounts(dict):
         return sum(map(self.__getitem__, self._vocabulary.words(text)))
 
     def __missing__(self, word: str | int) -> int:
-        symbols = self._vocabulary.symbols(word)
-        self._characters += len(symbols)
         if self._characters > _REMEMBERED_CHARACTERS:
-            self.clear()
-            self._characters = len(symbols)
+            self._forget_latest_words()
+        symbols = self._vocabulary.symbols(word)
         self[word] = count = len(symbols) - merge_in_place(symbols, self._vocabulary.merges)
+        self._characters += len(str(word))
         return count
+
+    def _forget_latest_words(self) -> None:
+        """The later a word first turned up, the rarer it is likely to be."""
+        while self._characters > 0.8 * _REMEMBERED_CHARACTERS:
+            self._characters -= len(str(self.popitem()[0]))

@@ -62,15 +62,17 @@ def merge_in_place(symbols: list[int], merges: Merges) -> int:
 class PieceVocabulary:
     """A sentencepiece BPE model with byte fallback. Strings such as ``<s>`` are ordinary text to it."""
 
-    _WORD = re.compile("▁*[^▁]+|▁+")
-
     def __init__(self, path: str):
         self._model = model = SentencePieceProcessor(model_file=path)
         reserved = (model.is_control, model.is_unknown, model.is_byte)
         self._ids = {model.id_to_piece(i): i for i in range(len(model)) if not any(test(i) for test in reserved)}
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        if not all(map(model.is_byte, self._byte_ids)) or not all(map(self._WORD.fullmatch, self._ids)):
+        if not all(map(model.is_byte, self._byte_ids)) or any(re.search("[^▁]▁", piece) for piece in self._ids):
             raise ValueError(f"{path} must have byte fallback, and no piece that spans two words")
+        # There are far fewer distinct words without their stops, so those are split off if no piece holds both.
+        joins_stops = any(re.search(f"[A-Za-z][{STOPS}]", piece) for piece in self._ids)
+        up_to_stop = "" if joins_stops else f"[^▁{STOPS}]++(?<=[A-Za-z])|"
+        self._word = re.compile(f"▁*+(?:{up_to_stop}[^▁]+)|▁+")
         self.merges: Merges = {
             (self._ids[piece[:cut]], self._ids[piece[cut:]]): (round(-model.get_score(merged)), merged)
             for piece, merged in self._ids.items()
@@ -82,7 +84,7 @@ class PieceVocabulary:
 
     def words(self, text: str) -> list[str]:
         """The stretches of a text between which nothing merges."""
-        return self._WORD.findall(self._model.normalize(text))
+        return self._word.findall(self._model.normalize(text))
 
     def symbols(self, word: str) -> list[int]:
         """A word before merging: its characters, or the bytes of those that the model doesn't know."""
