@@ -16,7 +16,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import binary_array, changes, raw_bytes
@@ -31,7 +31,7 @@ _ANCHOR_LENGTHS = (12, 32)
 _SHUFFLED_AT_ONCE = 250_000
 # Segments compress well only by the hundred, so one shuffle splits them this many ways. More shards take more hops.
 _FAN_OUT = 1024
-_SHARDS_PER_TASK = 8
+_SHARDS_PER_TASK = 2
 _DENSE_SUFFIXES_AT_ONCE = 400_000
 # A shard may be this many times its planned size before it is cut again.
 _TOLERATED_EXCESS = 3
@@ -127,7 +127,7 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
     for anchor in sorted({min(length, window) for length in _ANCHOR_LENGTHS}):
         layout = Layout(window, anchor)
         n_shards = layout.expected_segments(n_windows) // shard_segments + 1
-        shards = _into_shards(texts, read, layout, n_shards).groupBy("shard")
+        shards = _into_shards(texts, read, layout, n_shards)
         search = _searcher(layout, _TOLERATED_EXCESS * shard_segments)
         # This shuffle is larger than the corpus, so its files must not wait for the driver's garbage collection.
         with default_setting(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
@@ -142,7 +142,7 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
     return reduce(DataFrame.unionByName, found)
 
 
-def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int) -> DataFrame:
+def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int) -> GroupedData:
     """Bring each shard's segments into one task. Every hop but the last deals out runs of ``stride`` shards."""
     strides = [1]
     while strides[0] * _FAN_OUT < n_shards:
@@ -162,7 +162,9 @@ def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int
         salt = F.pmod(F.xxhash64("packed", "spans"), wide // _SHARDS_PER_TASK + 1)
         gathered = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions("shard")
         dealt = gathered.mapInArrow(partial(relay, narrow), _TASK_ROW)
-    return dealt.repartition(n_tasks, "shard")
+    # Hashing would give some tasks three times as many shards as others.
+    placed = dealt.withColumn("task", (F.col("shard") % n_tasks).cast("int"))
+    return placed.repartitionById(n_tasks, "task").groupBy("task", "shard")
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -246,7 +248,7 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def _searcher(layout: Layout, max_segments: int):
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Emit a shard's repeated spans, or hand its rows on as they are if they are too many to hold."""
-        held, count = [], 0
+        held, count, batches = [], 0, (batch.drop_columns("task") for batch in batches)
         for batch in batches:
             held.append(batch)
             count += batch["n_segments"].to_numpy().sum()
