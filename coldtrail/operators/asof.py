@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coldtrail.functions.columns import named, union_all
 from coldtrail.operators.skew import SALT, is_small, salt_hot_keys
+from coldtrail.storage.scratch import materialize
 
 
 def asof_join(
@@ -33,7 +34,7 @@ def asof_join(
         *keys, payload.alias(into), *named(_time=event_time, _is_row="false", _event_id=event_id)
     )
     if not is_small(rows):
-        rows, events = salt_hot_keys(rows, events, keys, spread_by=row_id)
+        rows, events = salt_hot_keys(materialize(rows), events, keys, spread_by=row_id)
         keys = [*keys, SALT]
 
     timeline = union_all([rows.select("*", *named(_time=row_time, _is_row="true")), events])

@@ -14,8 +14,9 @@ from coldtrail.functions.columns import named
 from coldtrail.operators.asof import asof_join, reigns_at, with_reign
 from coldtrail.operators.incremental import in_time
 from coldtrail.operators.ranking import first_per_key
-from coldtrail.operators.skew import lookup_join
+from coldtrail.operators.skew import is_small, lookup_join
 from coldtrail.plans.dimensions import status_per_address
+from coldtrail.storage.scratch import materialize
 
 LOOKBACK_DAYS = 14
 
@@ -53,11 +54,13 @@ def fact_sends(
     An email of an unknown type, or to an address without a lead, is dropped.
     """
     emails = first_per_key(stg_sends, ["send_id"], ["bounced DESC", "message_id NULLS LAST"])
-    typed = lookup_join(emails, message_types, ["message_type"], "inner", spread_by="send_id")
+    typed = lookup_join(emails, message_types, ["message_type"], "inner", spread_by="send_id", key_source=stg_sends)
     versions = with_reign(dim_lead.select("slug", "valid_from", "lead_key"), "slug", "valid_from")
-    mailboxes = lookup_join(
-        address_leads.select("address", "slug"), versions, ["slug"], "inner", spread_by="address"
-    )
+    owners = address_leads.select("address", "slug")
+    if not is_small(versions):
+        # Salting reads them twice, first to count the slugs.
+        owners = materialize(owners)
+    mailboxes = lookup_join(owners, versions, ["slug"], "inner", spread_by="address")
     return (
         typed.join(mailboxes, "address")
         .where(reigns_at("CAST(sent_on AS timestamp_ntz)"))

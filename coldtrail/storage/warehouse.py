@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldtrail.errors import NotFound
+from coldtrail.session import default_setting
 from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import folder_or_scratch
 from coldtrail.storage.versions import Version, add_version, current_version, superseded_versions
@@ -79,7 +80,9 @@ class Warehouse:
         kept = {part: home for part, home in self._details(name).get("parts", {}).items() if part in keep}
 
         def write(folder: Location) -> dict:
-            rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder.path)
+            # With one file open at a time, Spark would sort every row by its label.
+            with default_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+                rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder.path)
             written = dict.fromkeys(_labels_in(folder), folder.name)
             if overlap := sorted(written.keys() & kept.keys()):
                 raise ValueError(f"new rows of {name} belong to parts that were to be kept: {', '.join(overlap)}")
