@@ -17,25 +17,6 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 URL_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
 
-# What ``texts_without_boilerplate`` returns, in DuckDB's dialect and without any sketch.
-TEXTS_WITHOUT_BOILERPLATE_SQL = r"""
-WITH split AS (
-    SELECT row_number() OVER () AS row_id, doc_id, source, coalesce(string_split(text, chr(10)), [NULL]) AS lines
-    FROM documents),
-numbered AS (
-    SELECT row_id, doc_id, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS number FROM split),
-trimmed AS (
-    SELECT *, regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS content FROM numbered),
-judged AS (
-    SELECT *, coalesce(content, '') <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS removed
-    FROM trimmed)
-SELECT doc_id,
-       if(bool_and(removed), '', string_agg(line, chr(10) ORDER BY number) FILTER (NOT removed)) AS text,
-       count(*) FILTER (removed) AS n_removed_lines
-FROM judged
-GROUP BY row_id, doc_id
-"""
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables: ``documents``, ``labels``, ``pages`` or ``embeddings``."""

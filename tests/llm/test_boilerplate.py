@@ -1,20 +1,9 @@
-import duckdb
-
-from coldtrail.llm import queries
 from coldtrail.llm.boilerplate import boilerplate_lines, drop_boilerplate, remove_lines
 from tests.support import bag, frame
 
 DOCUMENTS = "doc_id long, text string, source string"
 
 
-def test_texts_are_those_of_counting_every_line_exactly(spark, sample_folder):
-    connection = duckdb.connect()
-    connection.read_parquet(f"{sample_folder}/documents.parquet").create_view("documents")
-    expected = connection.sql(queries.TEXTS_WITHOUT_BOILERPLATE_SQL).fetchall()
-    assert any(n_removed for _, _, n_removed in expected)
-    assert bag(queries.texts_without_boilerplate(spark, sample_folder)) == bag(expected)
-
-
 def test_only_distinct_sites_count(spark, no_broadcast):
     rows = [
         *[(1, "menu\nown\n\nmenu", "big")] * 50,

@@ -7,6 +7,7 @@ import corpus_pipeline
 from coldtrail.llm import boilerplate, bpe, embeddings, packing, quality, queries, simhash, substrings, urls, warc
 from coldtrail.llm.token_counts import count_tokens
 from coldtrail.llm.vocabulary import tokenizer_path
+from coldtrail.storage.scratch import materialize
 from tests.llm.corpus import prose, write_tables
 from tests.support import frame
 
@@ -79,3 +80,11 @@ def test_operators_with_rows_of_their_own_ignore_other_columns(spark, crowded_ro
     assert packing.cut_documents(crowded_row, vocabulary(), capacity=1024, end_id=2).count() == 1
     warc.write_warc(crowded_row, f"{tmp_path}/out", id_column="doc_id", html_column="source")
     assert warc.read_warc(spark, f"{tmp_path}/out").first().payload == b"site"
+
+
+def test_a_callers_columns_survive_every_filtering_stage(spark, crowded_row, tmp_path):
+    docs, folder = crowded_row, write_tables(tmp_path)
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.collect() == crowded_row.collect() and pack(spark, docs, folder).count() == 1
