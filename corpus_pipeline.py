@@ -2,38 +2,62 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the folder of input tables. Its
 result is written to shared storage and read back, so no stage is ever computed twice.
+
+Every stage takes any table with ``doc_id``, ``text`` and ``source``, and an empty table gives an empty one. All but the
+last pass other columns through, whatever their names, and keep ``n_chars`` true. Texts are processed whole, however
+long. Null or shared ids are allowed; the smallest id wins a tie, and a null id never does.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldtrail.llm import boilerplate, packing, quality, simhash, substrings
 from coldtrail.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
+from coldtrail.session import get_session
 from coldtrail.storage.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed quality rules, or those learned from the ``labels`` table, reject."""
+    """Drop what the fixed quality rules, or those learned from the ``labels`` table, reject.
+
+    Null and empty texts are too short. Repeated rows share their verdict.
+    """
     return quality.drop_low_quality(docs, quality.learn_quality_rules(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources have, and the documents that had no others."""
+    """Remove the lines that ten or more sources have, and the documents that had no others.
+
+    A null source is none, and repeated rows add none. Null and empty texts stay as they are.
+    """
     return _recounted(boilerplate.drop_boilerplate(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates by SimHash, keep the document with the smallest id."""
+    """Of each group of near duplicates by SimHash, keep the document with the smallest id.
+
+    Of repeated rows one stays, and so does one of all null and empty texts.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages of 50 bytes or more that an earlier document has, and the documents that had no others."""
+    """Remove the passages of 50 bytes or more that an earlier document has, and the documents that had no others.
+
+    Rows with one id take nothing from each other. Null and empty texts, and rows without an id, stay as they are.
+    """
     return _recounted(substrings.remove_repeats(docs, min_length=50))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every piece of every document their place in a training sequence."""
+    """Give the token ids of every piece of every document their place in a training sequence.
+
+    A null or empty text is just its end token, and a repeated row is packed again.
+    """
     return packing.pack_pieces(training_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
@@ -54,5 +78,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write whole training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(get_session(), args.tables)).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
