@@ -7,6 +7,9 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldtrail.session import default_setting
+from coldtrail.storage.scratch import materialize
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -50,6 +53,19 @@ def unwrap(rows: DataFrame, columns: dict[str, Column] | None = None) -> DataFra
     return rows.select(*output.values())
 
 
+def materialize_texts(rows: DataFrame) -> DataFrame:
+    """``materialize`` a plan that takes whole texts through Python, and so moves far more than it writes.
+
+    Texts go over in small batches, since both sides hold each more than once, outside the heap. Shuffle files are
+    released as soon as the plan has run, and don't wait for a garbage collection.
+    """
+    with (
+        default_setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8m"),
+        default_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        return materialize(rows)
+
+
 class _Parcel:
     """Unpickles as the object that it was given, whose class the receiver need not be able to import."""
 

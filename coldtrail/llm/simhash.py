@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from coldtrail.llm.arrays import changes
-from coldtrail.llm.frames import document_key, unwrap, utf8, wrap
+from coldtrail.llm.frames import document_key, materialize_texts, unwrap, utf8, wrap
 from coldtrail.llm.groups import stars, with_leaders
 from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
@@ -75,11 +75,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``, one with the smallest id, with all its columns."""
     leaders = _leaders(_fingerprints(documents, shingle_words, id_column, text_column), max_distance)
-    keepers = materialize(leaders.where("leader = first").select("leader.key"))
-    # Repeated rows go first, since Spark applies this limit before the shuffle too.
+    keepers = materialize(leaders.where("leader = first").selectExpr("string(leader.key) AS key"))
+    # As a string the key has one type on both sides, so the join can use the window's shuffle. Spark drops repeated
+    # rows before that shuffle too.
+    rows = wrap(documents, key=document_key(id_column, text_column).cast("string"))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = wrap(documents, key=document_key(id_column, text_column)).withColumn("copy", copy).where("copy = 1")
-    return unwrap(rows.join(keepers, "key"))
+    return unwrap(rows.withColumn("copy", copy).where("copy = 1").join(keepers, "key"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_variants: int = 2_000_000) -> DataFrame:
@@ -100,7 +101,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, cell_variants:
 
 def _fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
     key, node = document_key(id_column, text_column), fingerprint(text_column, shingle_words)
-    return materialize(documents.select(key.alias("key"), node.alias("node")))
+    return materialize_texts(documents.select(key.alias("key"), node.alias("node")))
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:

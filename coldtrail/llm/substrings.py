@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import binary_array, changes, raw_bytes
-from coldtrail.llm.frames import ROW, bind, document_key, unwrap, utf8, wrap
+from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, unwrap, utf8, wrap
 from coldtrail.llm.segments import SOURCE, Layout, windows
 from coldtrail.llm.suffix_arrays import first_occurrences
 from coldtrail.operators.skew import lookup_join
-from coldtrail.session import default_setting
 from coldtrail.storage.scratch import materialize
 
 _ANCHOR_LENGTHS = (12, 32)
@@ -129,9 +128,7 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
         n_shards = layout.expected_segments(n_windows) // shard_segments + 1
         shards = _into_shards(texts, read, layout, n_shards)
         search = _searcher(layout, _TOLERATED_EXCESS * shard_segments)
-        # This shuffle is larger than the corpus, so its files must not wait for the driver's garbage collection.
-        with default_setting(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            searched = materialize(shards.applyInArrow(search, _TASK_ROW))
+        searched = materialize_texts(shards.applyInArrow(search, _TASK_ROW))
         found.append(searched.select(F.inline("spans")))
         texts, read = searched.where("n_segments > 0").drop("spans"), partial(_read_packed, layout)
         n_windows = texts.agg(F.sum("n_windows")).first()[0]
