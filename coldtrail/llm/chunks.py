@@ -1,19 +1,26 @@
 """Tokenize each distinct stretch of text once. A corpus has far fewer of them than words."""
 
+import json
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from coldtrail.llm.arrays import binary_array, join_lists, raw_bytes, slices
-from coldtrail.llm.vocabulary import STOPS
+from coldtrail.llm.arrays import binary_array, join_lists, list_array, raw_bytes, slices
+from coldtrail.llm.vocabulary import STOPS, restarts_at_words
 
-_SLICE_BYTES = 4 << 20
-_NEW_CHUNK_BYTES = 256 << 10
+_SLICE_BYTES = 3 << 20
+_NEW_CHUNK_BYTES = 64 << 10
 # With their ids and offsets, the remembered chunks take five times this.
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 9 << 20
+
+# No chunk holds this, since texts are cut between its two characters.
+_SEPARATOR = f"z{STOPS[0]}"
+_CHUNKS_PER_CALL = 200
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -32,7 +39,7 @@ class ChunkCache:
         self._cut_at_words = cut_at_words
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self._uses = np.zeros(0)
+        self._uses = np.zeros(0, np.float32)
 
     def token_ids(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of each UTF-8 text, in order, a few megabytes of text at a time."""
@@ -43,6 +50,8 @@ class ChunkCache:
                 is_cut[offsets] = True
                 cuts = np.flatnonzero(is_cut)
                 yield join_lists(self._look_up(binary_array(data, cuts)), np.searchsorted(cuts, offsets))
+                # Arrow's allocator would otherwise sit on three times what the cache holds.
+                pa.default_memory_pool().release_unused()
 
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
         self._forget_rare_chunks()
@@ -59,7 +68,7 @@ class ChunkCache:
             for some in _by_bytes(new, _NEW_CHUNK_BYTES)
         ]
         self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._ids, *new_ids])
-        self._uses = np.append(self._uses, np.zeros(len(new)))
+        self._uses = np.append(self._uses, np.zeros(len(new), np.float32))
         self._uses[place] += 1
         return self._ids.take(place).take(coded.indices)
 
@@ -71,6 +80,32 @@ class ChunkCache:
             self._chunks, self._ids, self._uses = self._chunks.take(kept), self._ids.take(kept), 0.9 * self._uses[kept]
 
 
+def library_encoder(tokenizer_path: str) -> ChunkCache:
+    """A cache in front of the tokenizers library, for any of its models, without special tokens being added."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode_texts(texts: list[str]) -> pa.ListArray:
+        # A task has one core, whatever the machine has.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def encode_chunks(chunks: list[str]) -> pa.ListArray:
+        """A text costs the library as much as a word does, so chunks go in by the hundred, with a token after each."""
+        starts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        texts = [_SEPARATOR.join([*chunks[start : start + _CHUNKS_PER_CALL], ""]) for start in starts]
+        ids = encode_texts(texts).flatten().to_numpy()
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    if not restarts_at_words(json.loads(tokenizer.to_str())):
+        return ChunkCache(encode_texts, cut_at_words=False)
+    tokenizer.add_special_tokens([_SEPARATOR])
+    return ChunkCache(encode_chunks, cut_at_words=True)
+
+
 def _by_bytes(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     return slices(values, np.diff(raw_bytes(values)[1]), limit)
 

@@ -7,8 +7,6 @@ The pieces are dealt into pools of bounded size. Each pool is packed by several
 run the algorithm in ``genetic`` on the lengths alone. Between epochs each island's best packing moves on to the next.
 """
 
-import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,13 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from coldtrail.llm.arrays import binary_array, offsets_of, ranges
-from coldtrail.llm.chunks import ChunkCache
-from coldtrail.llm.frames import share, unwrap, utf8, wrap
+from coldtrail.llm.chunks import library_encoder
+from coldtrail.llm.frames import materialize_texts, share, unwrap, utf8, wrap
 from coldtrail.llm.genetic import Breeder
-from coldtrail.llm.vocabulary import restarts_at_words
 from coldtrail.storage.scratch import materialize
 
 _INDIVIDUAL = "pool long, island int, lengths array<int>, packing array<int>, cost array<long>"
@@ -54,7 +50,7 @@ def cut_documents(
     The first piece takes what is left over, so that all others have exactly ``capacity`` tokens. A null or empty text
     is one piece, its end token. Each row stands alone, whether it is repeated or has no id.
     """
-    encoder = share(documents.sparkSession, _library_encoder(tokenizer_path))
+    encoder = share(documents.sparkSession, library_encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +71,7 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, evolution: Evolution = Evol
     and each row is placed once, repeated or not. A row with a null or impossible length gets nulls. Other columns pass
     through, except those two.
     """
-    rows = materialize(wrap(pieces, length=F.col("length"), item=F.monotonically_increasing_id()))
+    rows = materialize_texts(wrap(pieces, length=F.col("length"), item=F.monotonically_increasing_id()))
     is_partial = F.coalesce(F.col("length").between(1, capacity - 1), F.lit(False))
     partial = rows.where(is_partial)
     placed = partial.join(_places(partial.select("item", "length"), capacity, evolution), "item")
@@ -95,20 +91,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _library_encoder(tokenizer_path: str) -> ChunkCache:
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: list[str]) -> pa.ListArray:
-        # A task has one core, whatever the machine has.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    return ChunkCache(encode, restarts_at_words(json.loads(tokenizer.to_str())))
-
-
 def _pieces(documents: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     counts = ids.value_lengths().to_numpy()
     tokens = np.insert(ids.flatten().to_numpy().astype("<u4"), offsets_of(counts)[1:], end_id)
