@@ -31,7 +31,6 @@ from coldtrail.reports.stored import STORED_REPORTS, stored_report
 from coldtrail.session import get_session
 from coldtrail.sources.delivery import INPUT_FILES
 from coldtrail.storage.location import Location
-from coldtrail.storage.versions import superseded_versions
 from coldtrail.storage.warehouse import Warehouse
 from coldtrail.streaming.inbox import Inbox
 from coldtrail.streaming.leads import feed_lead_changes
