@@ -15,6 +15,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROW = "row"
 
+_MAX_SHARED_BYTES = 128 << 20
+
 
 def text_of(column: Column | str) -> Column:
     """A text in which null counts as empty."""
@@ -77,5 +79,8 @@ class _Parcel:
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast a model of bounded size. A worker keeps its copy, and whatever that caches, from task to task."""
-    return spark.sparkContext.broadcast(_Parcel(model))
+    """Broadcast a model of checked size. A worker keeps its copy, and whatever that caches, from task to task."""
+    parcel = _Parcel(model)
+    if len(parcel.payload) > _MAX_SHARED_BYTES:
+        raise ValueError(f"a model of {len(parcel.payload)} bytes is too large to send to every worker")
+    return spark.sparkContext.broadcast(parcel)

@@ -140,7 +140,11 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
 
 
 def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int) -> GroupedData:
-    """Bring each shard's segments into one task. Every hop but the last deals out runs of ``stride`` shards."""
+    """Bring each shard's segments into one task. Every hop but the last deals out runs of ``stride`` shards.
+
+    What a task settles and what it sends on depends on the order of its rows. They are sorted, so that a task that is
+    repeated after the loss of an executor sends just what it did before.
+    """
     strides = [1]
     while strides[0] * _FAN_OUT < n_shards:
         strides.insert(0, strides[0] * _FAN_OUT)
@@ -154,10 +158,10 @@ def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int
             yield _settled(batch)
             yield from _deal(layout, _unpacked(layout, [batch]), n_shards, stride)
 
-    dealt = texts.mapInArrow(cut, _TASK_ROW)
+    dealt = texts.sortWithinPartitions(texts.columns).mapInArrow(cut, _TASK_ROW)
     for wide, narrow in pairwise(strides):
         salt = F.pmod(F.xxhash64("packed", "spans"), wide // _SHARDS_PER_TASK + 1)
-        gathered = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions("shard")
+        gathered = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions(dealt.columns)
         dealt = gathered.mapInArrow(partial(relay, narrow), _TASK_ROW)
     # Hashing would give some tasks three times as many shards as others.
     placed = dealt.withColumn("task", (F.col("shard") % n_tasks).cast("int"))
@@ -245,15 +249,14 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def _searcher(layout: Layout, max_segments: int):
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Emit a shard's repeated spans, or hand its rows on as they are if they are too many to hold."""
-        held, count, batches = [], 0, (batch.drop_columns("task") for batch in batches)
-        for batch in batches:
-            held.append(batch)
+        held, count = [], 0
+        for batch in (batch.drop_columns("task") for batch in batches):
+            yield _settled(batch)
+            held.append(batch.filter(batch["packed"].is_valid()))
             count += batch["n_segments"].to_numpy().sum()
-            if count > max_segments:
-                yield from chain(held, batches)
-                return
-        yield from map(_settled, held)
-        if count:
+            while held and count > max_segments:
+                yield held.pop()
+        if 0 < count <= max_segments:
             segments = np.concatenate(list(_unpacked(layout, held)))
             segments, repeats = _split_off_repeats(layout, segments, keep_unique=False)
             yield _span_row(layout, repeats)

@@ -78,3 +78,13 @@ def test_levels_stay_sorted_and_merge_like_a_binary_counter():
     assert [len(level.starts) for level in family.levels] == [800, 400, 100]
     assert all((level.heads[:-1] < level.heads[1:]).all() for level in family.levels)
     assert (family.add(np.arange(1300) + 1307) == np.arange(1300)).all()
+
+
+def test_a_repeated_task_sends_the_same_whatever_the_order_of_its_rows(spark, monkeypatch, written):
+    monkeypatch.setattr(substrings, "_SHUFFLED_AT_ONCE", 300)
+    monkeypatch.setattr(segments, "_WINDOWS_AT_ONCE", 700)
+    rows = patchwork(100)
+    for order in (rows, rows[::-1]):
+        find_repeats(documents(spark, order).coalesce(1))
+    first, second = (frame.selectExpr("inline(spans)") for frame in written if "packed" in frame.columns)
+    assert bag(first) == bag(second)
