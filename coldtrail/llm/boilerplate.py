@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldtrail.llm.frames import ROW, WORD, bind, document_key, unwrap, without_field, wrap
+from coldtrail.llm.frames import ROW, WORD, bind, document_key, unwrap, with_edits, without_field, wrap
 from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
@@ -105,7 +105,7 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
 def _without(documents: DataFrame, key: Column, text_column: str, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     hits = lookup_join(lines, materialize(unwanted.select("line_hash")), ["line_hash"], "inner", spread_by="key")
     edits = materialize(hits.groupBy("key").agg(F.collect_set("number").alias("numbers")))
-    rows = wrap(documents, key=key).join(edits, "key", "left")
+    rows = with_edits(wrap(documents, key=key), edits, ["key"])
 
     def other_lines(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")

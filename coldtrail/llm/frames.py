@@ -55,6 +55,11 @@ def unwrap(rows: DataFrame, columns: dict[str, Column] | None = None) -> DataFra
     return rows.select(*output.values())
 
 
+def with_edits(rows: DataFrame, edits: DataFrame, keys: list[str]) -> DataFrame:
+    """Give documents their row of ``edits``, if they have one. Hashing the edits spares sorting the whole texts."""
+    return rows.join(edits.hint("shuffle_hash"), keys, "left")
+
+
 def materialize_texts(rows: DataFrame) -> DataFrame:
     """``materialize`` a plan that takes whole texts through Python, and so moves far more than it writes.
 

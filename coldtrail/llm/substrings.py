@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import binary_array, changes, raw_bytes
-from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, unwrap, utf8, wrap
+from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, unwrap, utf8, with_edits, wrap
 from coldtrail.llm.segments import SOURCE, Layout, windows
 from coldtrail.llm.suffix_arrays import first_occurrences
 from coldtrail.operators.skew import lookup_join
@@ -67,7 +67,7 @@ def find_repeats(
     texts = rows.where("doc IS NOT NULL").select("doc", "variant", "data")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     spans = materialize(_maximal_spans(_repeated_spans(texts, total, min_length, shard_segments)))
-    return unwrap(rows.join(spans, ["doc", "variant"], "left"), {"spans": F.coalesce("spans", F.array())})
+    return unwrap(with_edits(rows, spans, ["doc", "variant"]), {"spans": F.coalesce("spans", F.array())})
 
 
 def remove_repeats(
