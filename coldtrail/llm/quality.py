@@ -119,8 +119,9 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 
 
 def _windows(words: Column) -> Column:
+    """A 64-bit hash of each window. They are only compared within a text, where that is wide enough."""
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS))))
+    return F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(_WINDOW_WORDS))))
 
 
 def _repeated_words(windows: Column) -> Column:
