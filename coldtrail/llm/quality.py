@@ -36,7 +36,10 @@ def learn_quality_rules(
     repeated label counts once, and contradicting ones both count. Without examples of both kinds there are no rules.
     """
     known = labels.select(F.col(id_column).alias("id"), (F.col(label_column).cast("int") == 0).alias("bad")).dropna()
-    chosen = known.distinct().orderBy(F.xxhash64("id"), "id", "bad").limit(max_examples)
+    known = known.distinct()
+    # A limit alone would bring that many rows from every partition together.
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(max(known.count(), 1))) < 2 * max_examples)
+    chosen = drawn.orderBy(F.xxhash64("id"), "id", "bad").limit(max_examples)
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     measured = _with_counts(texts.join(F.broadcast(chosen), "id")).where(~_fails_fixed_rules())
     features = _features()

@@ -49,7 +49,7 @@ def write_warc(
     *,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 1000,
-    records_per_file: int = 2000,
+    records_per_file: int = 10_000,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
