@@ -79,10 +79,9 @@ class Layout:
         lengths = segments["last"] - segments["first"] + self.window
         return segments["text"][self._covered(segments)], offsets_of(lengths), sources
 
-    def shards(self, segments: np.ndarray, count: int) -> np.ndarray:
-        """Which of ``count`` shards each segment belongs to."""
-        anchors = segments["text"][:, self.reach : self.window]
-        return (_hash_rows(anchors) % np.uint64(count)).astype(np.int64)
+    def anchors(self, segments: np.ndarray) -> np.ndarray:
+        """The hash of each segment's anchor."""
+        return _hash_rows(segments["text"][:, self.reach : self.window]).view(np.int64)
 
     def candidates(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow each segment's ``first`` and ``last`` to the windows that may have an equal among the segments.

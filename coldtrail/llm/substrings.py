@@ -6,40 +6,35 @@ each shard the documents arrive in id order, batch by batch, at a logarithmic fa
 with every suffix that may still have an equal, finds the rest. All matches are compared byte for byte.
 
 The sparse pass also runs before each shuffle, so a passage in a third of all documents leaves a task only a few
-times. A shard that outgrows its bound all the same is cut again at longer anchors. What is crowded even then is mostly
-one string over and over, and is settled by an aggregation.
+times. Segments around a very frequent phrase, and any shard that outgrows its bound all the same, are cut again at
+longer anchors. What is crowded even then is mostly one string over and over, and is settled by an aggregation.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldtrail.llm.arrays import binary_array, changes, raw_bytes
-from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, unwrap, utf8, with_edits, wrap
-from coldtrail.llm.segments import SOURCE, Layout, windows
-from coldtrail.llm.suffix_arrays import first_occurrences
+from coldtrail.llm.arrays import binary_array
+from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, share, unwrap, utf8, with_edits, wrap
+from coldtrail.llm.segments import Layout
+from coldtrail.llm.shards import TASK_ROW, Batches, Sharding, cut_again, cut_documents
 from coldtrail.operators.skew import lookup_join
 from coldtrail.storage.scratch import materialize
 
 _ANCHOR_LENGTHS = (12, 32)
-_SHUFFLED_AT_ONCE = 250_000
 # Segments compress well only by the hundred, so one shuffle splits them this many ways. More shards take more hops.
 _FAN_OUT = 1024
 _SHARDS_PER_TASK = 2
-_DENSE_SUFFIXES_AT_ONCE = 400_000
 # A shard may be this many times its planned size before it is cut again.
 _TOLERATED_EXCESS = 3
-
-# Tasks emit two kinds of row: packed segments for a shard, and repeated spans that they have settled.
-_TASK_ROW = (
-    "shard long, n_segments long, n_windows long, packed binary, "
-    "spans array<struct<doc: long, variant: long, start: int, end: int>>"
-)
+# Hot anchors are told from a sample in which one that fills a shard turns up this often. That only picks their route.
+_HOT_SIGHTINGS = 200
+_MOST_HOT_ANCHORS = 100_000
 
 
 def find_repeats(
@@ -62,11 +57,12 @@ def find_repeats(
     if not 8 <= min_length <= 1000:
         raise ValueError("min_length must be from 8 to 1000")
     rows = wrap(documents, key=document_key(id_column, text_column), data=utf8(text_column))
-    sizes = materialize(rows.where("key.id IS NOT NULL").select("key", F.length("data").alias("size")))
-    rows = _with_variants(rows, sizes)
+    is_sampled = F.pmod(F.xxhash64("key"), shard_segments // _HOT_SIGHTINGS + 1) == 0
+    profile = "key", F.length("data").alias("size"), F.when(is_sampled, F.col("data")).alias("data")
+    profiles = materialize(rows.where("key.id IS NOT NULL").select(*profile))
+    rows = _with_variants(rows, profiles)
     texts = rows.where("doc IS NOT NULL").select("doc", "variant", "data")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    spans = materialize(_maximal_spans(_repeated_spans(texts, total, min_length, shard_segments)))
+    spans = materialize(_maximal_spans(_repeated_spans(texts, profiles, min_length, shard_segments)))
     return unwrap(with_edits(rows, spans, ["doc", "variant"]), {"spans": F.coalesce("spans", F.array())})
 
 
@@ -112,25 +108,25 @@ def _at_characters(data: Column, spans: Column) -> Column:
     return F.transform(spans, lambda span: F.struct(*(character_start(span[at]).alias(at) for at in ("start", "end"))))
 
 
-def _with_variants(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+def _with_variants(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``doc`` and ``variant``, which tells apart texts under one id. Elsewhere it is 0, and free to shuffle."""
     is_shared = (F.min("key.text_hash") != F.max("key.text_hash")).alias("is_shared")
-    shared = materialize(sizes.groupBy(F.col("key.id").cast("long").alias("doc")).agg(is_shared).where("is_shared"))
-    marked = rows.withColumn("doc", F.col("key.id").cast("long")).join(shared, "doc", "left")
+    doc = F.col("key.id").cast("long").alias("doc")
+    shared = materialize(profiles.groupBy(doc).agg(is_shared).where("is_shared"))
+    marked = rows.select("*", doc).join(shared, "doc", "left")
     return marked.withColumn("variant", F.when(F.col("is_shared"), F.col("key.text_hash")).otherwise(0))
 
 
-def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segments: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, profiles: DataFrame, window: int, shard_segments: int) -> DataFrame:
     """Rows of ``doc, variant, start, end`` that together cover the repeated windows."""
-    found, read = [], _read_documents
+    found, cut, n_windows = [], cut_documents, profiles.agg(F.sum("size")).first()[0] or 0
     for anchor in sorted({min(length, window) for length in _ANCHOR_LENGTHS}):
         layout = Layout(window, anchor)
         n_shards = layout.expected_segments(n_windows) // shard_segments + 1
-        shards = _into_shards(texts, read, layout, n_shards)
-        search = _searcher(layout, _TOLERATED_EXCESS * shard_segments)
-        searched = materialize_texts(shards.applyInArrow(search, _TASK_ROW))
+        sharding = Sharding(layout, n_shards, _TOLERATED_EXCESS * shard_segments, _hot_anchors(profiles, layout))
+        searched = materialize_texts(_search(texts, partial(cut, layout), sharding))
         found.append(searched.select(F.inline("spans")))
-        texts, read = searched.where("n_segments > 0").drop("spans"), partial(_read_packed, layout)
+        texts, cut = searched.where("n_segments > 0").drop("spans"), partial(cut_again, layout)
         n_windows = texts.agg(F.sum("n_windows")).first()[0]
         if not n_windows:
             break
@@ -139,33 +135,42 @@ def _repeated_spans(texts: DataFrame, n_windows: int, window: int, shard_segment
     return reduce(DataFrame.unionByName, found)
 
 
-def _into_shards(texts: DataFrame, read: Callable, layout: Layout, n_shards: int) -> GroupedData:
-    """Bring each shard's segments into one task. Every hop but the last deals out runs of ``stride`` shards.
+def _hot_anchors(profiles: DataFrame, layout: Layout) -> np.ndarray:
+    def anchors(batches: Batches) -> Batches:
+        return (pa.record_batch({"anchor": layout.anchors(segments)}) for segments in cut_documents(layout, batches))
+
+    sample = profiles.where("data IS NOT NULL").selectExpr("0L AS doc", "0L AS variant", "data")
+    hot = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where(F.col("count") >= _HOT_SIGHTINGS)
+    return np.array([row.anchor for row in hot.orderBy(F.desc("count"), "anchor").take(_MOST_HOT_ANCHORS)], np.int64)
+
+
+def _search(texts: DataFrame, cut: Callable[[Batches], Iterator[np.ndarray]], sharding: Sharding) -> DataFrame:
+    """Bring each shard's segments into one task and search them. Every hop but the last deals out runs of shards.
 
     What a task settles and what it sends on depends on the order of its rows. They are sorted, so that a task that is
     repeated after the loss of an executor sends just what it did before.
     """
-    strides = [1]
-    while strides[0] * _FAN_OUT < n_shards:
+    spark, strides = texts.sparkSession, [1]
+    while strides[0] * _FAN_OUT < sharding.count:
         strides.insert(0, strides[0] * _FAN_OUT)
-    n_tasks = min(n_shards, max(texts.sparkSession._jconf.numShufflePartitions(), n_shards // _SHARDS_PER_TASK))
+    n_tasks = min(sharding.count, max(spark._jconf.numShufflePartitions(), sharding.count // _SHARDS_PER_TASK))
+    shared = share(spark, sharding)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _deal(layout, chain.from_iterable(layout.cut(*texts) for texts in read(batches)), n_shards, strides[0])
+    def relay(stride: int, batches: Batches) -> Batches:
+        return shared.value.relay(batches, stride)
 
-    def relay(stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _settled(batch)
-            yield from _deal(layout, _unpacked(layout, [batch]), n_shards, stride)
+    def search(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        return shared.value.search(key[1].as_py(), (batch.drop_columns("task") for batch in batches))
 
-    dealt = texts.sortWithinPartitions(texts.columns).mapInArrow(cut, _TASK_ROW)
+    in_order = texts.sortWithinPartitions(texts.columns)
+    dealt = in_order.mapInArrow(lambda batches: shared.value.deal(cut(batches), strides[0]), TASK_ROW)
     for wide, narrow in pairwise(strides):
         salt = F.pmod(F.xxhash64("packed", "spans"), wide // _SHARDS_PER_TASK + 1)
-        gathered = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions(dealt.columns)
-        dealt = gathered.mapInArrow(partial(relay, narrow), _TASK_ROW)
+        in_order = dealt.repartition(n_tasks, "shard", salt).sortWithinPartitions(dealt.columns)
+        dealt = in_order.mapInArrow(partial(relay, narrow), TASK_ROW)
     # Hashing would give some tasks three times as many shards as others.
-    placed = dealt.withColumn("task", (F.col("shard") % n_tasks).cast("int"))
-    return placed.repartitionById(n_tasks, "task").groupBy("task", "shard")
+    placed = dealt.withColumn("task", F.pmod("shard", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+    return placed.groupBy("task", "shard").applyInArrow(search, TASK_ROW)
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -180,9 +185,9 @@ def _maximal_spans(spans: DataFrame) -> DataFrame:
 def _settle_crowded(packed: DataFrame, layout: Layout) -> DataFrame:
     """The repeated spans among segments that no anchor spreads out, from one row per window."""
 
-    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def single_windows(batches: Batches) -> Batches:
         finest = Layout(layout.window, layout.window)
-        for segments in chain.from_iterable(finest.cut(*texts) for texts in _read_packed(layout, batches)):
+        for segments in cut_again(layout, finest, batches):
             data, offsets, sources = finest.texts(segments)
             columns = {"doc": sources["doc"], "variant": sources["variant"], "start": sources["origin"]}
             yield pa.record_batch(columns | {"text": binary_array(data, offsets).cast(pa.binary())})
@@ -193,129 +198,3 @@ def _settle_crowded(packed: DataFrame, layout: Layout) -> DataFrame:
     repeats = lookup_join(placed, earliest, ["text"], "inner", spread_by="place")
     end = F.col("start") + layout.window
     return repeats.where("doc > earliest").select("doc", "variant", "start", end.alias("end"))
-
-
-def _read_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        sources = np.zeros(len(batch), SOURCE)
-        sources["doc"], sources["variant"] = batch["doc"].to_numpy(), batch["variant"].to_numpy()
-        yield *raw_bytes(batch["data"]), sources
-
-
-def _read_packed(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    return map(layout.texts, _unpacked(layout, batches))
-
-
-def _unpacked(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for packed, count in zip(batch["packed"], batch["n_segments"].to_pylist()):
-            if count:
-                yield layout.unpack(packed.as_py(), count)
-
-
-def _deal(layout: Layout, parts: Iterable[np.ndarray], n_shards: int, stride: int) -> Iterator[pa.RecordBatch]:
-    """Settle the segments that repeat within the task, and pack the others for their runs of shards."""
-    for segments in _gathered(parts):
-        segments, repeats = _split_off_repeats(layout, segments)
-        shards = layout.shards(segments, n_shards) // stride
-        yield _span_row(layout, repeats, shard=shards[0])
-        order = np.argsort(shards, kind="stable")
-        groups = np.split(order, np.flatnonzero(changes(shards[order]))[1:])
-        n_windows = segments["last"] - segments["first"] + 1
-        yield _task_rows(
-            shard=[shards[group[0]] for group in groups],
-            n_segments=[len(group) for group in groups],
-            n_windows=[n_windows[group].sum() for group in groups],
-            packed=[layout.pack(segments.take(group)) for group in groups],
-        )
-
-
-def _settled(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return batch.filter(batch["spans"].is_valid())
-
-
-def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, count = [], 0
-    for part in parts:
-        held.append(part)
-        count += len(part)
-        if count >= _SHUFFLED_AT_ONCE:
-            whole, held, count = np.concatenate(held), [], 0
-            yield whole
-    if count:
-        yield np.concatenate(held)
-
-
-def _searcher(layout: Layout, max_segments: int):
-    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Emit a shard's repeated spans, or hand its rows on as they are if they are too many to hold."""
-        held, count = [], 0
-        for batch in (batch.drop_columns("task") for batch in batches):
-            yield _settled(batch)
-            held.append(batch.filter(batch["packed"].is_valid()))
-            count += batch["n_segments"].to_numpy().sum()
-            while held and count > max_segments:
-                yield held.pop()
-        if 0 < count <= max_segments:
-            segments = np.concatenate(list(_unpacked(layout, held)))
-            segments, repeats = _split_off_repeats(layout, segments, keep_unique=False)
-            yield _span_row(layout, repeats)
-            yield from (_span_row(layout, repeats) for repeats in _repeated_windows(layout, segments))
-
-    return search_shard
-
-
-def _split_off_repeats(layout: Layout, segments: np.ndarray, keep_unique: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The sparse pass: the segments still to be searched, and those that an earlier document has whole.
-
-    Without ``keep_unique``, segments in which nothing can match are in neither.
-    """
-    first, last = layout.candidates(segments)
-    chosen = np.flatnonzero(first <= last)
-    chosen = chosen[np.argsort(segments["doc"][chosen], kind="stable")]
-    rows = np.arange(len(chosen))
-    repeated = chosen[_seen_earlier(segments.take(chosen), rows, 0, depth=segments.itemsize - SOURCE.itemsize)]
-    still_open = (first <= last) | keep_unique
-    still_open[repeated] = False
-    return segments.compress(still_open), segments.take(repeated)
-
-
-def _repeated_windows(layout: Layout, segments: np.ndarray) -> Iterator[np.ndarray]:
-    """The dense pass: each window that an earlier document has, as a segment of its own.
-
-    Equal windows start in the same column, so the columns can be taken a few at a time to bound the memory.
-    """
-    segments = segments.take(np.argsort(segments["doc"], kind="stable"))
-    first, last = layout.candidates(segments)
-    step = min(_DENSE_SUFFIXES_AT_ONCE // max(np.count_nonzero(first <= last), 1), layout.reach) + 1
-    for column in range(0, layout.reach + 1, step):
-        rows, columns = windows(np.maximum(first, column), np.minimum(last, column + step - 1))
-        seen = _seen_earlier(segments, rows, columns, depth=layout.window)
-        repeats = segments.take(rows[seen])
-        repeats["first"] = repeats["last"] = columns[seen]
-        yield repeats
-
-
-def _seen_earlier(segments: np.ndarray, rows: np.ndarray, columns: np.ndarray | int, depth: int) -> np.ndarray:
-    """Which of these suffixes of segments, in document order, first stand in a document with a smaller id."""
-    earliest = first_occurrences(segments.view(np.uint8), rows * segments.itemsize + columns, depth)
-    return segments["doc"][earliest // segments.itemsize] < segments["doc"][rows]
-
-
-def _span_row(layout: Layout, repeats: np.ndarray, shard: int = 0) -> pa.RecordBatch:
-    """One row with the spans of repeated segments. A segment that continues the one before shares its span."""
-    doc, variant = repeats["doc"], repeats["variant"]
-    first, last = repeats["origin"] + repeats["first"], repeats["origin"] + repeats["last"]
-    opens = changes(doc) | changes(variant) | (first != np.roll(last, 1) + 1)
-    columns = [doc[opens], variant[opens], first[opens], last[np.roll(opens, -1)] + layout.window]
-    spans = pa.StructArray.from_arrays(columns, ["doc", "variant", "start", "end"])
-    return _task_rows([shard], [0], [0], [None], pa.ListArray.from_arrays([0, len(spans)], spans))
-
-
-def _task_rows(shard: list, n_segments: list, n_windows: list, packed: list, spans: pa.Array | None = None):
-    span = pa.struct({"doc": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "end": pa.int32()})
-    counts = {"shard": shard, "n_segments": n_segments, "n_windows": n_windows}
-    columns = {name: pa.array(values, pa.int64()) for name, values in counts.items()}
-    columns["packed"] = pa.array(packed, pa.binary())
-    columns["spans"] = pa.nulls(len(shard), pa.list_(span)) if spans is None else spans
-    return pa.record_batch(columns)

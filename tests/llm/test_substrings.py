@@ -5,7 +5,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
-from coldtrail.llm import queries, segments, substrings
+from coldtrail.llm import queries, segments, shards, substrings
 from coldtrail.llm.substrings import find_repeats, remove_repeats
 from coldtrail.llm.suffix_arrays import IndexFamily
 from tests.llm.corpus import documents, prose
@@ -54,8 +54,8 @@ def test_removal_is_that_of_looking_up_every_window(spark, sample_folder, sample
 @pytest.mark.parametrize(("min_length", "shard_segments"), [(50, 10**6), (50, 500), (50, 40), (8, 10**6), (21, 2000)])
 def test_spans_are_exact_however_crowded_the_shards(spark, monkeypatch, min_length, shard_segments):
     monkeypatch.setattr(segments, "_WINDOWS_AT_ONCE", 700)
-    monkeypatch.setattr(substrings, "_SHUFFLED_AT_ONCE", 300)
-    monkeypatch.setattr(substrings, "_DENSE_SUFFIXES_AT_ONCE", 1000)
+    monkeypatch.setattr(shards, "_SHUFFLED_AT_ONCE", 300)
+    monkeypatch.setattr(shards, "_DENSE_SUFFIXES_AT_ONCE", 1000)
     monkeypatch.setattr(substrings, "_FAN_OUT", 4)
     rows = patchwork(250)
     found = find_repeats(documents(spark, rows), min_length=min_length, shard_segments=shard_segments)
@@ -81,10 +81,19 @@ def test_levels_stay_sorted_and_merge_like_a_binary_counter():
 
 
 def test_a_repeated_task_sends_the_same_whatever_the_order_of_its_rows(spark, monkeypatch, written):
-    monkeypatch.setattr(substrings, "_SHUFFLED_AT_ONCE", 300)
+    monkeypatch.setattr(shards, "_SHUFFLED_AT_ONCE", 300)
     monkeypatch.setattr(segments, "_WINDOWS_AT_ONCE", 700)
     rows = patchwork(100)
     for order in (rows, rows[::-1]):
         find_repeats(documents(spark, order).coalesce(1))
     first, second = (frame.selectExpr("inline(spans)") for frame in written if "packed" in frame.columns)
     assert bag(first) == bag(second)
+
+
+def test_a_phrase_in_every_document_is_not_sent_to_one_shard(spark, written):
+    rows = [(id_, f"{prose(id_, 9)} all rights are reserved by the owner {prose(-id_ - 0.5, 9)}") for id_ in range(900)]
+    found = find_repeats(documents(spark, rows).repartition(6), shard_segments=199)
+    assert bag(found) == bag((*row, spans) for row, spans in zip(rows, repeated_spans(rows, 50)))
+    first_pass = next(frame for frame in written if "packed" in frame.columns)
+    handed_on = {row.shard for row in first_pass.where("n_segments > 0").collect()}
+    assert len(handed_on) > 1 and max(handed_on) < 0
