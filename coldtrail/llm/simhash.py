@@ -4,7 +4,7 @@ Two fingerprints differ in at most 2r bits exactly if some value is within r bit
 fingerprint emits all its variants within half the radius, and equal variants are brought together. No link is missed.
 
 The shuffle is keyed by a variant's leading bits, its cell. All the variants of a fingerprint in one cell travel as one
-row and are written out on arrival, which turns 2,081 rows into about 80 at radius 4. A crowded cell is split by
+row and are written out on arrival, which turns 2,081 rows into 67 for 250,000 fingerprints. A crowded cell is split by
 further bits, if need be down to one variant, which no more fingerprints can have than a ball holds.
 """
 
