@@ -78,17 +78,21 @@ class Sharding:
             yield batch.filter(batch["spans"].is_valid())
             yield from self.deal(_unpacked(self.layout, [batch]), stride)
 
-    def search(self, shard: int, batches: Batches) -> Batches:
-        """Emit the repeated spans of one shard, or its segments as they came."""
-        held, count, limit = [], 0, self.max_segments if shard >= 0 else 0
-        for batch in batches:
+    def search(self, run: int, stride: int, batches: Batches) -> Batches:
+        """Emit the repeated spans of a run of ``stride`` shards, or its segments as they came.
+
+        The run is held packed, and only one of its shards is unpacked at a time.
+        """
+        held, count, limit = [], 0, self.max_segments * (stride + 1) // 2 if run >= 0 else 0
+        for batch in self.relay(batches, 1) if stride > 1 and run >= 0 else batches:
             yield batch.filter(batch["spans"].is_valid())
             held.append(batch.filter(batch["packed"].is_valid()))
             count += batch["n_segments"].to_numpy().sum()
             while held and count > limit:
                 yield held.pop()
-        if 0 < count <= limit:
-            segments = np.concatenate(list(_unpacked(self.layout, held)))
+        for shard in {shard for batch in held for shard in batch["shard"].unique().to_pylist()}:
+            own = (batch.filter(batch["shard"].to_numpy() == shard) for batch in held)
+            segments = np.concatenate(list(_unpacked(self.layout, own)))
             segments, repeats = _split_off_repeats(self.layout, segments, keep_unique=False)
             for found in chain([repeats], _repeated_windows(self.layout, segments)):
                 yield _span_row(self.layout, found, shard)

@@ -13,6 +13,7 @@ longer anchors. What is crowded even then is mostly one string over and over, an
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from coldtrail.storage.scratch import materialize
 _ANCHOR_LENGTHS = (12, 32)
 # Segments compress well only by the hundred, so one shuffle splits them this many ways. More shards take more hops.
 _FAN_OUT = 1024
+# A task can split a run of this many shards in memory, which may save a hop.
+_LONGEST_RUN = 16
 _SHARDS_PER_TASK = 2
 # A shard may be this many times its planned size before it is cut again.
 _TOLERATED_EXCESS = 3
@@ -145,22 +148,25 @@ def _hot_anchors(profiles: DataFrame, layout: Layout) -> np.ndarray:
 
 
 def _search(texts: DataFrame, cut: Callable[[Batches], Iterator[np.ndarray]], sharding: Sharding) -> DataFrame:
-    """Bring each shard's segments into one task and search them. Every hop but the last deals out runs of shards.
+    """Bring each shard's segments into one task and search them. Each hop deals out shorter runs of shards.
 
     What a task settles and what it sends on depends on the order of its rows. They are sorted, so that a task that is
     repeated after the loss of an executor sends just what it did before.
     """
-    spark, strides = texts.sparkSession, [1]
-    while strides[0] * _FAN_OUT < sharding.count:
-        strides.insert(0, strides[0] * _FAN_OUT)
-    n_tasks = min(sharding.count, max(spark._jconf.numShufflePartitions(), sharding.count // _SHARDS_PER_TASK))
+    spark, hops = texts.sparkSession, 1
+    while _FAN_OUT**hops * _LONGEST_RUN < sharding.count:
+        hops += 1
+    run_length = ceil(sharding.count / _FAN_OUT**hops)
+    strides = [run_length * _FAN_OUT**hop for hop in reversed(range(hops))]
+    enough_tasks = max(spark._jconf.numShufflePartitions(), sharding.count // _SHARDS_PER_TASK)
+    n_tasks = min(ceil(sharding.count / run_length), enough_tasks)
     shared = share(spark, sharding)
 
     def relay(stride: int, batches: Batches) -> Batches:
         return shared.value.relay(batches, stride)
 
     def search(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        return shared.value.search(key[1].as_py(), (batch.drop_columns("task") for batch in batches))
+        return shared.value.search(key[1].as_py(), run_length, (batch.drop_columns("task") for batch in batches))
 
     in_order = texts.sortWithinPartitions(texts.columns)
     dealt = in_order.mapInArrow(lambda batches: shared.value.deal(cut(batches), strides[0]), TASK_ROW)

@@ -56,7 +56,8 @@ def test_spans_are_exact_however_crowded_the_shards(spark, monkeypatch, min_leng
     monkeypatch.setattr(segments, "_WINDOWS_AT_ONCE", 700)
     monkeypatch.setattr(shards, "_SHUFFLED_AT_ONCE", 300)
     monkeypatch.setattr(shards, "_DENSE_SUFFIXES_AT_ONCE", 1000)
-    monkeypatch.setattr(substrings, "_FAN_OUT", 4)
+    monkeypatch.setattr(substrings, "_FAN_OUT", 3)
+    monkeypatch.setattr(substrings, "_LONGEST_RUN", 4)
     rows = patchwork(250)
     found = find_repeats(documents(spark, rows), min_length=min_length, shard_segments=shard_segments)
     assert bag(found) == bag((*row, spans) for row, spans in zip(rows, repeated_spans(rows, min_length)))
