@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldtrail.session import shuffle_partitions
 from coldtrail.storage.scratch import materialize
 
 SALT = "_salt"
@@ -77,7 +78,7 @@ def salt_hot_keys(
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are larger than one piece. There are fewer of them than pieces, whatever the data."""
-    all_pieces = _PIECES_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions()
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
     piece_size = counts.select(F.ceil(F.sum("count") / all_pieces)).scalar()
     sized = counts.select("_key_hash", F.ceil(F.col("count") / piece_size).alias("_pieces"))
