@@ -19,6 +19,7 @@ from coldtrail.llm.arrays import binary_array, offsets_of, ranges
 from coldtrail.llm.chunks import library_encoder
 from coldtrail.llm.frames import materialize_texts, share, unwrap, utf8, wrap
 from coldtrail.llm.genetic import Breeder
+from coldtrail.session import shuffle_partitions
 from coldtrail.storage.scratch import materialize
 
 _INDIVIDUAL = "pool long, island int, lengths array<int>, packing array<int>, cost array<long>"
@@ -118,7 +119,7 @@ def _places(items: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     island = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island")
     population = pools.select("pool", island, F.col("members.length").alias("lengths"))
     # An island is few bytes but much work, so Spark must not choose the number of tasks by size.
-    n_tasks = min(n_pools * evolution.islands, items.sparkSession._jconf.numShufflePartitions())
+    n_tasks = min(n_pools * evolution.islands, shuffle_partitions(items.sparkSession))
     for epoch in range(evolution.epochs):
         islands = population.repartition(n_tasks, "pool", "island").groupBy("pool", "island")
         population = islands.applyInArrow(_island(capacity, evolution, epoch), _INDIVIDUAL)

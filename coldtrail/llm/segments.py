@@ -83,6 +83,10 @@ class Layout:
         """The hash of each segment's anchor."""
         return _hash_rows(segments["text"][:, self.reach : self.window]).view(np.int64)
 
+    def window_hashes(self, segments: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The hash of the whole window at each of these rows and columns."""
+        return _hash_rows(sliding_window_view(segments["text"], self.window, axis=1)[rows, columns]).view(np.int64)
+
     def candidates(self, segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow each segment's ``first`` and ``last`` to the windows that may have an equal among the segments.
 

@@ -126,7 +126,7 @@ def _split_off_repeats(layout: Layout, segments: np.ndarray, keep_unique: bool =
     chosen = np.flatnonzero(first <= last)
     chosen = chosen[np.argsort(segments["doc"][chosen], kind="stable")]
     rows = np.arange(len(chosen))
-    repeated = chosen[_seen_earlier(segments.take(chosen), rows, 0, depth=segments.itemsize - SOURCE.itemsize)]
+    repeated = chosen[seen_earlier(segments.take(chosen), rows, 0, depth=segments.itemsize - SOURCE.itemsize)]
     still_open = (first <= last) | keep_unique
     still_open[repeated] = False
     return segments.compress(still_open), segments.take(repeated)
@@ -142,13 +142,13 @@ def _repeated_windows(layout: Layout, segments: np.ndarray) -> Iterator[np.ndarr
     step = min(_DENSE_SUFFIXES_AT_ONCE // max(np.count_nonzero(first <= last), 1), layout.reach) + 1
     for column in range(0, layout.reach + 1, step):
         rows, columns = windows(np.maximum(first, column), np.minimum(last, column + step - 1))
-        seen = _seen_earlier(segments, rows, columns, depth=layout.window)
+        seen = seen_earlier(segments, rows, columns, depth=layout.window)
         repeats = segments.take(rows[seen])
         repeats["first"] = repeats["last"] = columns[seen]
         yield repeats
 
 
-def _seen_earlier(segments: np.ndarray, rows: np.ndarray, columns: np.ndarray | int, depth: int) -> np.ndarray:
+def seen_earlier(segments: np.ndarray, rows: np.ndarray, columns: np.ndarray | int, depth: int) -> np.ndarray:
     """Which of these suffixes of segments, in document order, first stand in a document with a smaller id."""
     earliest = first_occurrences(segments.view(np.uint8), rows * segments.itemsize + columns, depth)
     return segments["doc"][earliest // segments.itemsize] < segments["doc"][rows]

@@ -23,6 +23,7 @@ from coldtrail.llm.arrays import changes
 from coldtrail.llm.frames import document_key, materialize_texts, unwrap, utf8, wrap
 from coldtrail.llm.groups import stars, with_leaders
 from coldtrail.operators.skew import lookup_join
+from coldtrail.session import shuffle_partitions
 from coldtrail.storage.scratch import materialize
 
 _SEED = 42
@@ -115,7 +116,7 @@ def _route(fingerprints: DataFrame, radius: int, cell_variants: int) -> Iterator
     """Rows that each stand for the variants of ``node`` with up to ``spare`` of the last ``free_bits`` flipped."""
     n_variants = fingerprints.count() * _ball_size(64, radius)
     bits = max((_HEADROOM * n_variants // cell_variants).bit_length(), _BITS_PER_SPLIT)
-    spread = fingerprints.repartition(fingerprints.sparkSession._jconf.numShufflePartitions(), "node")
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "node")
     rows, free_bits = spread.select("node", F.col("node").alias("variant"), F.lit(radius).alias("spare")), 64
     while True:
         while bits and free_bits:

@@ -8,6 +8,8 @@ with every suffix that may still have an equal, finds the rest. All matches are
 The sparse pass also runs before each shuffle, so a passage in a third of all documents leaves a task only a few
 times. Segments around a very frequent phrase, and any shard that outgrows its bound all the same, are cut again at
 longer anchors. What is crowded even then is mostly one string over and over, and is settled by an aggregation.
+
+For a corpus that arrives crawl by crawl, the family's upper levels are tables that outlast the run (``passage_index``).
 """
 
 from collections.abc import Callable, Iterator
@@ -22,9 +24,11 @@ from pyspark.sql import functions as F
 
 from coldtrail.llm.arrays import binary_array
 from coldtrail.llm.frames import ROW, bind, document_key, materialize_texts, share, unwrap, utf8, with_edits, wrap
+from coldtrail.llm.passage_index import PassageIndex
 from coldtrail.llm.segments import Layout
 from coldtrail.llm.shards import TASK_ROW, Batches, Sharding, cut_again, cut_documents
 from coldtrail.operators.skew import lookup_join
+from coldtrail.session import shuffle_partitions
 from coldtrail.storage.scratch import materialize
 
 _ANCHOR_LENGTHS = (12, 32)
@@ -45,6 +49,7 @@ def find_repeats(
     *,
     min_length: int = 50,
     shard_segments: int = 200_000,
+    index: PassageIndex | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -53,6 +58,9 @@ def find_repeats(
     Ranges are ``(start, end)`` in the UTF-8 text, from 0, end excluded, in order. Ids are integers. A task holds
     about ``shard_segments`` segments of some 100 bytes; the result doesn't depend on it.
 
+    With an ``index``, every document of its earlier batches counts as earlier, whatever its id, and these documents
+    are added to it as a batch. Doing so again with the same documents gives the same spans and adds nothing.
+
     Null, empty and short texts have no spans, and long ones are searched whole. Repeats within a document, or between
     rows with one id, don't count. A row without an id neither has nor causes spans. Every row comes back, repeated or
     not, with its other columns; one named ``spans`` is replaced.
@@ -65,12 +73,20 @@ def find_repeats(
     profiles = materialize(rows.where("key.id IS NOT NULL").select(*profile))
     rows = _with_variants(rows, profiles)
     texts = rows.where("doc IS NOT NULL").select("doc", "variant", "data")
-    spans = materialize(_maximal_spans(_repeated_spans(texts, profiles, min_length, shard_segments)))
+    repeats = _repeated_spans(texts, profiles, min_length, shard_segments)
+    if index is not None:
+        repeats = repeats.unionByName(index.add(texts, Layout(min_length, min(_ANCHOR_LENGTHS[0], min_length))))
+    spans = materialize(_maximal_spans(repeats))
     return unwrap(with_edits(rows, spans, ["doc", "variant"]), {"spans": F.coalesce("spans", F.array())})
 
 
 def remove_repeats(
-    documents: DataFrame, *, min_length: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    *,
+    min_length: int = 50,
+    index: PassageIndex | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Cut what ``find_repeats`` finds out of the texts, and drop the documents of which nothing is left.
 
@@ -78,7 +94,7 @@ def remove_repeats(
     and empty ones included, and so do the other columns.
     """
     rows = wrap(documents, doc_id=F.col(id_column), text=F.col(text_column))
-    found = find_repeats(rows, min_length=min_length).select(ROW, "spans")
+    found = find_repeats(rows, min_length=min_length, index=index).select(ROW, "spans")
     text = F.col(ROW)[text_column]
     rest = bind(utf8(text), lambda data: without_spans(data, _at_characters(data, F.col("spans"))))
     kept = found.where((F.size("spans") == 0) | (span_bytes(F.col("spans")) < F.octet_length(text)))
@@ -158,7 +174,7 @@ def _search(texts: DataFrame, cut: Callable[[Batches], Iterator[np.ndarray]], sh
         hops += 1
     run_length = ceil(sharding.count / _FAN_OUT**hops)
     strides = [run_length * _FAN_OUT**hop for hop in reversed(range(hops))]
-    enough_tasks = max(spark._jconf.numShufflePartitions(), sharding.count // _SHARDS_PER_TASK)
+    enough_tasks = max(shuffle_partitions(spark), sharding.count // _SHARDS_PER_TASK)
     n_tasks = min(ceil(sharding.count / run_length), enough_tasks)
     shared = share(spark, sharding)
 

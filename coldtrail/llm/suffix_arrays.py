@@ -14,7 +14,7 @@ BATCH_SUFFIXES = 8192
 
 
 class SuffixArray(NamedTuple):
-    """Where the suffixes start, in the order of their leading bytes ``heads``, which all differ."""
+    """Where the suffixes start, in the order of their leading bytes ``heads``."""
 
     starts: np.ndarray
     heads: np.ndarray
@@ -24,7 +24,7 @@ class IndexFamily:
     """Suffix arrays over ``text``, sorted to ``depth`` bytes, which is the length of the matches to find."""
 
     def __init__(self, text: np.ndarray, depth: int):
-        self._heads = np.ndarray((max(len(text) - depth + 1, 0),), f"S{depth}", text, strides=(1,))
+        self._heads = leading_bytes(text, depth)
         self.levels: list[SuffixArray] = []
 
     def add(self, starts: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ class IndexFamily:
 
         earliest = batch.starts.copy()
         for level in self.levels:
-            matched, partners = _merge_scan(batch, level)
+            matched, partners = merge_scan(batch, level)
             earliest[matched] = partners
         unseen = earliest == batch.starts
         self._push(SuffixArray(batch.starts[unseen], batch.heads[unseen]))
@@ -54,6 +54,11 @@ class IndexFamily:
             self.levels.append(level)
 
 
+def leading_bytes(text: np.ndarray, depth: int) -> np.ndarray:
+    """The ``depth`` bytes from each place in ``text``, as a view that copies nothing."""
+    return np.ndarray((max(len(text) - depth + 1, 0),), f"S{depth}", text, strides=(1,))
+
+
 def first_occurrences(text: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """For each of the ``starts``, the first of them at which the same ``depth`` bytes stand."""
     family = IndexFamily(text, depth)
@@ -61,7 +66,7 @@ def first_occurrences(text: np.ndarray, starts: np.ndarray, depth: int) -> np.nd
     return np.concatenate([family.add(batch) for batch in batches])
 
 
-def _merge_scan(batch: SuffixArray, level: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
+def merge_scan(batch: SuffixArray, level: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
     """Line two arrays up in their common order: which suffixes of the batch meet their equal, and where that starts."""
     places = np.minimum(np.searchsorted(level.heads, batch.heads), len(level.heads) - 1)
     matched = level.heads[places] == batch.heads
