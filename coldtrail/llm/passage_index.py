@@ -1,7 +1,7 @@
 """Keep the logarithmic family of suffix arrays between runs, so that a new crawl is checked against all before it.
 
 A level is a table of ``blocks``, bucketed by shard. A new batch gets suffix arrays, which are split to fit each larger
-level and merge-scanned against it by a join on the shard; that level is read in place, neither sorted nor shuffled.
+level and merge-scanned against it by a join on the shard; that level is read in place, without a shuffle.
 Then the batch becomes a level itself, and levels of about one size merge. So there are O(log n) levels, and a suffix is
 rewritten O(log n) times.
 """
@@ -26,6 +26,7 @@ from coldtrail.storage.location import Location
 from coldtrail.storage.scratch import materialize, scratch_folder
 from coldtrail.storage.versions import add_version, committed_versions
 
+_SHARDS_PER_BUCKET = 8
 _MOST_BUCKETS = 1 << 16
 # Hot anchors are told from a sample in which one that fills a shard turns up this often. That only picks their route.
 _HOT_SIGHTINGS = 50
@@ -43,7 +44,7 @@ class Level:
     @classmethod
     def write(cls, blocks: DataFrame, folder: Location, routing: Routing) -> Self:
         """Store blocks in a new folder, one file per bucket."""
-        n_buckets = min(routing.n_shards, _MOST_BUCKETS)
+        n_buckets = _n_buckets(routing)
         writer = blocks.repartition(n_buckets, "shard").write.bucketBy(n_buckets, "shard").sortBy("shard")
         # Rows are megabytes long, so Parquet has to look at a row group's size after each.
         writer = writer.option("parquet.page.size.row.check.min", 1)
@@ -53,7 +54,7 @@ class Level:
 
     def read(self) -> DataFrame:
         """The blocks. Spark only knows of buckets through the catalog, so the folder is briefly declared there."""
-        spark, n_buckets = self.folder.spark, min(self.routing.n_shards, _MOST_BUCKETS)
+        spark, n_buckets = self.folder.spark, _n_buckets(self.routing)
         with _table_name(spark) as name:
             table = f"{name} ({BLOCK_ROW}) USING parquet CLUSTERED BY (shard) INTO {n_buckets} BUCKETS"
             spark.sql(f"CREATE TABLE {table} LOCATION :folder", args={"folder": self.folder.path})
@@ -174,7 +175,7 @@ def _per_shard(rows: DataFrame, routing: Routing, task: Callable[[int, Batches],
     def run(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         return task(key[0].as_py(), batches)
 
-    spread = rows.repartition(min(routing.n_shards, _MOST_BUCKETS), "shard")
+    spread = rows.repartition(_n_buckets(routing), "shard")
     return spread.groupBy("shard").applyInArrow(run, BLOCK_ROW)
 
 
@@ -188,6 +189,10 @@ def _n_shards(tasks: BlockTasks, n_segments: int) -> int:
     return 1 << (n_segments // tasks.size).bit_length()
 
 
+def _n_buckets(routing: Routing) -> int:
+    return min(max(routing.n_shards // _SHARDS_PER_BUCKET, 1), _MOST_BUCKETS)
+
+
 def _size(levels: list[Level]) -> int:
     return sum(level.n_segments for level in levels)
 
