@@ -2,7 +2,8 @@
 
 Spread is the number of distinct sites, so a line that one large site has on every page is not boilerplate. It is
 estimated by HyperLogLog sketches, which tasks merge before the shuffle, and counted exactly only where the estimate
-is too near the threshold to trust. Everything is done in Spark's own functions.
+is too near the threshold to trust. One salted join picks out the lines that the sketches don't clear, and all later
+steps see only those. Everything is done in Spark's own functions.
 """
 
 import math
@@ -35,7 +36,8 @@ def boilerplate_lines(
     Lines are compared without the white space around them, and blank ones are ignored. A null site is no site. A
     sketch has ``2 ** sketch_bits`` registers; fewer make the sketches smaller and the exact counts more.
     """
-    return _widespread(materialize(_lines(documents, text_column, site=F.col(site_column))), min_sites, sketch_bits)
+    lines = materialize(_lines(documents, text_column, key=F.monotonically_increasing_id(), site=F.col(site_column)))
+    return _widespread(_suspects(lines, min_sites, sketch_bits), min_sites)
 
 
 def remove_lines(
@@ -62,7 +64,8 @@ def remove_boilerplate(
     """``remove_lines`` with the corpus's own ``boilerplate_lines``, splitting and hashing the texts only once."""
     key = document_key(id_column, text_column)
     lines = materialize(_lines(documents, text_column, key=key, site=F.col(site_column)))
-    return _without(documents, key, text_column, lines, _widespread(lines, min_sites, SKETCH_BITS))
+    suspects = _suspects(lines, min_sites, SKETCH_BITS)
+    return _without(documents, key, text_column, suspects, _widespread(suspects, min_sites))
 
 
 def drop_boilerplate(
@@ -88,18 +91,22 @@ def _lines(documents: DataFrame, text_column: str, **carried: Column) -> DataFra
     return trimmed.withColumn("line_hash", F.unhex(F.md5("line"))).drop("line")
 
 
-def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    sightings = lines.where("site IS NOT NULL").select("line_hash", "site")
+def _suspects(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """The ``lines`` that their sketch doesn't clear, with its estimate ``n_sites`` and whether that is ``doubtful``."""
     margin = _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     low, high = math.floor(min_sites * (1 - margin)), math.ceil(min_sites * (1 + margin))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)).alias("n_sites")
-    spread = materialize(sightings.groupBy("line_hash").agg(estimate).where(F.col("n_sites") >= low))
+    spread = lines.where("site IS NOT NULL").groupBy("line_hash").agg(estimate).where(F.col("n_sites") >= low)
+    suspects = lookup_join(lines, materialize(spread), ["line_hash"], "inner", spread_by="key")
+    return materialize(suspects.withColumn("doubtful", F.col("n_sites") <= high))
 
+
+def _widespread(suspects: DataFrame, min_sites: int) -> DataFrame:
     # Without its repeats, a doubtful line has about ``min_sites`` rows, however many pages have it.
-    doubtful = sightings.distinct().join(spread.where(F.col("n_sites") <= high), "line_hash", "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count("*").alias("n_sites"))
+    counted = suspects.where("doubtful").groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
-    return spread.where(F.col("n_sites") > high).withColumn("exact", F.lit(False)).unionByName(confirmed)
+    trusted = suspects.where("NOT doubtful").select("line_hash", "n_sites").distinct()
+    return trusted.withColumn("exact", F.lit(False)).unionByName(confirmed)
 
 
 def _without(documents: DataFrame, key: Column, text_column: str, lines: DataFrame, unwanted: DataFrame) -> DataFrame:

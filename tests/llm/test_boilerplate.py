@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from coldtrail.llm.boilerplate import boilerplate_lines, drop_boilerplate, remove_lines
 from tests.support import bag, frame
 
@@ -27,3 +29,12 @@ def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     assert unwanted.where("NOT exact").count() == 1
     first = remove_lines(corpus, unwanted).where("doc_id = 0").first()
     assert (first.text.split("\n"), first.n_removed_lines) == ([f"on {n} sites" for n in spreads if n < 300], 12)
+
+
+def test_a_line_on_every_site_is_spread_over_tasks(spark, no_broadcast, no_coalescing, written):
+    rows = [(site, f"Accept cookies\nstory {site}", f"site {site}") for site in range(2000)]
+    kept = drop_boilerplate(frame(spark, DOCUMENTS, rows))
+    assert bag(kept) == bag((site, f"story {site}", source) for site, _, source in rows)
+    (suspects,) = (table for table in written if "doubtful" in table.columns)
+    per_task = [row["count"] for row in suspects.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == len(rows) and max(per_task) < len(rows) / 3
