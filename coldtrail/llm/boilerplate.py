@@ -50,35 +50,44 @@ def remove_lines(
     pass through, except that one named ``n_removed_lines`` is replaced.
     """
     key = document_key(id_column, text_column)
-    return _without(documents, key, text_column, _lines(documents, text_column, key=key), unwanted)
+    return _edited(documents, key, text_column, _edits(_lines(documents, text_column, key=key), unwanted))
 
 
 def remove_boilerplate(
     documents: DataFrame,
     *,
     min_sites: int = MIN_SITES,
+    keep_originals: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
-    """``remove_lines`` with the corpus's own ``boilerplate_lines``, splitting and hashing the texts only once."""
+    """``remove_lines`` with the corpus's own ``boilerplate_lines``, splitting and hashing the texts only once.
+
+    A text that is copied on ``min_sites`` sites has no other lines. With ``keep_originals``, each distinct text that
+    would lose all its words stays intact under its smallest id. A null id wins only if there is no other, and repeated
+    rows share their fate.
+    """
     key = document_key(id_column, text_column)
-    lines = materialize(_lines(documents, text_column, key=key, site=F.col(site_column)))
+    counted = {"n_lines": _n_lines(text_column)} if keep_originals else {}
+    lines = materialize(_lines(documents, text_column, key=key, site=F.col(site_column), **counted))
     suspects = _suspects(lines, min_sites, SKETCH_BITS)
-    return _without(documents, key, text_column, suspects, _widespread(suspects, min_sites))
+    find_edits = _edits_sparing_originals if keep_originals else _edits
+    return _edited(documents, key, text_column, find_edits(suspects, _widespread(suspects, min_sites)))
 
 
 def drop_boilerplate(
     documents: DataFrame,
     *,
     min_sites: int = MIN_SITES,
+    keep_originals: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
 ) -> DataFrame:
     """``remove_boilerplate`` with no column added, and without the documents that lose their last word by it."""
     rows = wrap(documents, doc_id=F.col(id_column), text=F.col(text_column), source=F.col(site_column))
-    cleaned = remove_boilerplate(without_field(rows, text_column), min_sites=min_sites)
+    cleaned = remove_boilerplate(without_field(rows, text_column), min_sites=min_sites, keep_originals=keep_originals)
     kept = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
     return unwrap(kept, {text_column: F.col("text")})
 
@@ -91,6 +100,11 @@ def _lines(documents: DataFrame, text_column: str, **carried: Column) -> DataFra
     return trimmed.withColumn("line_hash", F.unhex(F.md5("line"))).drop("line")
 
 
+def _n_lines(text_column: str) -> Column:
+    """How many ``_lines`` a text has."""
+    return F.array_size(F.filter(F.split(text_column, "\n"), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)) != ""))
+
+
 def _suspects(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """The ``lines`` that their sketch doesn't clear, with its estimate ``n_sites`` and whether that is ``doubtful``."""
     margin = _STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
@@ -109,9 +123,25 @@ def _widespread(suspects: DataFrame, min_sites: int) -> DataFrame:
     return trusted.withColumn("exact", F.lit(False)).unionByName(confirmed)
 
 
-def _without(documents: DataFrame, key: Column, text_column: str, lines: DataFrame, unwanted: DataFrame) -> DataFrame:
-    hits = lookup_join(lines, materialize(unwanted.select("line_hash")), ["line_hash"], "inner", spread_by="key")
-    edits = materialize(hits.groupBy("key").agg(F.collect_set("number").alias("numbers")))
+def _hits(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return lookup_join(lines, materialize(unwanted.select("line_hash")), ["line_hash"], "inner", spread_by="key")
+
+
+def _edits(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return materialize(_hits(lines, unwanted).groupBy("key").agg(F.collect_set("number").alias("numbers")))
+
+
+def _edits_sparing_originals(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The ``_edits``, but for that of the smallest id of each text that they would empty."""
+    by_document = _hits(lines, unwanted).groupBy("key", "n_lines")
+    edits = materialize(by_document.agg(F.collect_set("number").alias("numbers"), F.min("line_hash").alias("line")))
+    # One of their lines tells apart the texts whose 64 bits collide.
+    copies = edits.where(F.array_size("numbers") == F.col("n_lines")).groupBy("key.text_hash", "line")
+    originals = copies.agg(F.min("key.id").alias("id")).select(F.struct("id", "text_hash").alias("key"))
+    return materialize(edits.select("key", "numbers").join(originals.hint("shuffle_hash"), "key", "left_anti"))
+
+
+def _edited(documents: DataFrame, key: Column, text_column: str, edits: DataFrame) -> DataFrame:
     rows = with_edits(wrap(documents, key=key), edits, ["key"])
 
     def other_lines(lines: Column) -> Column:

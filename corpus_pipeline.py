@@ -32,9 +32,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources have, and the documents that had no others.
 
+    Of each text that has no others, the copy with the smallest id stays intact, so a widely copied text isn't lost.
     A null source is none, and repeated rows add none. Null and empty texts stay as they are.
     """
-    return _recounted(boilerplate.drop_boilerplate(docs))
+    return _recounted(boilerplate.drop_boilerplate(docs, keep_originals=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def test_only_distinct_sites_count(spark, no_broadcast):
     assert bag(drop_boilerplate(frame(spark, DOCUMENTS, rows), min_sites=3)) == bag(cleaned)
 
 
+def test_each_emptied_text_keeps_its_original_intact(spark, no_broadcast):
+    story = " one\r\n\t\ntwo\n"
+    originals = [*[(2, story, "a")] * 2, (2, "two\none", "a"), (None, "one", None), (6, None, "a"), (7, " ", "b")]
+    copies = [(None, story, "b"), (3, story, "c"), (4, "two\none", "c")]
+    corpus = frame(spark, DOCUMENTS, [*copies, *originals, (1, "one\nown\ntwo", "b")])
+    assert bag(drop_boilerplate(corpus, min_sites=3, keep_originals=True)) == bag([*originals, (1, "own", "b")])
+
+
 def test_coarse_sketches_still_decide_exactly_at_the_threshold(spark):
     spreads = [1, 100, *range(290, 311), 900]
     rows = [(site, "\n".join(f"on {n} sites" for n in spreads if site < n), f"site {site}") for site in range(900)]

@@ -1,5 +1,5 @@
 import corpus_pipeline
-from coldtrail.llm.queries import read_table
+from coldtrail.llm.queries import read_table, training_pieces
 from coldtrail.storage.scratch import materialize
 from tests.llm.corpus import prose, write_tables
 from tests.support import mapping
@@ -28,6 +28,18 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(distinct)
 
 
+def test_a_text_copied_on_many_sources_is_packed_exactly_once(spark, tmp_path):
+    copied = f"{prose('first', 40)}\n\n{prose('second', 40)}"
+    texts = {0: prose(0, 60)} | dict.fromkeys(range(12, 0, -1), copied)
+    rows = [{"doc_id": n, "text": text, "source": f"site {n}", "n_chars": len(text)} for n, text in texts.items()]
+    folder = write_tables(tmp_path, documents=rows)
+
+    packed = corpus_pipeline.run(spark, folder)
+    assert sorted(row.doc_id for row in packed.collect()) == [0, 1]
+    originals = training_pieces(read_table(spark, folder, "documents").where("doc_id <= 1"))
+    assert mapping(packed, "doc_id", "ids") == mapping(originals, "doc_id", "ids")
+
+
 def test_odd_rows_pass_through_every_stage(spark, sample_folder):
     raw = read_table(spark, sample_folder, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
