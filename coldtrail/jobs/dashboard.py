@@ -1,10 +1,11 @@
 """Publish the exports as single files at paths that never change, for a dashboard that can't follow a pointer.
 
-The rows are sorted and rendered in parallel. Only joining the finished parts is serial, as one file has one writer; an
-export that is too large for that is better read as the part files of ``export``.
+The rows are sorted and rendered in parallel, and the file system joins the finished parts if it can. Otherwise they are
+streamed through one writer; an export that is too large for that is better read as the part files of ``export``.
 """
 
 import re
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,9 @@ def publish(spark: SparkSession, warehouse_dir: str, export_dir: str) -> list[Lo
     warehouse, folder = Warehouse.existing(spark, warehouse_dir), Location(spark, export_dir)
 
     def write_aside(name: str) -> Location:
-        rows, parts = exported_rows(name, warehouse.read(name)), scratch_folder(spark, "export") / name
-        write_csv(rows, parts.path, header=False)
-        numbered = filter(None, map(_TASK_AND_FILE_NUMBER.fullmatch, parts.child_names()))
-        in_order = sorted(numbered, key=lambda part: (int(part[1]), int(part[2])))
+        rows, scratch = exported_rows(name, warehouse.read(name)), scratch_folder(spark, "export")
         pending = folder / f".{name}.{uuid4().hex}.pending"
-        pending.write_text(",".join(rows.columns) + "\n", followed_by=[parts / part[0] for part in in_order])
+        pending.write_joined(",".join(rows.columns) + "\n", partial(_write_parts, rows), scratch)
         return pending
 
     files = [folder / f"{name}.csv" for name in EXPORTS]
@@ -58,3 +56,10 @@ def figures(folder: Location) -> DataFrame:
         return measures.selectExpr(f"'{name}' AS export_name", "row_key", "measure", "double(value) AS value")
 
     return union_all(map(of_export, FIGURES))
+
+
+def _write_parts(rows: DataFrame, folder: Location) -> list[str]:
+    """Write the rows without a header, and return the names of the parts in the rows' order."""
+    write_csv(rows, folder.path, header=False)
+    numbered = filter(None, map(_TASK_AND_FILE_NUMBER.fullmatch, folder.child_names()))
+    return [part[0] for part in sorted(numbered, key=lambda part: (int(part[1]), int(part[2])))]

@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers don't offer."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime
@@ -8,8 +9,11 @@ from functools import cached_property
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+_LOG = logging.getLogger(__name__)
 _STAMP_FORMAT = "%Y-%m-%dT%H%M%S.%f"
 
 
@@ -80,6 +84,43 @@ class Location:
                 with closing(file._file_system.open(file._hadoop_path)) as content:
                     content.transferTo(stream)
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system here offers to join files itself, as HDFS does by relinking their blocks."""
+        return self._file_system.hasPathCapability(self._hadoop_path, "fs.capability.paths.concat")
+
+    def write_joined(self, header: str, write_parts: Callable[[Self], Sequence[str]], scratch: Self) -> None:
+        """Create this file from a header and parts, which ``write_parts`` puts in a new folder and names in order.
+
+        A file system that ``can_concatenate`` joins them itself, from a temporary folder beside this file. On any other
+        they are written in ``scratch`` and streamed here, as they also are if it refuses.
+        """
+        in_storage = self.can_concatenate()
+        beside = type(self)(self.spark, self._hadoop_path.getParent().toString())
+        folder = (beside.make_temporary_folder(".joining") if in_storage else scratch) / "parts"
+        parts = [folder / name for name in write_parts(folder)]
+        if in_storage and (joined := folder._concatenated(header, parts)):
+            joined.rename(self)
+        else:
+            self.write_text(header, followed_by=parts)
+
+    def _concatenated(self, header: str, parts: Sequence[Self]) -> Self | None:
+        """A new file in this folder, joined by the file system; none if that refuses, as in an encryption zone."""
+        # HDFS wants all files in one folder, and no empty source. It appends to the target, which others overwrite.
+        first, joined = self / "header", self / "joined"
+        first.write_text(header)
+        joined.write_text("")
+        statuses = [self._file_system.getFileStatus(file._hadoop_path) for file in (first, *parts)]
+        paths = [status.getPath() for status in statuses if status.getLen()]
+        sources = self.spark.sparkContext._gateway.new_array(self.spark._jvm.org.apache.hadoop.fs.Path, len(paths))
+        for index, path in enumerate(paths):
+            sources[index] = path
+        try:
+            self._file_system.concat(joined._hadoop_path, sources)
+        except (Py4JJavaError, PySparkException) as refusal:
+            _LOG.warning("cannot concatenate the parts in %s: %s", self.path, refusal)
+            return None
+        return joined
+
     def rename(self, target: Self) -> None:
         """Give this file or folder a name that is still free."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):

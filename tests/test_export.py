@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from coldtrail.jobs.dashboard import publish
 from coldtrail.jobs.export import read_back, write_exports
 from coldtrail.sources import schemas
+from coldtrail.storage.location import Location
 from coldtrail.storage.warehouse import Warehouse
 from tests.support import frame, mapping
 
@@ -39,6 +40,44 @@ def relations(spark):
     }
 
 
+@pytest.fixture
+def joining_file_system(spark):
+    """Local files without checksums, which Hadoop can concatenate."""
+    settings = spark._jsc.hadoopConfiguration()
+    changed = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for key, value in changed.items():
+        settings.set(key, value)
+    yield
+    for key in changed:
+        settings.unset(key)
+
+
+@pytest.fixture
+def streamed(monkeypatch):
+    """The files whose content is streamed into another during a test."""
+    files, write_text = [], Location.write_text
+
+    def record(target, text, followed_by=()):
+        files.extend(followed_by)
+        write_text(target, text, followed_by)
+
+    monkeypatch.setattr(Location, "write_text", record)
+    return files
+
+
+def assert_published_whole(relations, folder):
+    warehouse = Warehouse(folder / "warehouse")
+    for name, rows in relations.items():
+        warehouse.replace(name, rows)
+    files = publish(folder.spark, warehouse.root.path, (folder / "out").path)
+    parts = Path(write_exports(relations, folder / "parts").path)
+    assert len(list(parts.glob("mart_ml_training_set.csv/part-*"))) > 1
+    assert {path.stem for path in Path(folder.path).glob("out/[!.]*")} == relations.keys()
+    assert (folder / "out" / "mart_weekly_funnel.csv").read_text() == "week_start,emails_sent\n"
+    for file in files:
+        assert list(csv.DictReader(io.StringIO(file.read_text()))) == exported(parts / file.name)
+
+
 def test_exports_are_ordered_plain_csv_and_replace_earlier_ones(relations, folder, tmp_path, no_coalescing):
     write_exports({name: rows.union(rows) for name, rows in relations.items()}, folder)
     written = write_exports(relations, folder)
@@ -80,3 +119,14 @@ def test_published_files_are_whole_exports_at_fixed_paths(spark, relations, fold
     with pytest.raises(Exception, match="UNSUPPORTED_DATA_TYPE"):
         published(dim_campaign=relations["dim_campaign"].limit(1), mart_ml_training_set=failing)
     assert contents() == files
+
+
+def test_a_file_system_that_can_joins_the_parts_itself(relations, folder, no_coalescing, joining_file_system, streamed):
+    assert_published_whole(relations, folder)
+    assert not streamed
+
+
+def test_parts_are_streamed_if_joining_is_refused(relations, folder, no_coalescing, streamed, monkeypatch):
+    monkeypatch.setattr(Location, "can_concatenate", lambda location: True)
+    assert_published_whole(relations, folder)
+    assert streamed
