@@ -77,6 +77,26 @@ def plan_nodes(rows: DataFrame) -> list[tuple[str, set[str]]]:
     return list(walk(rows._jdf.queryExecution().executedPlan()))
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> list[tuple[set[str], int]]:
+    """Run a frame, and give the columns of each of its shuffles with the number of rows, or another ``metric``."""
+
+    def items(sequence):
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield {column.name() for column in items(node.output())}, node.metrics().apply(metric).value()
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else items(node.children()):
+            yield from walk(child)
+
+    rows.collect()
+    return list(walk(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    return sum(size for _, size in shuffled(rows, "shuffleBytesWritten"))
+
+
 def read_archive(path) -> dict[str, list]:
     return {name: pq.read_table(f"{path}/{name}.parquet").to_pylist() for name in TABLES}
 

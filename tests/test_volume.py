@@ -3,9 +3,20 @@
 import gzip
 
 from coldtrail.jobs import queries
+from coldtrail.quality.rules import unique, violations
+from tests.support import frame, mapping, shuffled_bytes
 
 
 def test_landed_files_are_compressed_and_whole(spark, odd_archive, odd_twin, tmp_path):
     odd_twin.assert_same(queries.land_raw_files(spark, odd_archive, str(tmp_path)), "land_raw_files")
     parts = [part.read_bytes() for part in tmp_path.rglob("part-*")]
     assert 3 * sum(map(len, parts)) < sum(len(gzip.decompress(part)) for part in parts)
+
+
+def test_checks_shuffle_a_hashed_key_in_less_than_its_text_and_report_it_as_written(spark):
+    repeated = ["0a" * 16, "0A" * 16, "\n" * 16, "é" * 16, "0a", ""]
+    keys = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key")
+    rows = keys.union(frame(spark, "key string", [(key,) for key in [*repeated, None] * 2]))
+    found = violations({"rows": rows}, [unique("rows", "key")])
+    assert shuffled_bytes(found) < 32 * 20_000
+    assert mapping(found, "value", "occurrences") == dict.fromkeys(repeated, 2)
