@@ -3,8 +3,9 @@
 import gzip
 
 from coldtrail.jobs import queries
+from coldtrail.plans.star import Star
 from coldtrail.quality.rules import unique, violations
-from tests.support import frame, mapping, shuffled_bytes
+from tests.support import frame, mapping, shuffled, shuffled_bytes
 
 
 def test_landed_files_are_compressed_and_whole(spark, odd_archive, odd_twin, tmp_path):
@@ -20,3 +21,9 @@ def test_checks_shuffle_a_hashed_key_in_less_than_its_text_and_report_it_as_writ
     found = violations({"rows": rows}, [unique("rows", "key")])
     assert shuffled_bytes(found) < 32 * 20_000
     assert mapping(found, "value", "occurrences") == dict.fromkeys(repeated, 2)
+
+
+def test_no_shuffle_of_the_send_fact_carries_its_ids(spark, odd_archive, odd_twin, no_broadcast):
+    sends = Star.read(spark, odd_archive, reused=["lead_versions"]).fact_sends
+    assert not any("send_id" in columns for columns, _ in shuffled(sends))
+    odd_twin.assert_same(sends, "fact_sends")
