@@ -1,8 +1,13 @@
 """How much the jobs shuffle and write, and that the plans which save on it give the same rows."""
 
 import gzip
+from datetime import date
+
+import pytest
 
 from coldtrail.jobs import queries
+from coldtrail.operators import sieve
+from coldtrail.plans import facts
 from coldtrail.plans.star import Star
 from coldtrail.quality.rules import unique, violations
 from tests.support import frame, mapping, shuffled, shuffled_bytes
@@ -27,3 +32,34 @@ def test_no_shuffle_of_the_send_fact_carries_its_ids(spark, odd_archive, odd_twi
     sends = Star.read(spark, odd_archive, reused=["lead_versions"]).fact_sends
     assert not any("send_id" in columns for columns, _ in shuffled(sends))
     odd_twin.assert_same(sends, "fact_sends")
+
+
+@pytest.mark.parametrize(("words", "most"), [(sieve.WORDS, 1010), (4, 10_001)])
+def test_a_sieve_lets_all_its_keys_pass_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    tens = sieve.Sieve.of(spark.range(0, 10_001, 10).selectExpr("nullif(id, 0) AS key"), ["key"])
+    passed = [row.key for row in tens.passed(spark.range(10_001).selectExpr("int(nullif(id, 0)) AS key")).collect()]
+    assert {None, *range(10, 10_001, 10)} <= set(passed) and len(passed) <= most
+    assert tens.words.count() <= words
+
+
+def made_up_sends(spark):
+    return spark.range(5000).selectExpr(
+        *(f"string(id) AS {name}" for name in ("send_id", "lead_key", "slug", "address")),
+        "'c' AS campaign_id",
+        "'pitch' AS message_type",
+        "1 AS touch_number",
+        "DATE '2026-09-01' AS sent_on",
+    )
+
+
+def made_up_replies(spark):
+    return spark.range(20).selectExpr(
+        "string(-id) AS reply_id", "DATE '2026-09-02' AS received_on", "'reply' AS kind", "string(id) AS address"
+    )
+
+
+def test_recent_replies_shuffle_no_sends_to_silent_addresses(spark, no_broadcast):
+    replies = facts.replies_since(made_up_replies(spark), made_up_sends(spark), date(2026, 9, 1))
+    assert max(count for _, count in shuffled(replies)) < 100
+    assert mapping(replies, "reply_id", "send_id") == {str(-number): str(number) for number in range(20)}
