@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from coldtrail.errors import NotFound
 from coldtrail.session import default_setting
 from coldtrail.storage.location import Location
-from coldtrail.storage.scratch import folder_or_scratch
+from coldtrail.storage.scratch import COMPACT, folder_or_scratch
 from coldtrail.storage.versions import Version, add_version, current_version, superseded_versions
 
 _PART = "part"
@@ -66,7 +66,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Store ``rows``, which may be computed from the table itself, and return them as stored."""
         details = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
-        return self._rows(name, add_version(self.root / name, lambda to: rows.write.parquet(to.path), details))
+        version = add_version(self.root / name, lambda to: rows.write.parquet(to.path, compression=COMPACT), details)
+        return self._rows(name, version)
 
     def replace_parts(
         self,
@@ -82,7 +83,7 @@ class Warehouse:
         def write(folder: Location) -> dict:
             # With one file open at a time, Spark would sort every row by its label.
             with default_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
-                rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder.path)
+                rows.withColumn(_PART, label).write.partitionBy(_PART).parquet(folder.path, compression=COMPACT)
             written = dict.fromkeys(_labels_in(folder), folder.name)
             if overlap := sorted(written.keys() & kept.keys()):
                 raise ValueError(f"new rows of {name} belong to parts that were to be kept: {', '.join(overlap)}")

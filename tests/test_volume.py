@@ -4,13 +4,15 @@ import gzip
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from coldtrail.jobs import queries
 from coldtrail.operators import sieve
 from coldtrail.plans import facts
 from coldtrail.plans.star import Star
 from coldtrail.quality.rules import unique, violations
-from tests.support import frame, mapping, shuffled, shuffled_bytes
+from coldtrail.storage.warehouse import Warehouse
+from tests.support import bag, frame, mapping, shuffled, shuffled_bytes
 
 
 def test_landed_files_are_compressed_and_whole(spark, odd_archive, odd_twin, tmp_path):
@@ -63,3 +65,11 @@ def test_recent_replies_shuffle_no_sends_to_silent_addresses(spark, no_broadcast
     replies = facts.replies_since(made_up_replies(spark), made_up_sends(spark), date(2026, 9, 1))
     assert max(count for _, count in shuffled(replies)) < 100
     assert mapping(replies, "reply_id", "send_id") == {str(-number): str(number) for number in range(20)}
+
+
+def test_stored_hashed_keys_take_little_more_than_their_bytes(spark, folder, tmp_path):
+    keys, warehouse = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS key"), Warehouse(folder)
+    stored = {"whole": warehouse.replace("whole", keys), "parted": warehouse.replace_parts("parted", keys, F.lit("a"))}
+    for name, rows in stored.items():
+        assert bag(rows) == bag(keys)
+        assert sum(part.stat().st_size for part in (tmp_path / name).rglob("*.parquet")) < 22 * 20_000
