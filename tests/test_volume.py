@@ -1,18 +1,20 @@
 """How much the jobs shuffle and write, and that the plans which save on it give the same rows."""
 
 import gzip
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from coldtrail.jobs import queries
 from coldtrail.operators import sieve
-from coldtrail.plans import facts
+from coldtrail.operators.history import merge_load
+from coldtrail.plans import dimensions, facts
 from coldtrail.plans.star import Star
 from coldtrail.quality.rules import unique, violations
+from coldtrail.storage.scratch import materialize
 from coldtrail.storage.warehouse import Warehouse
-from tests.support import bag, frame, mapping, shuffled, shuffled_bytes
+from tests.support import bag, frame, mapping, physical_plan, shuffled, shuffled_bytes
 
 
 def test_landed_files_are_compressed_and_whole(spark, odd_archive, odd_twin, tmp_path):
@@ -73,3 +75,43 @@ def test_stored_hashed_keys_take_little_more_than_their_bytes(spark, folder, tmp
     for name, rows in stored.items():
         assert bag(rows) == bag(keys)
         assert sum(part.stat().st_size for part in (tmp_path / name).rglob("*.parquet")) < 22 * 20_000
+
+
+def made_up_notes(spark, tier):
+    """2,000 keys, each with 512 characters that don't compress."""
+    note = ", ".join(f"sha2(concat(id, '{salt}'), 512)" for salt in "abcd")
+    return materialize(spark.range(2000).selectExpr("id AS key", f"{tier} AS tier", f"concat({note}) AS note"))
+
+
+def test_a_merge_shuffles_the_untracked_columns_only_of_keys_that_change(spark, no_broadcast):
+    history = merge_load(None, made_up_notes(spark, "'A'").where("key > 0"), "key", ["tier"], datetime(2026, 9, 1))
+    load = made_up_notes(spark, "if(id < 10, NULL, 'A')").where("key < 1999")
+    merged = merge_load(history, load, "key", ["tier"], datetime(2026, 9, 2))
+    assert shuffled_bytes(merged) < 100 * 512
+    spans = merged.selectExpr("tier", "day(valid_from)", "day(valid_to)")
+    assert bag(spans) == {("A", 1, None): 1989, ("A", 1, 2): 10, (None, 2, None): 10}
+
+
+def test_only_repeated_listings_are_shuffled_whole(spark, no_broadcast, written):
+    rows = made_up_notes(spark, "'A'").union(made_up_notes(spark, "'B'").where("key < 10"))
+    leads = dimensions.distinct_leads(rows.withColumnRenamed("key", "slug"), one_load=True)
+    plans = [plan for plan in [leads, *written] if "Exchange" in physical_plan(plan)]
+    assert sum(map(shuffled_bytes, plans)) < 200 * 512
+    assert bag(leads.select("slug", "tier")) == bag((key, "B" if key < 10 else "A") for key in range(2000))
+
+
+def test_a_large_history_is_merged_to_the_same_versions(spark, odd_archive, odd_twin, no_broadcast):
+    odd_twin.assert_same(queries.snap_leads(spark, odd_archive), "snap_leads")
+
+
+def test_a_merge_joins_whole_listings_to_their_status_only_if_they_change(spark, no_broadcast):
+    statuses = frame(spark, "contact_email string, priority int, slug string, status string", [("1", 1, "1", "sent")])
+
+    def advanced(history, tier, day):
+        tracked = (f"string(key) AS {name}" for name in ("slug", "contact_email", "email_confidence", "verify_result"))
+        leads = made_up_notes(spark, tier).selectExpr(*tracked, "tier", "note")
+        return dimensions.advance_lead_history(history, leads, statuses, datetime(2026, 9, day))
+
+    merged = advanced(materialize(advanced(None, "'A'", 1)), "if(id < 10, 'B', 'A')", 2)
+    assert shuffled_bytes(merged) < 100 * 512
+    assert bag(merged.where("tier = 'B'").select("status")) == {("sent",): 1, ("none",): 9}
