@@ -115,3 +115,9 @@ def test_a_merge_joins_whole_listings_to_their_status_only_if_they_change(spark,
     merged = advanced(materialize(advanced(None, "'A'", 1)), "if(id < 10, 'B', 'A')", 2)
     assert shuffled_bytes(merged) < 100 * 512
     assert bag(merged.where("tier = 'B'").select("status")) == {("sent",): 1, ("none",): 9}
+
+
+def test_the_whole_reply_fact_shuffles_no_sends_to_silent_addresses(spark, no_broadcast):
+    replies = facts.fact_replies(made_up_replies(spark), made_up_sends(spark))
+    assert max(count for _, count in shuffled(replies)) < 100
+    assert mapping(replies, "reply_id", "send_id") == {str(-number): str(number) for number in range(20)}
