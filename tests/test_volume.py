@@ -121,3 +121,11 @@ def test_the_whole_reply_fact_shuffles_no_sends_to_silent_addresses(spark, no_br
     replies = facts.fact_replies(made_up_replies(spark), made_up_sends(spark))
     assert max(count for _, count in shuffled(replies)) < 100
     assert mapping(replies, "reply_id", "send_id") == {str(-number): str(number) for number in range(20)}
+
+
+def test_an_earlier_runs_sends_are_resolved_only_where_they_were_answered(spark, odd_archive, odd_twin, no_broadcast):
+    star = Star.read(spark, odd_archive, reused=["lead_versions"])
+    rarest = "SELECT address FROM fact_sends GROUP BY ALL ORDER BY count(*), address LIMIT 1"
+    sends = star.fact_sends_at(star.archive.runs[-1], frame(spark, "address string", odd_twin.rows(rarest)))
+    assert max(count for columns, count in shuffled(sends) if "sent_on" in columns) < 10
+    odd_twin.assert_same(sends, f"SELECT * FROM fact_sends WHERE address = ({rarest})")
