@@ -129,3 +129,14 @@ def test_an_earlier_runs_sends_are_resolved_only_where_they_were_answered(spark,
     sends = star.fact_sends_at(star.archive.runs[-1], frame(spark, "address string", odd_twin.rows(rarest)))
     assert max(count for columns, count in shuffled(sends) if "sent_on" in columns) < 10
     odd_twin.assert_same(sends, f"SELECT * FROM fact_sends WHERE address = ({rarest})")
+
+
+def test_the_send_fact_shuffles_only_the_versions_of_leads_that_own_an_address(spark, no_broadcast):
+    sends = made_up_sends(spark)
+    staged = sends.selectExpr("sent_on", "message_type", "address", "false AS bounced", "'' AS message_id", "send_id")
+    types = frame(spark, "message_type string, campaign_id string, touch_number int", [("pitch", "c", 1)])
+    versions = sends.selectExpr("slug", "lead_key", "TIMESTAMP_NTZ '2026-08-01' AS valid_from")
+    owners = frame(spark, "address string, slug string", [("1", "7"), ("2", "8")])
+    resolved = facts.fact_sends(materialize(staged), types, owners, materialize(versions))
+    assert max(count for columns, count in shuffled(resolved) if "lead_key" in columns) < 10
+    assert mapping(resolved, "address", "lead_key") == {"1": "7", "2": "8"}
