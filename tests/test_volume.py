@@ -140,3 +140,12 @@ def test_the_send_fact_shuffles_only_the_versions_of_leads_that_own_an_address(s
     resolved = facts.fact_sends(materialize(staged), types, owners, materialize(versions))
     assert max(count for columns, count in shuffled(resolved) if "lead_key" in columns) < 10
     assert mapping(resolved, "address", "lead_key") == {"1": "7", "2": "8"}
+
+
+def test_descriptive_columns_are_shuffled_once_per_version_and_not_per_load(spark, odd_archive, odd_twin, no_broadcast):
+    dimension = Star.read(spark, odd_archive).dim_lead
+    shuffles = shuffled(dimension)
+    assert sum({"tier", "loaded_at"} <= columns for columns, _ in shuffles) == 2
+    described = sum(count for columns, count in shuffles if "name" in columns)
+    assert described < 1.05 * len(odd_twin.rows("SELECT * FROM dim_lead"))
+    odd_twin.assert_same(dimension, "dim_lead")
