@@ -149,3 +149,11 @@ def test_descriptive_columns_are_shuffled_once_per_version_and_not_per_load(spar
     described = sum(count for columns, count in shuffles if "name" in columns)
     assert described < 1.05 * len(odd_twin.rows("SELECT * FROM dim_lead"))
     odd_twin.assert_same(dimension, "dim_lead")
+
+
+def test_replaying_an_earlier_run_shuffles_only_the_sends_behind_its_recent_replies(spark, odd_archive, no_broadcast):
+    star = Star.read(spark, odd_archive, reused=["lead_versions"])
+    days = sorted(row.received_on for row in star.replies.collect())
+    recent = star.fact_replies_at(star.archive.runs[-1], days[-5])
+    assert max(count for _, count in shuffled(recent)) < star.fact_sends.count() / 2
+    assert bag(recent) == bag(star.fact_replies.where(F.col("received_on") >= days[-5]))
