@@ -7,8 +7,10 @@ from coldtrail.ml import evaluation, features
 from coldtrail.ml.scoring import commonest_campaign, rank_leads, uncontacted_leads
 from coldtrail.ml.training import TrainingData, fit_model, held_out_scores, in_sample_scores, pooled_auc, train_and_log
 from coldtrail.ml.trees import TREES
+from coldtrail.plans.first_contact import training_set
 from coldtrail.plans.marts import FEATURE_ATTRIBUTES
 from coldtrail.plans.star import Star
+from coldtrail.storage.scratch import materialize
 from coldtrail.storage.warehouse import Warehouse
 
 
@@ -17,7 +19,7 @@ def _star(spark: SparkSession, archive_dir: str) -> Star:
 
 
 def _training_set(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return _star(spark, archive_dir).mart_ml_training_set
+    return materialize(training_set(Star.read(spark, archive_dir)))
 
 
 def _labels(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldtrail.concurrency import map_concurrently
 from coldtrail.plans import marts, staging
+from coldtrail.plans.first_contact import training_set
 from coldtrail.plans.star import Star
 from coldtrail.quality.checks import send_count_mismatch
 from coldtrail.sources.archive import Archive
@@ -127,5 +128,5 @@ def mart_reply_rate_by_message_type(
 
 def mart_ml_training_set(spark: SparkSession, archive_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each contacted lead's attributes as of its first touch, and whether a person replied."""
-    star = Star.read(spark, archive_dir, reused=["dim_lead", "fact_sends"], attributes=marts.FEATURE_ATTRIBUTES)
-    return Warehouse.open(spark, warehouse_dir).replace("mart_ml_training_set", star.mart_ml_training_set)
+    rows = training_set(Star.read(spark, archive_dir))
+    return Warehouse.open(spark, warehouse_dir).replace("mart_ml_training_set", rows)
