@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from coldtrail.ml import queries
+from coldtrail.ml.training import TrainingData, held_out_scores
 from coldtrail.plans.first_contact import training_set
 from coldtrail.plans.star import Star
 from tests.scenario import MESSAGE_TYPES, Inputs, archived, listing, status
@@ -53,3 +54,11 @@ def test_ties_late_listings_and_shared_ids_give_the_same_training_table(spark, t
     rows = training_set(Star.read(spark, archive))
     assert bag(rows) == expected
     assert mapping(rows, "slug", "replied") == {f"demo-{name}": name == "alpha" for name in everyone}
+
+
+def test_cross_validation_gives_the_scores_of_the_whole_star_from_fewer_sends(spark, odd_archive, written):
+    scores = queries.cross_validate_reply_model(spark, odd_archive, trees=3)
+    (sends,) = [rows for rows in written if "send_id" in rows.columns]
+    star = Star.read(spark, odd_archive, reused=["dim_lead", "fact_sends", "mart_ml_training_set"])
+    assert sends.count() < star.fact_sends.count() / 2
+    assert bag(scores.drop("pooled_auc")) == bag(held_out_scores(TrainingData.prepare(star.mart_ml_training_set), 3))
