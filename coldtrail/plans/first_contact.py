@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from coldtrail.functions.columns import named, union_all
 from coldtrail.functions.dates import instant
-from coldtrail.operators.ranking import first_per_key
+from coldtrail.operators.ranking import first_per_key, number_rows
 from coldtrail.operators.sieve import Sieve
 from coldtrail.operators.skew import lookup_join
 from coldtrail.plans import dimensions, facts, marts
 from coldtrail.plans.star import Star
 from coldtrail.storage.scratch import materialize
 
+_HAS_BAR = "contains(message_type, '|') OR contains(address, '|')"
+
 
 def training_set(star: Star) -> DataFrame:
     """The rows of ``star.mart_ml_training_set``, for a caller that needs no other relation."""
@@ -42,26 +44,65 @@ def _earliest_touches(stg_sends: DataFrame, message_types: DataFrame) -> DataFra
     A bar also joins the parts of an id, so such a send may give way to one of another type and address.
     """
     openers = message_types.where("touch_number = 1").selectExpr(
-        "message_type", "campaign_id", "touch_number", "count(*) OVER (PARTITION BY campaign_id) AS _types"
+        "message_type", "campaign_id", "count(*) OVER (PARTITION BY campaign_id) AS _types"
     )
-    sends = stg_sends.select("sent_on", "message_type", "address", "bounced", "message_id").where("address IS NOT NULL")
-    typed = lookup_join(sends, openers, ["message_type"], "left", spread_by="address")
-    has_bar = "contains(message_type, '|') OR contains(address, '|')"
+    sends = _contenders(stg_sends, materialize(number_rows(openers, "_rank", ["campaign_id", "message_type"], start=1)))
     # Many addresses begin alike, so they sort faster behind their hash.
-    rivals = ["hash(address)", "address", f"if({has_bar}, concat(sent_on, message_type), NULL)"]
+    rivals = ["hash(address)", "address", f"if({_HAS_BAR}, concat(sent_on, message_type), NULL)"]
     # The id is costly, and only breaks ties in a campaign with several types of first touch.
     send_id = "md5(concat(sent_on, '|', message_type, '|', address))"
     order = ["sent_on", "campaign_id", f"if(_types > 1, {send_id}, NULL)", *facts.BEST_LINE_FIRST]
-    return first_per_key(typed.where(f"touch_number = 1 OR {has_bar}"), rivals, order).select(sends.columns)
+    return first_per_key(sends, rivals, order).drop("campaign_id", "_types")
+
+
+def _contenders(stg_sends: DataFrame, openers: DataFrame) -> DataFrame:
+    """The few sends per address that can be among the ``_earliest_touches``, found without sorting the log.
+
+    A send's day and the rank of its type make one number, whose minimum needs no sort. Bounces and message ids only
+    decide between sends with a bar, so the others lose theirs.
+    """
+    sends = stg_sends.select("sent_on", "message_type", "address", "bounced", "message_id").where("address IS NOT NULL")
+    typed = lookup_join(sends, openers, ["message_type"], "left", spread_by="address")
+    kept_apart = named(
+        _type="if(_has_bar OR _types > 1, message_type, NULL)",
+        _day="if(_has_bar, sent_on, NULL)",
+        bounced="_has_bar AND bounced",
+        message_id="if(_has_bar, message_id, NULL)",
+    )
+    firsts = (
+        typed.withColumn("_has_bar", F.expr(_HAS_BAR))
+        .where("_rank IS NOT NULL OR _has_bar")
+        .groupBy("address", *kept_apart)
+        .agg(*named(_first="min(shiftleft(bigint(unix_date(sent_on)), 32) + coalesce(_rank, 0))"))
+        .withColumn("_rank", F.col("_first").bitwiseAND((1 << 32) - 1))
+    )
+    return lookup_join(firsts, openers, ["_rank"], "left", spread_by="address").selectExpr(
+        "date_from_unix_date(int(shiftright(_first, 32))) AS sent_on",
+        "coalesce(_type, message_type) AS message_type",
+        "address",
+        "bounced",
+        "message_id",
+        "campaign_id",
+        "_types",
+    )
 
 
 def _listed_by_first_touch(stg_leads: DataFrame, touches: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """Each contacted lead's first listing, all up to the earliest of its ``touches``, and a few other rows."""
-    sightings = union_all([stg_leads.select("slug", "loaded_at"), touches.select("slug", "sent_on")])
-    firsts = sightings.groupBy("slug").agg(*named(listed_at="min(loaded_at)", touched_on="min(sent_on)"))
+
+    def earliest(*events: DataFrame) -> DataFrame:
+        times = named(listed_at="min(listed_at)", touched_on="min(touched_on)")
+        return union_all(events).groupBy("slug").agg(*times).where("touched_on IS NOT NULL")
+
+    sightings = stg_leads.selectExpr("slug", "loaded_at AS listed_at")
+    oldest_load = sightings.where(F.col("listed_at") == instant(min(runs, default=None)))
+    contacted = materialize(earliest(oldest_load, touches.selectExpr("slug", "sent_on AS touched_on")))
+    # Only the leads that the oldest load lacks are looked for in the others.
+    newcomers = contacted.where("listed_at IS NULL")
+    found = earliest(newcomers, Sieve.of(newcomers, ["slug"]).passed(sightings))
     every_load = F.explode(F.array(*map(instant, runs)).cast("array<timestamp_ntz>"))
     needed = (
-        firsts.where("touched_on IS NOT NULL")
+        union_all([contacted.where("listed_at IS NOT NULL"), found])
         .withColumn("loaded_at", every_load)
         .where("loaded_at BETWEEN listed_at AND greatest(listed_at, CAST(touched_on AS timestamp_ntz))")
     )

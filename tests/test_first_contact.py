@@ -9,7 +9,7 @@ from coldtrail.ml.training import TrainingData, held_out_scores
 from coldtrail.plans.first_contact import training_set
 from coldtrail.plans.star import Star
 from tests.scenario import MESSAGE_TYPES, Inputs, archived, listing, status
-from tests.support import bag, mapping, write_archive
+from tests.support import bag, mapping, physical_plan, plan_nodes, shuffled, write_archive
 
 
 def test_training_resolves_one_send_per_address_and_no_later_lead_versions(spark, tmp_path, written):
@@ -23,6 +23,31 @@ def test_training_resolves_one_send_per_address_and_no_later_lead_versions(spark
     assert {rows.count() for rows in written if "lead_key" in rows.columns} == {1}
 
 
+def test_only_contacted_leads_are_looked_for_in_later_loads(spark, tmp_path, written):
+    # Made up for the test: beta arrives in the second load, among leads that are never mailed.
+    crowd = ["alpha", "beta", *map(str, range(100))]
+    sends = [f"2026-09-02 pitch {name}@example.com" for name in crowd[:2]]
+    loads = {
+        datetime(2026, 9, day): Inputs([listing(name, reviews=str(day)) for name in names], sends=sends)
+        for day, names in ((1, crowd[:1]), (3, crowd), (5, crowd[:2]))
+    }
+    training = training_set(Star.read(spark, write_archive(tmp_path, **archived(loads))))
+    assert mapping(training, "slug", "review_count") == {"demo-alpha": 1, "demo-beta": 3}
+    assert max(count for rows in written if "Exchange" in physical_plan(rows) for _, count in shuffled(rows)) < 100
+
+
+def test_the_earliest_touch_is_found_without_sorting_the_send_log(spark, tmp_path, written):
+    # Made up for the test: the earliest day lies before 1970, and has two campaigns.
+    days = ("9999-12-31", "2026-09-02", "1969-12-31", "0001-01-01")
+    sends = [f"{day} {kind} alpha@example.com" for day in days for kind in ("research", "pitch-c")]
+    archive = write_archive(tmp_path, **archived({datetime(2026, 9, 1): Inputs(sends=sends)}))
+    training = training_set(Star.read(spark, archive))
+    assert training.selectExpr("string(sent_on)", "campaign_id").collect() == [("0001-01-01", "pitch-c")]
+    earliest = next(rows for rows in written if "sent_on" in rows.columns)
+    steps = [node.split("(")[0] for node, _ in plan_nodes(earliest) if node.startswith(("Sort", "HashAggregate"))]
+    assert steps[-1] == "HashAggregate"
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_ties_late_listings_and_shared_ids_give_the_same_training_table(spark, tmp_path, request, is_large):
     # Made up for the test. The first two lines share an id, and the bounced one, of no known type, counts.
